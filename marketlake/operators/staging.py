@@ -179,3 +179,38 @@ def daily_bars_by_feed(stg_ohlcv: DataFrame) -> DataFrame:
         F.avg("close_price").alias("avg_price"),
         F.sum("volume").alias("volume"),
     )
+
+
+def merge_partial(current: DataFrame, incoming: DataFrame, keys: list[str], frozen: list[str],
+                  refreshed: list[str], batch_order: list[str]) -> DataFrame:
+    """Partial upsert of a batch of observations, one source batch at a time in closed form.
+
+    ``current`` holds ``keys + frozen + refreshed`` plus ``last_ts`` and
+    ``last_id``, the (fetched_at, id) of the observation its refreshed
+    columns came from.  ``incoming`` holds raw observations with ``fetched_at``,
+    ``id`` and ``batch_order`` columns that order their source batches (for
+    example the run's first fetch time and run id).
+
+    A key new to ``current`` takes its frozen columns from the newest
+    observation of the earliest source batch containing it, exactly as if
+    the batches had been applied one after another; every key takes its
+    refreshed columns from its newest observation overall, old or new.
+    """
+    newest = F.struct(F.col("fetched_at"), F.col("id"))
+    per_batch = incoming.groupBy(*keys, *batch_order).agg(F.max_by(F.struct(*frozen), newest).alias("f"))
+    first = per_batch.groupBy(*keys).agg(F.min_by("f", F.struct(*batch_order)).alias("first"))
+    last = incoming.groupBy(*keys).agg(F.max_by(
+        F.struct(*refreshed, F.col("fetched_at").alias("last_ts"), F.col("id").alias("last_id")), newest
+    ).alias("last"))
+    inc = first.join(last, keys).select(*keys, "first", "last", F.lit(True).alias("_in_new"))
+    cur = current.select(*keys, *[F.col(c).alias(f"_c_{c}") for c in frozen + refreshed + ["last_ts", "last_id"]],
+                         F.lit(True).alias("_in_cur"))
+    j = cur.join(inc, keys, "full_outer")
+    is_new = F.col("_in_cur").isNull()
+    newer = F.col("_in_new").isNotNull() & (
+        is_new | (F.struct(F.col("last.last_ts"), F.col("last.last_id"))
+                  > F.struct(F.col("_c_last_ts"), F.col("_c_last_id"))))
+    out = [F.when(is_new, F.col(f"first.{c}")).otherwise(F.col(f"_c_{c}")).alias(c) for c in frozen]
+    out += [F.when(newer, F.col(f"last.{c}")).otherwise(F.col(f"_c_{c}")).alias(c)
+            for c in refreshed + ["last_ts", "last_id"]]
+    return j.select(*keys, *out)

@@ -214,7 +214,7 @@ def apply_candle_batch(wh: Warehouse, new_polls: DataFrame) -> DataFrame:
     stg_schema = column_names(TABLES["stg_ohlcv"])
     polls = new_polls.filter(F.col("coin_id").isNotNull())
     touched = polls.select("coin_id").distinct()
-    current = spark.read.parquet(wh.path("stg_ohlcv_polls"))
+    current = wh.read("stg_ohlcv_polls")
     current = current.join(touched, "coin_id", "left_semi").select(*stg_schema, F.col("poll_id").alias("id"))
     incoming = polls.select(*stg_schema, "id")
     restaged = staging.stage_candles(current.unionByName(incoming).withColumn("run_id", F.lit(None).cast("string")),

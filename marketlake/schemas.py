@@ -54,6 +54,9 @@ STG_OHLCV = _struct(
     ("low_price", _D), ("close_price", _D), ("volume", _D), ("candle_ts", _TS), ("fetched_at", _TS),
 )
 
+# Staged candles with the id of the poll each one holds, for incremental merges.
+STG_OHLCV_POLLS = T.StructType(STG_OHLCV.fields + [T.StructField("poll_id", _L, True)])
+
 FACT_PRICES = _struct(
     ("coin_id", _S), ("price_date", _DATE), ("open_price", _D), ("close_price", _D),
     ("high_price", _D), ("low_price", _D), ("avg_price", _D), ("volume", _D),
@@ -101,6 +104,7 @@ TABLES = {
     "dag_runs": DAG_RUNS,
     "stg_prices": STG_PRICES,
     "stg_ohlcv": STG_OHLCV,
+    "stg_ohlcv_polls": STG_OHLCV_POLLS,
     "fact_prices": FACT_PRICES,
     "dim_coins": DIM_COINS,
     "agg_daily": AGG_DAILY,
