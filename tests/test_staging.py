@@ -152,3 +152,18 @@ def test_price_staging_first_load_and_replay(spark):
     assert (replay.symbol, replay.price_change_24h_pct, replay.fetched_at) == ("BTC", 1.0, t)
     dim = staging.replay_coin_dimension(raw).first()
     assert (dim.symbol, dim.name, dim.rank, dim.last_updated) == ("BTC", "Bitcoin", 0, t)
+
+
+def test_candle_gaps_on_each_feed_grid(spark):
+    from marketlake.operators import quality
+
+    day = datetime(2026, 10, 2)
+    hours_1h = [0, 1, 4, 5, 7]          # missing 2, 3 and 6
+    hours_4h = [0, 4, 16]               # missing 8 and 12
+    rows = [("a", "binance", "1h", 1.0, 1.0, 1.0, 1.0, 1.0, day + timedelta(hours=h), day) for h in hours_1h]
+    rows += [("a", "binance", "4h", 1.0, 1.0, 1.0, 1.0, 1.0, day + timedelta(hours=h), day) for h in hours_4h]
+    rows += [("a", "binance", "15m", 1.0, 1.0, 1.0, 1.0, 1.0, day + timedelta(hours=h), day) for h in (0, 5)]
+    rows += [("b", "lumenex", "1d", 1.0, 1.0, 1.0, 1.0, 1.0, day + timedelta(days=k), day) for k in (0, 1, 2)]
+    got = sorted((r.coin_id, r.interval, r.missing_ts.hour)
+                 for r in quality.candle_gaps(spark.createDataFrame(rows, STG_OHLCV)).collect())
+    assert got == [("a", "1h", 2), ("a", "1h", 3), ("a", "1h", 6), ("a", "4h", 8), ("a", "4h", 12)]
