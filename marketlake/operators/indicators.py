@@ -4,22 +4,23 @@ Input is a daily bar table (``fact_prices`` layout); output is one
 ``agg_daily`` row per bar.  Windows count rows, not days, and are shorter at
 the start of a series.
 
-Plan shape: bars are shuffled once by ``coin_id``.  The two recursive
-indicators (EMA and the RSI's smoothed gains and losses) have no fixed
-window frame, so they run in one ``applyInPandas`` pass per coin; a group is
-one coin's daily bars, at most one row per calendar day, so its size is
-bounded by the time span and not by the number of polls or desks.  The
-output keeps the ``coin_id`` hash partitioning, so every native rolling
-window afterwards (SMA, Bollinger Bands, VWAP, volatility, volume mean,
-returns) runs on the same partitions and sort without another exchange.
+Plan shape: bars are shuffled once by ``coin_id`` and sorted by date; every
+native rolling window (SMA, Bollinger Bands, VWAP, volatility, volume mean,
+returns) runs on that partitioning and sort.  The two recursive indicators
+(EMA and the RSI's smoothed gains and losses) have no fixed window frame, so
+they are appended afterwards in one ``applyInPandas`` pass per coin over the
+same partitions, without another exchange.  A group is one coin's daily
+bars, at most one row per calendar day, so its size is bounded by the time
+span and not by the number of polls or desks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketlake.operators.recursive import OUTPUT_SCHEMA, ema_rsi_per_coin
+from marketlake.operators.recursive import ADDED_COLUMNS, ema_rsi_per_coin
 from marketlake.schemas import AGG_DAILY, column_names
 
 SMA_WINDOW = 7
@@ -62,15 +63,13 @@ def prepare_bars(fact_prices: DataFrame) -> DataFrame:
 def daily_indicators(fact_prices: DataFrame) -> DataFrame:
     """``agg_daily`` rows for every usable bar of ``fact_prices``."""
     bars = prepare_bars(fact_prices)
-    rec = bars.groupBy("coin_id").applyInPandas(ema_rsi_per_coin, OUTPUT_SCHEMA)
-
     w = Window.partitionBy("coin_id").orderBy("date")
     close, volume = F.col("close_price"), F.col("volume")
     typical = (F.col("high_price") + F.col("low_price") + close) / 3.0
     prev_close = F.lag(close, 1).over(w)
     ret = F.try_divide(close, prev_close) - 1.0
 
-    base = rec.select(
+    base = bars.select(
         "*",
         typical.alias("avg_price"),
         F.when(ret.isNotNull() & ~F.isnan(ret) & (F.abs(ret) != float("inf")), ret).alias("_ret"),
@@ -82,8 +81,8 @@ def daily_indicators(fact_prices: DataFrame) -> DataFrame:
     v_sum = F.sum(volume).over(_rows(w, VWAP_WINDOW))
     vol_mean = F.avg(volume).over(_rows(w, VOLUME_WINDOW))
 
-    stage1 = base.select(
-        "coin_id", "date", "avg_price", "close_price", "volume", "ema_7", "rsi_14",
+    rolled = base.select(
+        "coin_id", "date", "avg_price", "close_price", "volume",
         F.col("high_price").alias("max_price"),
         F.col("low_price").alias("min_price"),
         F.avg(close).over(_rows(w, SMA_WINDOW)).alias("sma_7"),
@@ -96,14 +95,22 @@ def daily_indicators(fact_prices: DataFrame) -> DataFrame:
         *[_change_pct(close, F.lag(close, n).over(w)).alias(f"price_change_{n}d_pct") for n in CHANGE_LAGS],
     )
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = stage1.select(
+    native = rolled.select(
         "*",
         F.coalesce(F.last("_vwap_raw", ignorenulls=True).over(running), F.lit(0.0)).alias("vwap"),
         F.coalesce(F.try_divide(volume, F.col("avg_volume")), F.lit(1.0)).alias("volume_spike"),
+    ).drop("_vwap_raw")
+
+    # The windows leave rows hash-partitioned and sorted by coin and date, which
+    # is exactly what the grouped pandas pass needs, so it adds no exchange.
+    schema = T.StructType(list(native.schema.fields)
+                          + [T.StructField(name, T.DoubleType(), True) for name in ADDED_COLUMNS])
+    out = native.groupBy("coin_id").applyInPandas(ema_rsi_per_coin, schema)
+    return out.select(
+        "*",
         F.lit(None).cast("double").alias("market_cap_dominance_pct"),
         F.lit(None).cast("int").alias("fear_greed_score"),
-    )
-    return out.select(*column_names(AGG_DAILY))
+    ).select(*column_names(AGG_DAILY))
 
 
 def latest_indicator_rows(agg_daily: DataFrame) -> DataFrame:

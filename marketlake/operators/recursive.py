@@ -17,10 +17,7 @@ from pyspark import cloudpickle
 EMA_SPAN = 7
 RSI_WINDOW = 14
 
-OUTPUT_SCHEMA = (
-    "coin_id string, date date, high_price double, low_price double, close_price double, "
-    "volume double, ema_7 double, rsi_14 double"
-)
+ADDED_COLUMNS = ("ema_7", "rsi_14")
 
 
 def ema_series(close: np.ndarray, span: int = EMA_SPAN) -> np.ndarray:
@@ -58,12 +55,12 @@ def rsi_series(close: np.ndarray, window: int = RSI_WINDOW) -> np.ndarray:
 
 
 def ema_rsi_per_coin(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One coin's bars in date order with ``ema_7`` and ``rsi_14`` added."""
+    """One coin's rows in date order with ``ema_7`` and ``rsi_14`` appended."""
     pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
     close = pdf["close_price"].to_numpy(dtype="float64")
     pdf["ema_7"] = ema_series(close)
     pdf["rsi_14"] = rsi_series(close)
-    return pdf[["coin_id", "date", "high_price", "low_price", "close_price", "volume", "ema_7", "rsi_14"]]
+    return pdf
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
