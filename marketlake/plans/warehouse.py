@@ -31,7 +31,7 @@ from marketlake.operators import audit, indicators, keyed, reports, staging
 from marketlake.schemas import TABLES, column_names
 from marketlake.session import new_work_dir, path_exists
 from marketlake.sources import payloads
-from marketlake.sources.lake import read_table, table_path
+from marketlake.sources.lake import read_table, table_path, write_table
 
 RAW_LOGS = ("raw_prices", "raw_sentiment", "raw_ohlcv")
 BATCH_COLUMN = "landing_batch"
@@ -70,16 +70,12 @@ class Warehouse:
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace table ``name`` and return a fresh read of it."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        write_table(df, self.path(name), partition_by)
         return self.read(name)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Replace only the partitions ``df`` has rows for."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(name)))
+        write_table(df, self.path(name), partition_by, replace_partitions=True)
 
     def append_batch(self, df: DataFrame, name: str, batch: str) -> None:
         """Write ``df`` as landing batch ``batch`` of raw log ``name``; a rerun replaces it."""
@@ -220,7 +216,7 @@ def apply_candle_batch(wh: Warehouse, new_polls: DataFrame) -> DataFrame:
     restaged = staging.stage_candles(current.unionByName(incoming).withColumn("run_id", F.lit(None).cast("string")),
                                      keep_id=True)
     scratch = f"{wh.root}/_restaged-{uuid.uuid4().hex[:8]}"
-    restaged.write.mode("overwrite").partitionBy("coin_id").parquet(scratch)
+    write_table(restaged, scratch, ["coin_id"])
     restaged = spark.read.parquet(scratch)
     wh.overwrite_partitions(restaged, "stg_ohlcv_polls", ["coin_id"])
 

@@ -38,3 +38,22 @@ def stream_table(spark: SparkSession, lake_dir: str, name: str,
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(lake_dir)
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                replace_partitions: bool = False) -> None:
+    """Write ``df`` as a Parquet table, replacing it (or only its touched partitions).
+
+    Partitioned writes are preceded by a ``rebalance`` hint on the partition
+    columns: adaptive execution then sizes the output files and splits an
+    oversized partition instead of leaving one small file per task and
+    partition value.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("overwrite")
+    if replace_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.schemas import TABLES, column_names
 from marketlake.session import path_exists
+from marketlake.sources.lake import write_table
 
 
 def run_stream(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
@@ -53,7 +54,7 @@ def rewrite_partitions(spark: SparkSession, path: str, rows: DataFrame, partitio
     table.
     """
     scratch = f"{scratch_root}/_scratch-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").partitionBy(*partition_cols).parquet(scratch)
+    write_table(rows, scratch, partition_cols)
     staged = spark.read.parquet(scratch)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))

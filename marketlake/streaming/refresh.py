@@ -33,7 +33,7 @@ from marketlake.plans.warehouse import BATCH_COLUMN, Warehouse, publish_reports,
 from marketlake.schemas import STG_OHLCV, STG_PRICES, TABLES, column_names
 from marketlake.session import new_work_dir
 from marketlake.sources import payloads
-from marketlake.sources.lake import read_table, stream_table
+from marketlake.sources.lake import read_table, stream_table, write_table
 from marketlake.streaming.common import replace_small_table, rewrite_partitions, run_stream
 
 CANDLE_STATE = "stg_ohlcv_state"
@@ -62,29 +62,59 @@ def _of(batch: DataFrame, name: str) -> DataFrame:
 
 # --- state tables ----------------------------------------------------------
 
+ID_RANGES = "_id_ranges"
+RUN_COUNTS = "_run_counts"
+SENTIMENT_LATEST = "_sentiment_latest"
+BOOTSTRAP_BATCH = -1
+
+
 def _candle_state(stg_with_ids: DataFrame) -> DataFrame:
     return stg_with_ids.select(*column_names(STG_OHLCV), F.col("fetched_at").alias("last_ts"),
                                F.col("poll_id").alias("last_id"),
                                F.to_date("candle_ts").alias("candle_date"))
 
 
+def _write_batch_rows(wh: Warehouse, rows: DataFrame, name: str, batch_id: int, by_log: bool = False) -> None:
+    """Replace partition ``batch`` (and ``log``) of small bookkeeping table ``name``."""
+    parts = ["batch", "log"] if by_log else ["batch"]
+    (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(f"{wh.root}/{name}"))
+
+
+def _read_batch_rows(wh: Warehouse, name: str) -> DataFrame:
+    return wh.spark.read.parquet(f"{wh.root}/{name}")
+
+
 def bootstrap(wh: Warehouse, as_of: datetime, lead_coin: str) -> None:
     """Batch zero: stage, model and report the raw history of the warehouse."""
-    raw_ohlcv, raw_prices = wh.read_raw("raw_ohlcv"), wh.read_raw("raw_prices")
-    candles = _candle_state(staging.stage_candles(raw_ohlcv, keep_id=True))
-    candles.write.mode("overwrite").partitionBy("candle_date").parquet(wh.path(CANDLE_STATE))
-    prices = keyed.latest_by(staging.with_fetched_date(raw_prices.filter(F.col("coin_id").isNotNull())),
+    spark = wh.spark
+    raw = {n: wh.read_raw(n) for n in ("raw_prices", "raw_sentiment", "raw_ohlcv")}
+    candles = _candle_state(staging.stage_candles(raw["raw_ohlcv"], keep_id=True))
+    write_table(candles, wh.path(CANDLE_STATE), ["candle_date"])
+    prices = keyed.latest_by(staging.with_fetched_date(raw["raw_prices"].filter(F.col("coin_id").isNotNull())),
                              staging.PRICE_KEY, keyed.newest_first("fetched_at", "id"))
     prices = prices.select(*column_names(STG_PRICES), F.col("fetched_at").alias("last_ts"),
                            F.col("id").alias("last_id"))
-    prices.write.mode("overwrite").partitionBy("fetched_date").parquet(wh.path(PRICE_STATE))
-    dim = staging.coin_dimension(_staged_prices(wh))
-    wh.write(dim, "dim_coins")
+    write_table(prices, wh.path(PRICE_STATE), ["fetched_date"])
+    wh.write(staging.coin_dimension(_staged_prices(wh)), "dim_coins")
     fact = staging.daily_bars(_staged_candles(wh))
-    fact.write.mode("overwrite").partitionBy("price_date").parquet(wh.path("fact_prices"))
+    write_table(fact, wh.path("fact_prices"), ["price_date"])
     agg = indicators.daily_indicators(wh.read("fact_prices"))
-    agg.write.mode("overwrite").partitionBy("coin_id").parquet(wh.path("agg_daily"))
-    _reports_and_audit(wh, wh.read_landing("dag_runs"), as_of, lead_coin, touched_runs=None)
+    write_table(agg, wh.path("agg_daily"), ["coin_id"])
+
+    # Bookkeeping: the id ranges used so far, per-run row counts and the newest reading.
+    ranges = None
+    for name, df in raw.items():
+        r = df.agg(F.lit(name).alias("log"), F.lit(0).cast("bigint").alias("first_id"),
+                   F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("last_id"))
+        ranges = r if ranges is None else ranges.unionByName(r)
+    _write_batch_rows(wh, ranges, ID_RANGES, BOOTSTRAP_BATCH, by_log=True)
+    counts = audit.records_per_run(raw["raw_prices"], raw["raw_sentiment"], raw["raw_ohlcv"])
+    _write_batch_rows(wh, counts, RUN_COUNTS, BOOTSTRAP_BATCH)
+    latest = reports.latest_sentiment(raw["raw_sentiment"])
+    latest.write.mode("overwrite").parquet(f"{wh.root}/{SENTIMENT_LATEST}")
+    _reports(wh, as_of, lead_coin)
+    _audit(wh, wh.read_landing("dag_runs"), None)
 
 
 def _staged_candles(wh: Warehouse) -> DataFrame:
@@ -95,36 +125,52 @@ def _staged_prices(wh: Warehouse) -> DataFrame:
     return wh.spark.read.parquet(wh.path(PRICE_STATE)).select(*column_names(STG_PRICES))
 
 
-def _reports_and_audit(wh: Warehouse, dag_runs: DataFrame, as_of: datetime, lead_coin: str,
-                       touched_runs: DataFrame | None) -> None:
-    raw_prices, raw_sentiment, raw_ohlcv = (wh.read_raw(n) for n in ("raw_prices", "raw_sentiment", "raw_ohlcv"))
+def _reports(wh: Warehouse, as_of: datetime, lead_coin: str) -> None:
+    """Publish both reports from the warehouse state, without rescanning raw logs.
+
+    The newest price row of a coin lies on its newest staged day, whose cap
+    and volume the staged state refreshes from the newest observation.
+    """
+    state = wh.spark.read.parquet(wh.path(PRICE_STATE))
+    latest = keyed.latest_by(state, ["coin_id"], keyed.newest_first("fetched_date"))
+    sentiment = wh.spark.read.schema(TABLES["raw_sentiment"]).parquet(f"{wh.root}/{SENTIMENT_LATEST}")
     movers = reports.top_movers(wh.read("agg_daily"), wh.read("dim_coins"), as_of)
-    summary = reports.market_summary(
-        reports.market_figures(reports.latest_prices(raw_prices), raw_sentiment, lead_coin), as_of)
+    summary = reports.market_summary(reports.market_figures(latest, sentiment, lead_coin), as_of)
     publish_reports(wh, movers, summary)
-    runs = dag_runs if touched_runs is None else dag_runs.join(touched_runs, "run_id", "left_semi")
+
+
+def _audit(wh: Warehouse, dag_runs: DataFrame, touched_runs: DataFrame | None) -> None:
+    """Upsert audit rows of the touched runs (all runs when ``None``) from the per-batch counts."""
+    counts = _read_batch_rows(wh, RUN_COUNTS)
+    runs = dag_runs
     if touched_runs is not None:
-        raw_prices, raw_sentiment, raw_ohlcv = (
-            df.join(touched_runs, "run_id", "left_semi") for df in (raw_prices, raw_sentiment, raw_ohlcv))
-    write_audit(wh, audit.run_audit(runs, audit.records_per_run(raw_prices, raw_sentiment, raw_ohlcv)))
+        runs = dag_runs.join(touched_runs, "run_id", "left_semi")
+        counts = counts.join(touched_runs, "run_id", "left_semi")
+    totals = counts.groupBy("run_id").agg(F.sum("records").alias("records"))
+    write_audit(wh, audit.run_audit(runs, totals))
 
 
 # --- one micro-batch -------------------------------------------------------
 
 def _land(wh: Warehouse, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
-    """Append landed ``rows`` to raw log ``name`` as partition ``batch_id``; returns them with ids."""
+    """Append landed ``rows`` to raw log ``name`` as partition ``batch_id``; returns them with ids.
+
+    New ids start above every id range recorded by earlier batches (a small
+    ledger with one row per log and batch), so no raw log is rescanned; a
+    retried batch gets the same ids and replaces its own partition.
+    """
     spark = wh.spark
-    existing = wh.read_raw(name)
-    own = spark.read.parquet(wh.path(name)) if wh.exists(name) else None
-    if own is not None:
-        existing = wh.read_raw(name).join(
-            own.filter(F.col(BATCH_COLUMN) == str(batch_id)).select("id"), "id", "left_anti")
-    # One scalar comes back to the driver: the current maximum id of the log.
-    top = existing.agg(F.max("id")).first()[0] or 0
+    ranges = _read_batch_rows(wh, ID_RANGES).filter((F.col("log") == name) & (F.col("batch") != batch_id))
+    # One scalar comes back to the driver: the highest id handed out so far.
+    top = ranges.agg(F.max("last_id")).first()[0] or 0
     with_ids = rows.select((F.lit(top + 1) + F.monotonically_increasing_id()).alias("id"), *rows.columns)
     wh.append_batch(with_ids.select(*column_names(TABLES[name])), name, str(batch_id))
-    return (spark.read.parquet(wh.path(name)).filter(F.col(BATCH_COLUMN) == str(batch_id))
-            .select(*column_names(TABLES[name])))
+    landed = (spark.read.parquet(wh.path(name)).filter(F.col(BATCH_COLUMN) == str(batch_id))
+              .select(*column_names(TABLES[name])))
+    used = landed.agg(F.lit(name).alias("log"), F.lit(top + 1).cast("bigint").alias("first_id"),
+                      F.coalesce(F.max("id"), F.lit(top)).cast("bigint").alias("last_id"))
+    _write_batch_rows(wh, used, ID_RANGES, batch_id, by_log=True)
+    return landed
 
 
 def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: DataFrame,
@@ -137,7 +183,13 @@ def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: D
     candles = _land(wh, payloads.land_candles(_of(batch, "candle_payloads"), pairs), "raw_ohlcv", batch_id)
     prices = _land(wh, payloads.land_prices(_of(batch, "price_payloads"), _of(batch, "metadata_payloads")),
                    "raw_prices", batch_id)
-    _land(wh, payloads.land_sentiment(_of(batch, "sentiment_payloads")), "raw_sentiment", batch_id)
+    sentiment = _land(wh, payloads.land_sentiment(_of(batch, "sentiment_payloads")), "raw_sentiment", batch_id)
+
+    counts = None
+    for tag, df in ((0, prices), (1, sentiment), (2, candles)):
+        c = df.groupBy("run_id").agg(F.count(F.lit(1)).alias("records"))
+        counts = c if counts is None else counts.unionByName(c)
+    _write_batch_rows(wh, counts.groupBy("run_id").agg(F.sum("records").alias("records")), RUN_COUNTS, batch_id)
 
     # Staged candles, bars and indicators of what the batch touched.
     incoming = candles.filter(F.col("coin_id").isNotNull() & F.col("exchange").isNotNull()
@@ -172,7 +224,12 @@ def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: D
         dim = keyed.upsert(wh.read("dim_coins"), newest, ["coin_id"], ["last_updated"])
         replace_small_table(spark, wh.path("dim_coins"), dim, scratch)
 
-    _reports_and_audit(wh, dag_runs, as_of, lead_coin, touched_runs=run_first.select("run_id"))
+    # Newest reading, both reports and the audit of the runs in this batch.
+    old = spark.read.schema(TABLES["raw_sentiment"]).parquet(f"{wh.root}/{SENTIMENT_LATEST}")
+    replace_small_table(spark, f"{wh.root}/{SENTIMENT_LATEST}",
+                        reports.latest_sentiment(old.unionByName(sentiment)), scratch)
+    _reports(wh, as_of, lead_coin)
+    _audit(wh, dag_runs, run_first.select("run_id"))
     batch.unpersist()
 
 
