@@ -178,7 +178,7 @@ def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: D
     spark = wh.spark
     scratch = f"{wh.root}/_work"
     batch = batch.persist()
-    run_first = batch.groupBy("run_id").agg(F.min("fetched_at").alias("run_first_ts"))
+    run_first = keyed.broadcast_if_small(batch.groupBy("run_id").agg(F.min("fetched_at").alias("run_first_ts")))
 
     candles = _land(wh, payloads.land_candles(_of(batch, "candle_payloads"), pairs), "raw_ohlcv", batch_id)
     prices = _land(wh, payloads.land_prices(_of(batch, "price_payloads"), _of(batch, "metadata_payloads")),
