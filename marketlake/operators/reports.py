@@ -220,3 +220,42 @@ def coin_overview(dim_coins: DataFrame, latest: DataFrame, agg_daily: DataFrame)
                 "rsi_signal", "volatility_level", "volume_status", "band_label")
     )
 
+
+
+def daily_market_breadth(agg_daily: DataFrame) -> DataFrame:
+    """Per date: how many coins rose, fell or stayed flat, and their mean finite daily change.
+
+    A coin's first bar has a change of 0 and counts as unchanged; infinite
+    changes (from a zero close) count as advancing but stay out of the mean.
+    """
+    change = F.col("price_change_1d_pct")
+    finite = F.when(~F.isnan(change) & (F.abs(change) != float("inf")), change)
+    return agg_daily.groupBy("date").agg(
+        F.count(F.lit(1)).alias("coins"),
+        F.count_if(change > 0).alias("advancing"),
+        F.count_if(change < 0).alias("declining"),
+        F.count_if(change == 0).alias("unchanged"),
+        F.avg(finite).alias("mean_change_pct"),
+    ).orderBy("date")
+
+
+def venue_price_spread(stg_ohlcv: DataFrame, interval: str = "1h") -> DataFrame:
+    """Cross-venue close dispersion per coin and candle of one interval.
+
+    Only candles with a positive close on at least two exchanges appear.
+    ``spread_pct`` is ``(max close - min close) / min close * 100``; the
+    cheapest and dearest venues are named, ties going to the smaller name.
+    """
+    c = stg_ohlcv.filter((F.col("interval") == interval) & (F.col("close_price") > 0))
+    agg = c.groupBy("coin_id", "candle_ts").agg(
+        F.count(F.lit(1)).alias("venues"),
+        F.min_by(F.struct("close_price", "exchange"), F.struct("close_price", "exchange")).alias("low"),
+        F.min_by(F.struct("close_price", "exchange"),
+                 F.struct((-F.col("close_price")).alias("neg_close"), "exchange")).alias("high"),
+    ).filter(F.col("venues") >= 2)
+    return agg.select(
+        "coin_id", "candle_ts", "venues",
+        F.col("low.close_price").alias("min_close"), F.col("low.exchange").alias("min_exchange"),
+        F.col("high.close_price").alias("max_close"), F.col("high.exchange").alias("max_exchange"),
+        ((F.col("high.close_price") - F.col("low.close_price")) / F.col("low.close_price") * 100.0).alias("spread_pct"),
+    )

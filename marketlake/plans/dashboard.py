@@ -133,3 +133,13 @@ def run_duration_trend(spark: SparkSession, lake_dir: str) -> DataFrame:
 def run_history(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Recent runs with formatted start time and duration."""
     return audit.run_history(recent_runs(spark, lake_dir))
+
+
+def daily_market_breadth(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per date: advancing, declining and unchanged coins and the mean daily change."""
+    return reports.daily_market_breadth(indicator_rows(spark, lake_dir))
+
+
+def venue_price_spread(spark: SparkSession, lake_dir: str, interval: str = "1h") -> DataFrame:
+    """Per coin and candle: close dispersion across exchanges."""
+    return reports.venue_price_spread(staged_candles(spark, lake_dir), interval)

@@ -399,3 +399,30 @@ BY_JOB.update({
     "stream_latest_sentiment": LATEST_SENTIMENT,
     "stream_run_audit": RUN_AUDIT,
 })
+
+DAILY_MARKET_BREADTH = f"""
+SELECT date, count(*) AS coins,
+       count(*) FILTER (WHERE price_change_1d_pct > 0) AS advancing,
+       count(*) FILTER (WHERE price_change_1d_pct < 0) AS declining,
+       count(*) FILTER (WHERE price_change_1d_pct = 0) AS unchanged,
+       avg(price_change_1d_pct) FILTER (WHERE isfinite(price_change_1d_pct)) AS mean_change_pct
+FROM ({DAILY_INDICATORS}) GROUP BY date ORDER BY date
+"""
+
+VENUE_PRICE_SPREAD = f"""
+WITH c AS (SELECT * FROM ({STAGED_CANDLES}) WHERE "interval" = '1h' AND close_price > 0),
+r AS (SELECT *, count(*) OVER k AS venues,
+             row_number() OVER (PARTITION BY coin_id, candle_ts ORDER BY close_price ASC, exchange ASC) AS rl,
+             row_number() OVER (PARTITION BY coin_id, candle_ts ORDER BY close_price DESC, exchange ASC) AS rh
+      FROM c WINDOW k AS (PARTITION BY coin_id, candle_ts))
+SELECT l.coin_id, l.candle_ts, l.venues, l.close_price AS min_close, l.exchange AS min_exchange,
+       h.close_price AS max_close, h.exchange AS max_exchange,
+       (h.close_price - l.close_price) / l.close_price * 100.0 AS spread_pct
+FROM r l JOIN r h USING (coin_id, candle_ts)
+WHERE l.rl = 1 AND h.rh = 1 AND l.venues >= 2
+"""
+
+BY_JOB.update({
+    "daily_market_breadth": DAILY_MARKET_BREADTH,
+    "venue_price_spread": VENUE_PRICE_SPREAD,
+})

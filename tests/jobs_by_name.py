@@ -14,7 +14,7 @@ JOBS = {
         "recent_indicators", "latest_prices", "latest_sentiment", "volume_by_coin", "coins_by_rank",
         "last_refresh", "recent_candles", "coin_list", "recent_runs", "run_duration_trend", "rsi_signal",
         "volatility_level", "volume_status", "band_position", "signal_summary", "change_heatmap",
-        "coin_indicator_series")},
+        "coin_indicator_series", "daily_market_breadth", "venue_price_spread")},
     **{name: getattr(streams, name) for name in (
         "stream_stage_candles", "stream_daily_bars", "stream_latest_prices", "stream_latest_sentiment",
         "stream_run_audit")},
