@@ -35,6 +35,8 @@ from marketlake.sources.lake import read_table, table_path, write_table
 
 RAW_LOGS = ("raw_prices", "raw_sentiment", "raw_ohlcv")
 BATCH_COLUMN = "landing_batch"
+ID_LEDGER = "_id_ranges"
+BASE_BATCH = "base"
 REPORTS_POINTER = "_reports_current"
 
 
@@ -81,15 +83,48 @@ class Warehouse:
         """Write ``df`` as landing batch ``batch`` of raw log ``name``; a rerun replaces it."""
         self.overwrite_partitions(df.withColumn(BATCH_COLUMN, F.lit(batch)), name, [BATCH_COLUMN])
 
-
-def _with_new_ids(rows: DataFrame, existing: DataFrame, name: str) -> DataFrame:
-    """Give landed rows unique ids greater than every existing id of the log."""
-    # One scalar (the current maximum id) comes back to the driver.
-    start = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id"))
-    max_id = start.first()["_max_id"]
-    return rows.select(
-        (F.lit(max_id + 1) + F.monotonically_increasing_id()).alias("id"), *rows.columns
-    ).select(*column_names(TABLES[name]))
+    def read_batch(self, name: str, batch: str) -> DataFrame:
+        """The rows landing batch ``batch`` appended to raw log ``name``."""
+        return (self.spark.read.parquet(self.path(name)).filter(F.col(BATCH_COLUMN) == batch)
+                .select(*column_names(TABLES[name])))
+
+    # Id ranges handed out so far: one small row per raw log and landing batch,
+    # so new ids never require scanning a raw log's id column.
+    def _ledger(self) -> str:
+        return f"{self.root}/{ID_LEDGER}"
+
+    def _record_range(self, name: str, batch: str, first_id: DataFrame) -> None:
+        rows = first_id.select(F.lit(name).alias("log"), F.lit(batch).alias("batch"), "first_id", "last_id")
+        write_table(rows, self._ledger(), ["log", "batch"], replace_partitions=True)
+
+    def next_id(self, name: str, batch: str) -> int:
+        """First free id of raw log ``name`` for landing batch ``batch``.
+
+        Above every range recorded by other batches.  The first call for a
+        log records the base lake's highest id, the only scan of its ids.
+        """
+        spark = self.spark
+        known = (spark.read.parquet(self._ledger()).filter(F.col("log") == name)
+                 if path_exists(spark, self._ledger()) else None)
+        if known is None or known.filter(F.col("batch") == BASE_BATCH).isEmpty():
+            base = read_table(spark, self.base_lake, name) if self.base_lake else self.read(name)
+            self._record_range(name, BASE_BATCH, base.agg(
+                F.lit(0).cast("bigint").alias("first_id"),
+                F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("last_id")))
+            known = spark.read.parquet(self._ledger()).filter(F.col("log") == name)
+        # One scalar comes back to the driver: the highest id handed out so far.
+        return (known.filter(F.col("batch") != batch).agg(F.max("last_id")).first()[0] or 0) + 1
+
+    def land_rows(self, rows: DataFrame, name: str, batch: str) -> DataFrame:
+        """Give ``rows`` new unique ids, append them as batch ``batch`` and return them."""
+        start = self.next_id(name, batch)
+        with_ids = rows.select((F.lit(start) + F.monotonically_increasing_id()).alias("id"), *rows.columns)
+        self.append_batch(with_ids.select(*column_names(TABLES[name])), name, batch)
+        landed = self.read_batch(name, batch)
+        self._record_range(name, batch, landed.agg(
+            F.lit(start).cast("bigint").alias("first_id"),
+            F.coalesce(F.max("id"), F.lit(start - 1)).cast("bigint").alias("last_id")))
+        return landed
 
 
 def land_payloads(wh: Warehouse, batch: str) -> DataFrame:
@@ -104,8 +139,7 @@ def land_payloads(wh: Warehouse, batch: str) -> DataFrame:
     }
     counts = None
     for name, rows in landed.items():
-        wh.append_batch(_with_new_ids(rows, wh.read_raw(name), name), name, batch)
-        written = wh.spark.read.parquet(wh.path(name)).filter(F.col(BATCH_COLUMN) == batch)
+        written = wh.land_rows(rows, name, batch)
         per_run = written.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("log"), "run_id", "rows")
         counts = per_run if counts is None else counts.unionByName(per_run)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import audit, keyed, reports, staging
+from marketlake.plans.warehouse import Warehouse
 from marketlake.schemas import STG_OHLCV, TABLES, column_names
 from marketlake.session import new_work_dir, path_exists
 from marketlake.sources import payloads
@@ -19,49 +20,41 @@ from marketlake.streaming.common import (
     read_sink, replace_small_table, rewrite_partitions, run_stream,
 )
 
-BATCH = "landing_batch"
 CANDLE_DATE = "candle_date"
 LANDED_CANDLE_COLUMNS = [c for c in column_names(TABLES["raw_ohlcv"]) if c != "id"]
 
 
 # --- landing ---------------------------------------------------------------
 
-def _next_id(spark: SparkSession, sink: str, batch_id: int, floor: int) -> int:
-    """First free id: above every id the sink holds outside this batch, and above ``floor``."""
-    if not path_exists(spark, sink):
-        return floor + 1
-    top = spark.read.parquet(sink).filter(F.col(BATCH) != batch_id).agg(F.max("id")).first()[0]
-    return max(floor, top or 0) + 1
+def land_candles_stream(spark: SparkSession, lake_dir: str, warehouse_dir: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None, once: bool = True):
+    """Land candle responses into the warehouse's raw candle log as they arrive.
 
-
-def land_candles_stream(spark: SparkSession, lake_dir: str, sink: str, checkpoint: str,
-                        id_floor: int = 0, max_files_per_trigger: int | None = None, once: bool = True):
-    """Land candle responses into the raw candle log ``sink`` as they arrive.
-
-    Each micro-batch is decoded, given ids above ``id_floor`` and all ids
-    already in the sink, and written as its own ``landing_batch`` partition,
-    so a retried batch replaces its rows and a restart neither loses nor
-    repeats any.
+    Each micro-batch is decoded, given ids above every id of the lake's raw
+    candle log and of earlier batches (kept in the warehouse's id ledger),
+    and written as its own landing-batch partition, so a retried batch
+    replaces its rows and a restart neither loses nor repeats any.
     """
     pairs = read_table(spark, lake_dir, "coin_pairs")
     source = stream_table(spark, lake_dir, "candle_payloads", max_files_per_trigger)
+    wh = Warehouse(spark, warehouse_dir, base_lake=lake_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = payloads.land_candles(batch, pairs)
-        start = _next_id(spark, sink, batch_id, id_floor)
-        out = rows.select((F.lit(start) + F.monotonically_increasing_id()).alias("id"), *LANDED_CANDLE_COLUMNS,
-                          F.lit(batch_id).alias(BATCH))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(sink))
+        wh.land_rows(payloads.land_candles(batch, pairs), "raw_ohlcv", f"stream-{batch_id}")
 
     return run_stream(source, apply, checkpoint, once=once)
 
 
+def landed_candles(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Candle rows landed into a warehouse (without the lake's own raw rows)."""
+    return read_sink(spark, f"{warehouse_dir}/raw_ohlcv.parquet", "raw_ohlcv")
+
+
 def stream_land_candles(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Candle rows landed by the streaming landing job over the whole landing table."""
     work = new_work_dir(spark, "stream-land-candles")
-    land_candles_stream(spark, lake_dir, f"{work}/raw_ohlcv", f"{work}/checkpoint")
-    return read_sink(spark, f"{work}/raw_ohlcv").select(*LANDED_CANDLE_COLUMNS)
+    land_candles_stream(spark, lake_dir, f"{work}/warehouse", f"{work}/checkpoint")
+    return landed_candles(spark, f"{work}/warehouse").select(*LANDED_CANDLE_COLUMNS)
 
 
 # --- staged candles and daily bars -----------------------------------------

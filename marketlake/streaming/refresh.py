@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from marketlake import config
 from marketlake.operators import audit, indicators, keyed, reports, staging
-from marketlake.plans.warehouse import BATCH_COLUMN, Warehouse, publish_reports, write_audit
+from marketlake.plans.warehouse import Warehouse, publish_reports, write_audit
 from marketlake.schemas import STG_OHLCV, STG_PRICES, TABLES, column_names
 from marketlake.session import new_work_dir
 from marketlake.sources import payloads
@@ -62,7 +62,6 @@ def _of(batch: DataFrame, name: str) -> DataFrame:
 
 # --- state tables ----------------------------------------------------------
 
-ID_RANGES = "_id_ranges"
 RUN_COUNTS = "_run_counts"
 SENTIMENT_LATEST = "_sentiment_latest"
 BOOTSTRAP_BATCH = -1
@@ -74,11 +73,9 @@ def _candle_state(stg_with_ids: DataFrame) -> DataFrame:
                                F.to_date("candle_ts").alias("candle_date"))
 
 
-def _write_batch_rows(wh: Warehouse, rows: DataFrame, name: str, batch_id: int, by_log: bool = False) -> None:
-    """Replace partition ``batch`` (and ``log``) of small bookkeeping table ``name``."""
-    parts = ["batch", "log"] if by_log else ["batch"]
-    (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(f"{wh.root}/{name}"))
+def _write_batch_rows(wh: Warehouse, rows: DataFrame, name: str, batch_id: int) -> None:
+    """Replace partition ``batch`` of small bookkeeping table ``name``."""
+    write_table(rows.withColumn("batch", F.lit(batch_id)), f"{wh.root}/{name}", ["batch"], replace_partitions=True)
 
 
 def _read_batch_rows(wh: Warehouse, name: str) -> DataFrame:
@@ -102,13 +99,7 @@ def bootstrap(wh: Warehouse, as_of: datetime, lead_coin: str) -> None:
     agg = indicators.daily_indicators(wh.read("fact_prices"))
     write_table(agg, wh.path("agg_daily"), ["coin_id"])
 
-    # Bookkeeping: the id ranges used so far, per-run row counts and the newest reading.
-    ranges = None
-    for name, df in raw.items():
-        r = df.agg(F.lit(name).alias("log"), F.lit(0).cast("bigint").alias("first_id"),
-                   F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("last_id"))
-        ranges = r if ranges is None else ranges.unionByName(r)
-    _write_batch_rows(wh, ranges, ID_RANGES, BOOTSTRAP_BATCH, by_log=True)
+    # Bookkeeping: per-run row counts and the newest reading.
     counts = audit.records_per_run(raw["raw_prices"], raw["raw_sentiment"], raw["raw_ohlcv"])
     _write_batch_rows(wh, counts, RUN_COUNTS, BOOTSTRAP_BATCH)
     latest = reports.latest_sentiment(raw["raw_sentiment"])
@@ -152,27 +143,6 @@ def _audit(wh: Warehouse, dag_runs: DataFrame, touched_runs: DataFrame | None) -
 
 # --- one micro-batch -------------------------------------------------------
 
-def _land(wh: Warehouse, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
-    """Append landed ``rows`` to raw log ``name`` as partition ``batch_id``; returns them with ids.
-
-    New ids start above every id range recorded by earlier batches (a small
-    ledger with one row per log and batch), so no raw log is rescanned; a
-    retried batch gets the same ids and replaces its own partition.
-    """
-    spark = wh.spark
-    ranges = _read_batch_rows(wh, ID_RANGES).filter((F.col("log") == name) & (F.col("batch") != batch_id))
-    # One scalar comes back to the driver: the highest id handed out so far.
-    top = ranges.agg(F.max("last_id")).first()[0] or 0
-    with_ids = rows.select((F.lit(top + 1) + F.monotonically_increasing_id()).alias("id"), *rows.columns)
-    wh.append_batch(with_ids.select(*column_names(TABLES[name])), name, str(batch_id))
-    landed = (spark.read.parquet(wh.path(name)).filter(F.col(BATCH_COLUMN) == str(batch_id))
-              .select(*column_names(TABLES[name])))
-    used = landed.agg(F.lit(name).alias("log"), F.lit(top + 1).cast("bigint").alias("first_id"),
-                      F.coalesce(F.max("id"), F.lit(top)).cast("bigint").alias("last_id"))
-    _write_batch_rows(wh, used, ID_RANGES, batch_id, by_log=True)
-    return landed
-
-
 def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: DataFrame,
                         dag_runs: DataFrame, as_of: datetime, lead_coin: str) -> None:
     spark = wh.spark
@@ -180,10 +150,11 @@ def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: D
     batch = batch.persist()
     run_first = keyed.broadcast_if_small(batch.groupBy("run_id").agg(F.min("fetched_at").alias("run_first_ts")))
 
-    candles = _land(wh, payloads.land_candles(_of(batch, "candle_payloads"), pairs), "raw_ohlcv", batch_id)
-    prices = _land(wh, payloads.land_prices(_of(batch, "price_payloads"), _of(batch, "metadata_payloads")),
-                   "raw_prices", batch_id)
-    sentiment = _land(wh, payloads.land_sentiment(_of(batch, "sentiment_payloads")), "raw_sentiment", batch_id)
+    tag = f"stream-{batch_id}"
+    candles = wh.land_rows(payloads.land_candles(_of(batch, "candle_payloads"), pairs), "raw_ohlcv", tag)
+    prices = wh.land_rows(payloads.land_prices(_of(batch, "price_payloads"), _of(batch, "metadata_payloads")),
+                          "raw_prices", tag)
+    sentiment = wh.land_rows(payloads.land_sentiment(_of(batch, "sentiment_payloads")), "raw_sentiment", tag)
 
     counts = None
     for tag, df in ((0, prices), (1, sentiment), (2, candles)):

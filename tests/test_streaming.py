@@ -71,12 +71,15 @@ def test_restart_neither_loses_nor_repeats(spark, small_lake):
     os.makedirs(f"{work}/candle_payloads.parquet")
     for p in paths[:2]:
         os.link(p, f"{work}/candle_payloads.parquet/{os.path.basename(p)}")
-    streams.land_candles_stream(spark, work, f"{work}/raw", f"{work}/ckpt", max_files_per_trigger=1)
+    _copy_table(small_lake, work, "raw_ohlcv")
+    streams.land_candles_stream(spark, work, f"{work}/wh", f"{work}/ckpt", max_files_per_trigger=1)
     for p in paths[2:]:
         os.link(p, f"{work}/candle_payloads.parquet/{os.path.basename(p)}")
-    streams.land_candles_stream(spark, work, f"{work}/raw", f"{work}/ckpt", max_files_per_trigger=1)
-    streams.land_candles_stream(spark, work, f"{work}/raw", f"{work}/ckpt", max_files_per_trigger=1)
-    landed = spark.read.parquet(f"{work}/raw")
+    streams.land_candles_stream(spark, work, f"{work}/wh", f"{work}/ckpt", max_files_per_trigger=1)
+    streams.land_candles_stream(spark, work, f"{work}/wh", f"{work}/ckpt", max_files_per_trigger=1)
+    landed = streams.landed_candles(spark, f"{work}/wh")
+    base_max = spark.read.parquet(f"{small_lake}/raw_ohlcv.parquet").agg({"id": "max"}).first()[0]
+    assert landed.agg({"id": "min"}).first()[0] > base_max
     assert landed.select("id").distinct().count() == landed.count()
     _same(landed.select(*streams.LANDED_CANDLE_COLUMNS), jobs.land_candle_payloads(spark, small_lake))
 
