@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlake.functions import labels
 from marketlake.operators.keyed import latest_by, newest_first

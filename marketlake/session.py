@@ -9,7 +9,6 @@ folder, while a cluster session without one is refused.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -97,8 +96,3 @@ def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a path can be used with ``os``."""
     return path[5:] if path.startswith("file:") else path
 
-
-__all__ = [
-    "build_session", "shared_root", "new_work_dir", "path_exists", "is_directory",
-    "local_path", "os",
-]
