@@ -111,10 +111,3 @@ def daily_indicators(fact_prices: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("market_cap_dominance_pct"),
         F.lit(None).cast("int").alias("fear_greed_score"),
     ).select(*column_names(AGG_DAILY))
-
-
-def latest_indicator_rows(agg_daily: DataFrame) -> DataFrame:
-    """Each coin's indicator row with its latest date (dates are unique per coin)."""
-    from marketlake.operators.keyed import latest_by, newest_first
-
-    return latest_by(agg_daily, ["coin_id"], newest_first("date"))

@@ -34,11 +34,6 @@ def newest_first(*cols: str) -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in cols]
 
 
-def oldest_first_ties_newest_id(ts: str = "fetched_at", id_col: str = "id") -> list[Column]:
-    """Least ``ts`` first, ties broken by the greater ``id``."""
-    return [F.col(ts).asc_nulls_last(), F.col(id_col).desc_nulls_last()]
-
-
 def distinct_ids(df: DataFrame, id_col: str = "id") -> DataFrame:
     """Drop re-landed copies: one row per ``id_col`` (copies are identical rows)."""
     return df.dropDuplicates([id_col])

@@ -33,7 +33,6 @@ from marketlake.session import new_work_dir, path_exists
 from marketlake.sources import payloads
 from marketlake.sources.lake import read_table, table_path, write_table
 
-RAW_LOGS = ("raw_prices", "raw_sentiment", "raw_ohlcv")
 BATCH_COLUMN = "landing_batch"
 ID_LEDGER = "_id_ranges"
 BASE_BATCH = "base"

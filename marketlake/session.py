@@ -90,9 +90,3 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with ``os``."""
-    return path[5:] if path.startswith("file:") else path
-
