@@ -15,7 +15,7 @@ from marketlake.plans.warehouse import Warehouse
 from marketlake.schemas import STG_OHLCV, TABLES, column_names
 from marketlake.session import new_work_dir, path_exists
 from marketlake.sources import payloads
-from marketlake.sources.lake import read_table, stream_table
+from marketlake.sources.lake import read_table, stream_table, write_table
 from marketlake.streaming.common import (
     read_sink, replace_small_table, rewrite_partitions, run_stream,
 )
@@ -172,43 +172,56 @@ def stream_latest_sentiment(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 # --- run audit -------------------------------------------------------------
 
-def run_audit_stream(spark: SparkSession, lake_dir: str, counts_sink: str, audit_sink: str,
+def run_audit_stream(spark: SparkSession, lake_dir: str, ids_sink: str, audit_sink: str,
                      checkpoint: str, max_files_per_trigger: int | None = None, once: bool = True):
     """Per-run row counts from the three raw log streams, upserted into the audit after each batch.
 
-    Ids are deduplicated per log in the state store, so a re-landed copy
-    arriving in any later batch is not counted again.
+    Ids already counted are kept in ``ids_sink``, a table of (log, id, run_id)
+    partitioned by fetch date.  A re-landed copy repeats its row, fetch time
+    included, so each batch only reads the dates it touches to drop copies,
+    and recounts the runs it touched from those same partitions.  The work
+    per batch is bounded by the touched dates, not by the whole history.
     """
     logs = None
     for tag, name in enumerate(("raw_prices", "raw_sentiment", "raw_ohlcv")):
-        s = stream_table(spark, lake_dir, name, max_files_per_trigger).select("run_id", F.lit(tag).alias("log"), "id")
+        s = stream_table(spark, lake_dir, name, max_files_per_trigger).select(
+            "run_id", F.lit(tag).alias("log"), "id", F.to_date("fetched_at").alias("fetched_date"))
         logs = s if logs is None else logs.unionByName(s)
-    counts = (logs.filter(F.col("run_id").isNotNull() & F.col("id").isNotNull())
-              .dropDuplicates(["log", "id"]).groupBy("run_id").agg(F.count(F.lit(1)).alias("records")))
+    logs = logs.filter(F.col("run_id").isNotNull() & F.col("id").isNotNull())
     dag_runs = read_table(spark, lake_dir, "dag_runs")
+    scratch = f"{ids_sink}_work"
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        current = read_sink(spark, counts_sink, schema="run_id string, records bigint")
-        replace_small_table(spark, counts_sink, keyed.replace_keys(current, changed, ["run_id"]),
-                            f"{counts_sink}_work")
-        totals = spark.read.parquet(counts_sink)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        ids = batch.dropDuplicates(["log", "id"])
+        dates = [r[0] for r in ids.select("fetched_date").distinct().collect()]
+        if not dates:
+            return
+        if path_exists(spark, ids_sink):
+            seen = (spark.read.parquet(ids_sink).filter(F.col("fetched_date").isin(dates))
+                    .filter(F.col("batch") != batch_id).select("log", "id"))
+            ids = ids.join(seen, ["log", "id"], "left_anti")
+        write_table(ids.withColumn("batch", F.lit(batch_id)), ids_sink, ["fetched_date", "batch"],
+                    replace_partitions=True)
+        touched = batch.select("run_id").distinct()
+        counted = (spark.read.parquet(ids_sink).filter(F.col("fetched_date").isin(dates))
+                   .join(touched, "run_id", "left_semi")
+                   .groupBy("run_id").agg(F.count(F.lit(1)).alias("records")))
         if not path_exists(spark, audit_sink):
             # First batch: every scheduler run gets its row, with 0 when it added nothing.
-            replace_small_table(spark, audit_sink, audit.run_audit(dag_runs, totals), f"{audit_sink}_work")
+            replace_small_table(spark, audit_sink, audit.run_audit(dag_runs, counted), scratch)
             return
-        touched = dag_runs.join(changed.select("run_id"), "run_id", "left_semi")
-        rows = audit.run_audit(touched, totals)
+        rows = audit.run_audit(dag_runs.join(touched, "run_id", "left_semi"), counted)
         existing = read_sink(spark, audit_sink, "pipeline_audit")
         merged = keyed.upsert(existing, rows, ["run_id"], ["status", "records_fetched", "duration_seconds"])
-        replace_small_table(spark, audit_sink, merged, f"{audit_sink}_work")
+        replace_small_table(spark, audit_sink, merged, scratch)
 
-    return run_stream(counts, apply, checkpoint, output_mode="update", once=once)
+    return run_stream(logs, apply, checkpoint, once=once)
 
 
 def stream_run_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Audit rows maintained while the raw logs are read as streams."""
     work = new_work_dir(spark, "stream-run-audit")
-    run_audit_stream(spark, lake_dir, f"{work}/run_counts", f"{work}/pipeline_audit", f"{work}/checkpoint")
+    run_audit_stream(spark, lake_dir, f"{work}/counted_ids", f"{work}/pipeline_audit", f"{work}/checkpoint")
     if not path_exists(spark, f"{work}/pipeline_audit"):
         return audit.run_audit(read_table(spark, lake_dir, "dag_runs"),
                                spark.createDataFrame([], "run_id string, records bigint"))

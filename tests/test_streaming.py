@@ -19,9 +19,12 @@ from marketlake.plans.warehouse import Warehouse
 
 
 def _split_table(src_lake, dst_lake, name, parts, seed=0, by="fetched_at"):
-    """Write table ``name`` as ``parts`` files, cut by ``by`` and written in shuffled order."""
+    """Write table ``name`` as ``parts`` files, cut by ``by`` (or randomly) and written in shuffled order."""
     table = pq.read_table(f"{src_lake}/{name}.parquet").to_pandas()
-    table = table.sort_values(by, kind="stable")
+    if by is None:
+        table = table.sample(frac=1.0, random_state=seed)
+    else:
+        table = table.sort_values(by, kind="stable")
     chunks = [table.iloc[len(table) * i // parts: len(table) * (i + 1) // parts] for i in range(parts)]
     order = list(range(parts))
     random.Random(seed).shuffle(order)
@@ -93,7 +96,7 @@ def test_latest_rows_and_audit_over_batches(spark, small_lake):
     _same(spark.read.parquet(f"{work}/lp"), dashboard.latest_prices(spark, small_lake))
     streams.latest_sentiment_stream(spark, work, f"{work}/ls", f"{work}/c2", max_files_per_trigger=1)
     _same(spark.read.parquet(f"{work}/ls"), dashboard.latest_sentiment(spark, small_lake))
-    streams.run_audit_stream(spark, work, f"{work}/counts", f"{work}/audit", f"{work}/c3", max_files_per_trigger=1)
+    streams.run_audit_stream(spark, work, f"{work}/ids", f"{work}/audit", f"{work}/c3", max_files_per_trigger=1)
     _same(spark.read.parquet(f"{work}/audit"), jobs.log_run_audit(spark, small_lake))
 
 
@@ -154,3 +157,14 @@ def test_refresh_stream_matches_run_by_run_staging(spark, small_lake):
     from tests.compare import assert_same_rows
     got_agg = wh.read("agg_daily")
     assert_same_rows(got_agg.toPandas(), want_agg.select(*got_agg.columns).toPandas())
+
+
+def test_audit_counts_copies_once_across_batches(spark, odd_lake):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("raw_prices", "raw_sentiment", "raw_ohlcv"):
+        _split_table(odd_lake, work, name, 4, seed=11, by=None)
+    _copy_table(odd_lake, work, "dag_runs")
+    raw = pq.read_table(f"{odd_lake}/raw_ohlcv.parquet").to_pandas()
+    assert raw["id"].duplicated().any()
+    streams.run_audit_stream(spark, work, f"{work}/ids", f"{work}/audit", f"{work}/ckpt", max_files_per_trigger=1)
+    _same(spark.read.parquet(f"{work}/audit"), jobs.log_run_audit(spark, odd_lake))
