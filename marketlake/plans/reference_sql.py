@@ -7,15 +7,20 @@ Spark code, using window functions and ``list_reduce`` for the recursive
 indicators.
 """
 
-STAGED_CANDLES = """
+def staged_candles_from(candles: str) -> str:
+    """Newest poll per candle over the candle rows of ``candles`` (a table or subquery)."""
+    return f"""
 SELECT coin_id, exchange, "interval", open_price, high_price, low_price, close_price, volume,
        candle_ts, fetched_at
-FROM raw_ohlcv
+FROM {candles}
 WHERE coin_id IS NOT NULL AND exchange IS NOT NULL AND "interval" IS NOT NULL AND candle_ts IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY coin_id, exchange, "interval", candle_ts
                            ORDER BY fetched_at DESC, id DESC) = 1
 """
 
+
+STAGED_CANDLES = staged_candles_from("raw_ohlcv")
+
 STAGED_PRICES = """
 SELECT coin_id, symbol, name, price_usd, market_cap_usd, volume_24h_usd, price_change_24h_pct,
        circulating_supply, fetched_at, CAST(fetched_at AS DATE) AS fetched_date
@@ -32,8 +37,10 @@ FROM ({STAGED_PRICES})
 QUALIFY row_number() OVER (PARTITION BY coin_id ORDER BY fetched_at DESC) = 1
 """
 
-DAILY_BARS = f"""
-WITH s AS ({STAGED_CANDLES}),
+def daily_bars_from(candles: str) -> str:
+    """Daily bars pooling every feed, over the candle rows of ``candles``."""
+    return f"""
+WITH s AS ({staged_candles_from(candles)}),
 r AS (
   SELECT *, CAST(candle_ts AS DATE) AS price_date,
          row_number() OVER (PARTITION BY coin_id, CAST(candle_ts AS DATE)
@@ -50,6 +57,9 @@ SELECT coin_id, price_date,
 FROM r GROUP BY coin_id, price_date
 """
 
+
+DAILY_BARS = daily_bars_from("raw_ohlcv")
+
 DAILY_BARS_BY_FEED = f"""
 WITH s AS ({STAGED_CANDLES}),
 r AS (
@@ -67,8 +77,10 @@ SELECT coin_id, exchange, "interval", price_date,
 FROM r GROUP BY coin_id, exchange, "interval", price_date
 """
 
-DAILY_INDICATORS = f"""
-WITH bars AS ({DAILY_BARS}),
+def daily_indicators_from(candles: str) -> str:
+    """``agg_daily`` rows over the candle rows of ``candles``."""
+    return f"""
+WITH bars AS ({daily_bars_from(candles)}),
 b AS (
   SELECT coin_id, price_date AS date, high_price AS h, low_price AS l, close_price AS c, volume AS v
   FROM bars
@@ -126,6 +138,9 @@ SELECT coin_id, date, tp AS avg_price, h AS max_price, l AS min_price, avg_volum
 FROM l5
 """
 
+
+DAILY_INDICATORS = daily_indicators_from("raw_ohlcv")
+
 RECENT_INDICATORS = f"""
 SELECT * FROM ({DAILY_INDICATORS})
 WHERE date >= DATE '2026-10-16' - INTERVAL 30 DAY
@@ -422,7 +437,39 @@ FROM r l JOIN r h USING (coin_id, candle_ts)
 WHERE l.rl = 1 AND h.rh = 1 AND l.venues >= 2
 """
 
+LANDED_CANDLES = """
+WITH p AS (
+  SELECT run_id, symbol, "interval", fetched_at, body FROM candle_payloads
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+    AND json_array_length(body::JSON)
+        = len(list_filter(json_extract(body::JSON, '$[*]'), lambda e: json_type(e) = 'ARRAY'))),
+c AS (SELECT run_id, symbol, "interval", fetched_at, unnest(json_extract(body::JSON, '$[*]')) AS arr FROM p),
+v AS (SELECT run_id, symbol, "interval", fetched_at, json_array_length(arr) AS n,
+        [TRY_CAST(json_extract_string(arr, '$[' || i || ']') AS DOUBLE) FOR i IN range(6)] AS x
+      FROM c),
+ok AS (SELECT * FROM v WHERE n >= 6 AND len(list_filter(x, lambda e: e IS NOT NULL AND isfinite(e))) = 6),
+pairs AS (SELECT symbol, min(coin_id) AS coin_id FROM coin_pairs GROUP BY symbol)
+SELECT run_id, coalesce(pairs.coin_id, lower(ok.symbol)) AS coin_id, 'binance' AS exchange, "interval",
+       x[2] AS open_price, x[3] AS high_price, x[4] AS low_price, x[5] AS close_price, x[6] AS volume,
+       make_timestamp(CAST(x[1] AS BIGINT) * 1000) AS candle_ts, fetched_at
+FROM ok LEFT JOIN pairs ON ok.symbol = pairs.symbol
+"""
+
+# The raw candle log after landing: landed rows get ids above every raw id.
+CANDLES_AFTER_LANDING = f"""(
+SELECT id, run_id, coin_id, exchange, "interval", open_price, high_price, low_price, close_price,
+       volume, candle_ts, fetched_at FROM raw_ohlcv
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM raw_ohlcv) + row_number() OVER () AS id, run_id, coin_id, exchange,
+       "interval", open_price, high_price, low_price, close_price, volume, candle_ts, fetched_at
+FROM ({LANDED_CANDLES}))"""
+
+WAREHOUSE_INDICATORS = daily_indicators_from(CANDLES_AFTER_LANDING)
+
 BY_JOB.update({
+    "land_candle_payloads": LANDED_CANDLES,
+    "stream_land_candles": LANDED_CANDLES,
+    "refresh_warehouse": WAREHOUSE_INDICATORS,
     "daily_market_breadth": DAILY_MARKET_BREADTH,
     "venue_price_spread": VENUE_PRICE_SPREAD,
 })

@@ -1,6 +1,6 @@
 """The named jobs of the library, keyed by name, for tests that run many of them."""
 
-from marketlake.plans import dashboard, jobs
+from marketlake.plans import dashboard, jobs, warehouse
 from marketlake.streaming import jobs as streams
 
 JOBS = {
@@ -9,7 +9,7 @@ JOBS = {
         "compute_daily_indicators", "refresh_top_movers", "refresh_market_summary", "log_run_audit",
         "sentiment_labels", "dedup_raw_candles", "replay_candle_staging", "replay_price_staging",
         "replay_coin_dimension", "candle_quality_report", "late_candle_report", "candle_revisions",
-        "candle_gaps")},
+        "candle_gaps", "land_candle_payloads")},
     **{name: getattr(dashboard, name) for name in (
         "recent_indicators", "latest_prices", "latest_sentiment", "volume_by_coin", "coins_by_rank",
         "last_refresh", "recent_candles", "coin_list", "recent_runs", "run_duration_trend", "rsi_signal",
@@ -17,5 +17,6 @@ JOBS = {
         "coin_indicator_series", "daily_market_breadth", "venue_price_spread")},
     **{name: getattr(streams, name) for name in (
         "stream_stage_candles", "stream_daily_bars", "stream_latest_prices", "stream_latest_sentiment",
-        "stream_run_audit")},
+        "stream_run_audit", "stream_land_candles")},
 }
+JOBS["refresh_warehouse"] = warehouse.refresh_warehouse
