@@ -455,6 +455,55 @@ SELECT run_id, coalesce(pairs.coin_id, lower(ok.symbol)) AS coin_id, 'binance' A
 FROM ok LEFT JOIN pairs ON ok.symbol = pairs.symbol
 """
 
+LANDED_PRICES = """
+WITH p AS (SELECT run_id, fetched_at, body::JSON AS j FROM price_payloads
+           WHERE http_status = 200 AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'),
+k AS (SELECT run_id, fetched_at, j, unnest(json_keys(j)) AS coin_id FROM p),
+e AS (SELECT run_id, fetched_at, coin_id, json_extract(j, '$."' || coin_id || '"') AS v FROM k),
+q AS (SELECT run_id, fetched_at, coin_id,
+        [TRY_CAST(json_extract_string(v, '$.' || f) AS DOUBLE)
+         FOR f IN ['usd', 'usd_market_cap', 'usd_24h_vol', 'usd_24h_change']] AS x
+      FROM e WHERE json_type(v) = 'OBJECT'),
+m AS (SELECT run_id, coin_id, body::JSON AS mj FROM metadata_payloads
+      WHERE http_status = 200 AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+      QUALIFY row_number() OVER (PARTITION BY run_id, coin_id ORDER BY fetched_at DESC) = 1)
+SELECT q.run_id, q.coin_id,
+       CASE WHEN m.mj IS NULL THEN upper(left(q.coin_id, 3)) ELSE upper(coalesce(json_extract_string(m.mj, '$.symbol'), '')) END AS symbol,
+       CASE WHEN m.mj IS NULL THEN upper(left(q.coin_id, 1)) || lower(substr(q.coin_id, 2)) ELSE json_extract_string(m.mj, '$.name') END AS name,
+       CASE WHEN isfinite(x[1]) THEN x[1] END AS price_usd,
+       CASE WHEN isfinite(x[2]) THEN x[2] END AS market_cap_usd,
+       CASE WHEN isfinite(x[3]) THEN x[3] END AS volume_24h_usd,
+       CASE WHEN isfinite(x[4]) THEN x[4] END AS price_change_24h_pct,
+       CASE WHEN m.mj IS NOT NULL THEN TRY_CAST(json_extract_string(m.mj, '$.market_data.circulating_supply') AS DOUBLE) END AS circulating_supply,
+       q.fetched_at
+FROM q LEFT JOIN m ON q.run_id = m.run_id AND q.coin_id = m.coin_id
+"""
+
+LANDED_SENTIMENT = """
+WITH p AS (SELECT run_id, fetched_at, body::JSON AS j FROM sentiment_payloads
+           WHERE http_status = 200 AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'),
+d AS (SELECT run_id, fetched_at, json_extract(j, '$.data[0]') AS item FROM p
+      WHERE json_type(j, '$.data') = 'ARRAY' AND json_array_length(j, '$.data') > 0),
+v AS (SELECT run_id, fetched_at,
+        CASE WHEN coalesce(json_type(item, '$.value'), 'NULL') = 'NULL' THEN 0
+             WHEN regexp_full_match(trim(json_extract_string(item, '$.value')), '[+-]?[0-9]+')
+             THEN TRY_CAST(trim(json_extract_string(item, '$.value')) AS INTEGER) END AS value,
+        coalesce(json_extract_string(item, '$.value_classification'), 'Unknown') AS value_classification
+      FROM d WHERE json_type(item) = 'OBJECT')
+SELECT run_id, value, value_classification, fetched_at FROM v WHERE value IS NOT NULL
+"""
+
+COIN_METADATA = """
+SELECT run_id, coin_id, upper(coalesce(json_extract_string(j, '$.symbol'), '')) AS symbol,
+       json_extract_string(j, '$.name') AS name,
+       coalesce(json_extract_string(j, '$.categories[0]'), 'Unknown') AS category,
+       TRY_CAST(json_extract_string(j, '$.market_cap_rank') AS INTEGER) AS rank,
+       TRY_CAST(json_extract_string(j, '$.market_data.circulating_supply') AS DOUBLE) AS circulating_supply,
+       fetched_at
+FROM (SELECT *, body::JSON AS j FROM metadata_payloads
+      WHERE http_status = 200 AND json_valid(body) AND json_type(body::JSON) = 'OBJECT')
+"""
+
 # The raw candle log after landing: landed rows get ids above every raw id.
 CANDLES_AFTER_LANDING = f"""(
 SELECT id, run_id, coin_id, exchange, "interval", open_price, high_price, low_price, close_price,
@@ -468,6 +517,9 @@ WAREHOUSE_INDICATORS = daily_indicators_from(CANDLES_AFTER_LANDING)
 
 BY_JOB.update({
     "land_candle_payloads": LANDED_CANDLES,
+    "land_price_payloads": LANDED_PRICES,
+    "land_sentiment_payloads": LANDED_SENTIMENT,
+    "ingest_coin_metadata": COIN_METADATA,
     "stream_land_candles": LANDED_CANDLES,
     "refresh_warehouse": WAREHOUSE_INDICATORS,
     "daily_market_breadth": DAILY_MARKET_BREADTH,
