@@ -525,3 +525,155 @@ BY_JOB.update({
     "daily_market_breadth": DAILY_MARKET_BREADTH,
     "venue_price_spread": VENUE_PRICE_SPREAD,
 })
+
+
+def money_text_sql(x: str) -> str:
+    """Large dollar amounts with T/B/M/K suffixes; '$' before the sign; NULL is 'N/A'."""
+    return f"""CASE WHEN {x} IS NULL THEN 'N/A'
+  WHEN abs({x}) >= 1e12 THEN '$' || format('{{:,.2f}}', {x} / 1e12) || 'T'
+  WHEN abs({x}) >= 1e9 THEN '$' || format('{{:,.2f}}', {x} / 1e9) || 'B'
+  WHEN abs({x}) >= 1e6 THEN '$' || format('{{:,.2f}}', {x} / 1e6) || 'M'
+  WHEN abs({x}) >= 1e3 THEN '$' || format('{{:,.1f}}', {x} / 1e3) || 'K'
+  ELSE '$' || format('{{:,.2f}}', {x}) END"""
+
+
+def sentiment_label_sql(x: str) -> str:
+    return f"""CASE WHEN {x} IS NULL THEN NULL WHEN {x} <= 25 THEN 'Extreme Fear' WHEN {x} <= 45 THEN 'Fear'
+  WHEN {x} <= 55 THEN 'Neutral' WHEN {x} <= 75 THEN 'Greed' ELSE 'Extreme Greed' END"""
+
+
+MARKET_OVERVIEW = f"""
+WITH s AS ({MARKET_SUMMARY}), r AS ({LATEST_SENTIMENT})
+SELECT {money_text_sql('s.total_market_cap')} AS total_market_cap_text,
+       CASE WHEN s.btc_dominance_pct IS NULL THEN 'N/A' ELSE format('{{:.1f}}', s.btc_dominance_pct) || '%' END
+         AS dominance_text,
+       {money_text_sql('s.total_volume_24h')} AS total_volume_text,
+       CAST(CASE WHEN r.id IS NOT NULL THEN r.value ELSE coalesce(s.fear_greed_score, 0) END AS INTEGER)
+         AS fear_greed_value,
+       CASE WHEN r.id IS NOT NULL THEN r.value_classification
+            ELSE coalesce({sentiment_label_sql('s.fear_greed_score')}, 'N/A') END AS fear_greed_label
+FROM s LEFT JOIN r ON true
+"""
+
+COIN_CARDS = f"""
+SELECT coin_id, coalesce(upper(symbol), 'NONE') AS symbol_text, coalesce(name, 'None') AS name_text,
+       CASE WHEN price_usd IS NULL THEN 'N/A'
+            WHEN price_usd >= 1000 THEN '$' || format('{{:,.2f}}', price_usd)
+            WHEN price_usd >= 1 THEN '$' || format('{{:.2f}}', price_usd)
+            ELSE '$' || format('{{:.4f}}', price_usd) END AS price_text,
+       CASE WHEN coalesce(price_change_24h_pct, 0) >= 0 THEN 'up' ELSE 'down' END AS direction,
+       format('{{:.2f}}', abs(coalesce(price_change_24h_pct, 0))) || '%' AS change_text,
+       {money_text_sql('market_cap_usd')} AS market_cap_text
+FROM ({LATEST_PRICES})
+"""
+
+MOVER_ALERTS = f"""
+SELECT coin_id, upper(symbol) AS symbol_text,
+       CASE WHEN price_change_24h_pct >= 0 THEN 'up' ELSE 'down' END AS direction,
+       CASE WHEN isinf(price_change_24h_pct) THEN 'inf%'
+            ELSE format('{{:.2f}}', abs(price_change_24h_pct)) || '%' END AS change_text,
+       coalesce(volume_spike_ratio > 1.5, false) AS volume_alert
+FROM ({TOP_MOVERS})
+"""
+
+RUN_HISTORY = f"""
+SELECT run_id, strftime(run_at, '%Y-%m-%d %H:%M:%S') AS run_at_text, status, records_fetched,
+       CASE WHEN duration_seconds IS NULL THEN 'N/A' ELSE format('{{:.1f}}', duration_seconds) || 's' END
+         AS duration_text
+FROM ({RECENT_RUNS})
+"""
+
+RUN_HEALTH = f"""
+WITH r AS ({RECENT_RUNS}),
+first_row AS (SELECT status, run_at FROM r ORDER BY run_at DESC NULLS FIRST, run_id LIMIT 1),
+agg AS (SELECT count(*) AS n, count(*) FILTER (WHERE status = 'SUCCESS') AS ok,
+               avg(duration_seconds) AS avg_duration, sum(records_fetched) AS total_records FROM r)
+SELECT CAST(n AS INTEGER) AS total_runs, CAST(ok AS INTEGER) AS success_runs, 100.0 * ok / n AS success_rate,
+       avg_duration, CAST(total_records AS BIGINT) AS total_records,
+       first_row.status AS last_status, first_row.run_at AS last_run_at,
+       CASE WHEN 100.0 * ok / n >= 80 THEN 'good' WHEN 100.0 * ok / n >= 50 THEN 'warning' ELSE 'bad' END AS tier
+FROM agg, first_row WHERE n > 0
+"""
+
+COIN_OVERVIEW = f"""
+WITH latest AS (SELECT * FROM ({SIGNALS}) QUALIFY row_number() OVER (PARTITION BY coin_id ORDER BY date DESC) = 1)
+SELECT d.coin_id, d.symbol, p.price_usd, p.price_change_24h_pct, latest.date AS latest_date,
+       latest.rsi_signal, latest.volatility_level, latest.volume_status,
+       CASE WHEN latest.coin_id IS NULL THEN NULL WHEN latest.band_position > 80 THEN 'NEAR UPPER'
+            WHEN latest.band_position < 20 THEN 'NEAR LOWER' ELSE 'MID RANGE' END AS band_label
+FROM ({COIN_DIMENSION}) d
+LEFT JOIN ({LATEST_PRICES}) p ON d.coin_id = p.coin_id
+LEFT JOIN latest ON d.coin_id = latest.coin_id
+"""
+
+COMPARE_COINS = f"""
+WITH r AS ({RECENT_CANDLES}),
+c AS (SELECT DISTINCT coin_id FROM r ORDER BY coin_id LIMIT 3)
+SELECT coin_id, candle_ts, close_price FROM r WHERE coin_id IN (SELECT coin_id FROM c)
+"""
+
+PAYLOAD_REJECTS = """
+WITH pr AS (
+  SELECT run_id, fetched_at, http_status, body,
+         CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS j
+  FROM price_payloads),
+prices AS (
+  SELECT 'price_payloads' AS source, run_id, CAST(NULL AS VARCHAR) AS subject, fetched_at, http_status,
+         CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_status'
+              WHEN j IS NULL THEN 'unparseable'
+              WHEN len(list_filter(json_keys(j), lambda k: json_type(json_extract(j, '$."' || k || '"')) = 'OBJECT')) = 0
+              THEN 'empty' END AS reason
+  FROM pr),
+meta AS (
+  SELECT 'metadata_payloads' AS source, run_id, coin_id AS subject, fetched_at, http_status,
+         CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_status'
+              WHEN NOT (json_valid(body) AND json_type(body::JSON) = 'OBJECT') THEN 'unparseable' END AS reason
+  FROM metadata_payloads),
+se AS (
+  SELECT run_id, fetched_at, http_status,
+         CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS j
+  FROM sentiment_payloads),
+se_item AS (
+  SELECT *, CASE WHEN json_type(j, '$.data') = 'ARRAY' AND json_array_length(j, '$.data') > 0
+                 THEN json_extract(j, '$.data[0]') END AS item FROM se),
+sent AS (
+  SELECT 'sentiment_payloads' AS source, run_id, CAST(NULL AS VARCHAR) AS subject, fetched_at, http_status,
+         CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_status'
+              WHEN j IS NULL THEN 'unparseable'
+              WHEN item IS NULL OR json_type(item) <> 'OBJECT' THEN 'empty'
+              WHEN coalesce(json_type(item, '$.value'), 'NULL') = 'NULL' THEN NULL
+              WHEN regexp_full_match(trim(json_extract_string(item, '$.value')), '[+-]?[0-9]+')
+                   AND TRY_CAST(trim(json_extract_string(item, '$.value')) AS INTEGER) IS NOT NULL THEN NULL
+              ELSE 'empty' END AS reason
+  FROM se_item),
+ca AS (
+  SELECT run_id, symbol, fetched_at, http_status,
+         CASE WHEN json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+                   AND json_array_length(body::JSON)
+                       = len(list_filter(json_extract(body::JSON, '$[*]'), lambda e: json_type(e) = 'ARRAY'))
+              THEN json_extract(body::JSON, '$[*]') END AS arrs
+  FROM candle_payloads),
+cand AS (
+  SELECT 'candle_payloads' AS source, run_id, symbol AS subject, fetched_at, http_status,
+         CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_status'
+              WHEN arrs IS NULL THEN 'unparseable'
+              WHEN len(list_filter(arrs, lambda a: json_array_length(a) >= 6 AND len(list_filter(
+                     [TRY_CAST(json_extract_string(a, '$[' || i || ']') AS DOUBLE) FOR i IN range(6)],
+                     lambda e: e IS NOT NULL AND isfinite(e))) = 6)) = 0 THEN 'empty' END AS reason
+  FROM ca)
+SELECT * FROM prices WHERE reason IS NOT NULL
+UNION ALL SELECT * FROM meta WHERE reason IS NOT NULL
+UNION ALL SELECT * FROM sent WHERE reason IS NOT NULL
+UNION ALL SELECT * FROM cand WHERE reason IS NOT NULL
+"""
+
+BY_JOB.update({
+    "market_overview": MARKET_OVERVIEW,
+    "coin_cards": COIN_CARDS,
+    "mover_alerts": MOVER_ALERTS,
+    "run_history": RUN_HISTORY,
+    "run_health": RUN_HEALTH,
+    "coin_overview": COIN_OVERVIEW,
+    "compare_coins": COMPARE_COINS,
+    "payload_rejects": PAYLOAD_REJECTS,
+})
