@@ -39,8 +39,13 @@ QUALIFY row_number() OVER (PARTITION BY coin_id ORDER BY fetched_at DESC) = 1
 
 def daily_bars_from(candles: str) -> str:
     """Daily bars pooling every feed, over the candle rows of ``candles``."""
+    return daily_bars_over(staged_candles_from(candles))
+
+
+def daily_bars_over(staged: str) -> str:
+    """Daily bars pooling every feed, over staged candles ``staged``."""
     return f"""
-WITH s AS ({staged_candles_from(candles)}),
+WITH s AS ({staged}),
 r AS (
   SELECT *, CAST(candle_ts AS DATE) AS price_date,
          row_number() OVER (PARTITION BY coin_id, CAST(candle_ts AS DATE)
@@ -79,8 +84,13 @@ FROM r GROUP BY coin_id, exchange, "interval", price_date
 
 def daily_indicators_from(candles: str) -> str:
     """``agg_daily`` rows over the candle rows of ``candles``."""
+    return daily_indicators_over(daily_bars_from(candles))
+
+
+def daily_indicators_over(bars_sql: str) -> str:
+    """``agg_daily`` rows over daily bars ``bars_sql``."""
     return f"""
-WITH bars AS ({daily_bars_from(candles)}),
+WITH bars AS ({bars_sql}),
 b AS (
   SELECT coin_id, price_date AS date, high_price AS h, low_price AS l, close_price AS c, volume AS v
   FROM bars
@@ -677,3 +687,42 @@ BY_JOB.update({
     "compare_coins": COMPARE_COINS,
     "payload_rejects": PAYLOAD_REJECTS,
 })
+
+
+# Staged candles after the raw log (batch zero) and then one batch per landed
+# run, in order of the run's first fetch time, each staged with the partial
+# update: open, high, low and fetched_at stay as the key's first batch left
+# them; close and volume follow the newest poll overall.
+STREAM_STAGED_CANDLES = f"""
+WITH landed AS ({LANDED_CANDLES}),
+run_first AS (
+  SELECT run_id, min(fetched_at) AS first_ts FROM (
+    SELECT run_id, fetched_at FROM price_payloads UNION ALL SELECT run_id, fetched_at FROM metadata_payloads
+    UNION ALL SELECT run_id, fetched_at FROM sentiment_payloads
+    UNION ALL SELECT run_id, fetched_at FROM candle_payloads) GROUP BY run_id),
+polls AS (
+  SELECT id, coin_id, exchange, "interval", open_price, high_price, low_price, close_price, volume,
+         candle_ts, fetched_at, 0 AS batch_group, CAST(NULL AS TIMESTAMP) AS batch_ts, '' AS batch_run
+  FROM raw_ohlcv
+  UNION ALL
+  SELECT (SELECT coalesce(max(id), 0) FROM raw_ohlcv) + row_number() OVER () AS id, coin_id, exchange,
+         "interval", open_price, high_price, low_price, close_price, volume, candle_ts, fetched_at,
+         1 AS batch_group, run_first.first_ts AS batch_ts, landed.run_id AS batch_run
+  FROM landed JOIN run_first ON landed.run_id = run_first.run_id),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY coin_id, exchange, "interval", candle_ts
+                       ORDER BY batch_group, batch_ts, batch_run, fetched_at DESC, id DESC) AS rf,
+    row_number() OVER (PARTITION BY coin_id, exchange, "interval", candle_ts
+                       ORDER BY fetched_at DESC, id DESC) AS rl
+  FROM polls
+  WHERE coin_id IS NOT NULL AND exchange IS NOT NULL AND "interval" IS NOT NULL AND candle_ts IS NOT NULL)
+SELECT f.coin_id, f.exchange, f."interval", f.open_price, f.high_price, f.low_price,
+       l.close_price, l.volume, f.candle_ts, f.fetched_at
+FROM ranked f JOIN ranked l USING (coin_id, exchange, "interval", candle_ts)
+WHERE f.rf = 1 AND l.rl = 1
+"""
+
+STREAM_WAREHOUSE_INDICATORS = daily_indicators_over(daily_bars_over(STREAM_STAGED_CANDLES))
+
+BY_JOB["refresh_stream"] = STREAM_WAREHOUSE_INDICATORS

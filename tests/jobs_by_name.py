@@ -2,6 +2,7 @@
 
 from marketlake.plans import dashboard, jobs, warehouse
 from marketlake.streaming import jobs as streams
+from marketlake.streaming.refresh import refresh_stream
 
 JOBS = {
     **{name: getattr(jobs, name) for name in (
@@ -22,3 +23,4 @@ JOBS = {
         "stream_run_audit", "stream_land_candles")},
 }
 JOBS["refresh_warehouse"] = warehouse.refresh_warehouse
+JOBS["refresh_stream"] = refresh_stream
