@@ -18,9 +18,19 @@ def table_path(lake_dir: str, name: str) -> str:
     return f"{lake_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
-    """Batch read of table ``name`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(lake_dir, name))
+def read_table(spark: SparkSession, lake_dir: str, name: str,
+               keep_partition_columns: bool = False) -> DataFrame:
+    """Batch read of table ``name`` with its declared schema.
+
+    A table stored in partition folders (for example ``fetched_date=...``)
+    reads the same; its partition columns are dropped unless
+    ``keep_partition_columns`` is set, for callers that filter on them to
+    prune folders.
+    """
+    df = spark.read.schema(TABLES[name]).parquet(table_path(lake_dir, name))
+    if keep_partition_columns:
+        return df
+    return df.select(*TABLES[name].fieldNames())
 
 
 def stream_table(spark: SparkSession, lake_dir: str, name: str,
