@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import config
@@ -259,3 +259,21 @@ def venue_price_spread(stg_ohlcv: DataFrame, interval: str = "1h") -> DataFrame:
         F.col("high.close_price").alias("max_close"), F.col("high.exchange").alias("max_exchange"),
         ((F.col("high.close_price") - F.col("low.close_price")) / F.col("low.close_price") * 100.0).alias("spread_pct"),
     )
+
+
+def coin_rank_history(metadata: DataFrame) -> DataFrame:
+    """Per coin and fetch date: rank and category of the day's newest metadata, and rank moves.
+
+    ``rank_change`` is the previous dated row's rank minus this rank
+    (positive means the coin climbed); NULL on a coin's first day or when
+    either rank is missing.  The window holds one row per coin and day.
+    """
+    daily = latest_by(metadata.filter(F.col("coin_id").isNotNull())
+                      .withColumn("date", F.to_date("fetched_at")),
+                      ["coin_id", "date"], newest_first("fetched_at", "run_id"))
+    w = Window.partitionBy("coin_id").orderBy("date")
+    prev = F.lag("rank").over(w)
+    return daily.select(
+        "coin_id", "date", "symbol", "name", "category", "rank",
+        prev.alias("previous_rank"), (prev - F.col("rank")).alias("rank_change"),
+    )

@@ -11,6 +11,7 @@ from marketlake import config
 from marketlake.operators import audit, reports, signals
 from marketlake.plans.common import audit_rows, dimension, indicator_rows, raw, staged_candles
 from marketlake.plans.jobs import market_figures, refresh_top_movers
+from marketlake.sources import payloads
 
 
 def latest_prices(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -143,3 +144,8 @@ def daily_market_breadth(spark: SparkSession, lake_dir: str) -> DataFrame:
 def venue_price_spread(spark: SparkSession, lake_dir: str, interval: str = "1h") -> DataFrame:
     """Per coin and candle: close dispersion across exchanges."""
     return reports.venue_price_spread(staged_candles(spark, lake_dir), interval)
+
+
+def coin_rank_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per coin and day: market-cap rank and category from landed metadata, with rank moves."""
+    return reports.coin_rank_history(payloads.metadata_rows(raw(spark, lake_dir, "metadata_payloads")))

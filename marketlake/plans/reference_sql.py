@@ -726,3 +726,15 @@ WHERE f.rf = 1 AND l.rl = 1
 STREAM_WAREHOUSE_INDICATORS = daily_indicators_over(daily_bars_over(STREAM_STAGED_CANDLES))
 
 BY_JOB["refresh_stream"] = STREAM_WAREHOUSE_INDICATORS
+
+COIN_RANK_HISTORY = f"""
+WITH d AS (SELECT *, CAST(fetched_at AS DATE) AS date FROM ({COIN_METADATA}) WHERE coin_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY coin_id, CAST(fetched_at AS DATE)
+                                      ORDER BY fetched_at DESC, run_id DESC) = 1)
+SELECT coin_id, date, symbol, name, category, rank,
+       lag(rank) OVER (PARTITION BY coin_id ORDER BY date) AS previous_rank,
+       lag(rank) OVER (PARTITION BY coin_id ORDER BY date) - rank AS rank_change
+FROM d
+"""
+
+BY_JOB["coin_rank_history"] = COIN_RANK_HISTORY
