@@ -41,7 +41,7 @@ def _change_pct(close: Column, prior: Column) -> Column:
         F.when(prior.isNull(), F.lit(0.0))
         .when(prior == 0, F.when(close > 0, F.lit(float("inf")))
               .when(close < 0, F.lit(float("-inf"))).otherwise(F.lit(0.0)))
-        .otherwise(F.try_divide(close, prior) * 100.0 - 100.0)
+        .otherwise((F.try_divide(close, prior) - 1.0) * 100.0)
     )
 
 

@@ -140,11 +140,11 @@ SELECT coin_id, date, tp AS avg_price, h AS max_price, l AS min_price, avg_volum
        vwap,
        coalesce(v / avg_volume, 1.0) AS volume_spike,
        CASE WHEN p1 IS NULL THEN 0.0 WHEN p1 = 0 THEN (CASE WHEN c > 0 THEN 'inf'::DOUBLE WHEN c < 0 THEN '-inf'::DOUBLE ELSE 0.0 END)
-            ELSE c / p1 * 100.0 - 100.0 END AS price_change_1d_pct,
+            ELSE (c / p1 - 1.0) * 100.0 END AS price_change_1d_pct,
        CASE WHEN p7 IS NULL THEN 0.0 WHEN p7 = 0 THEN (CASE WHEN c > 0 THEN 'inf'::DOUBLE WHEN c < 0 THEN '-inf'::DOUBLE ELSE 0.0 END)
-            ELSE c / p7 * 100.0 - 100.0 END AS price_change_7d_pct,
+            ELSE (c / p7 - 1.0) * 100.0 END AS price_change_7d_pct,
        CASE WHEN p30 IS NULL THEN 0.0 WHEN p30 = 0 THEN (CASE WHEN c > 0 THEN 'inf'::DOUBLE WHEN c < 0 THEN '-inf'::DOUBLE ELSE 0.0 END)
-            ELSE c / p30 * 100.0 - 100.0 END AS price_change_30d_pct
+            ELSE (c / p30 - 1.0) * 100.0 END AS price_change_30d_pct
 FROM l5
 """
 
