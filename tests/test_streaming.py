@@ -168,3 +168,56 @@ def test_audit_counts_copies_once_across_batches(spark, odd_lake):
     assert raw["id"].duplicated().any()
     streams.run_audit_stream(spark, work, f"{work}/ids", f"{work}/audit", f"{work}/ckpt", max_files_per_trigger=1)
     _same(spark.read.parquet(f"{work}/audit"), jobs.log_run_audit(spark, odd_lake))
+
+
+def _split_landing_by_runs(src_lake, dst_dir, parts):
+    """Write the four landing tables as ``parts`` files each, cut at the same run boundaries.
+
+    Runs are ordered by their first fetch time over all four tables, so file k
+    of every table holds the k-th group of whole runs.
+    """
+    from marketlake.streaming.refresh import LANDING
+
+    tables = {name: pq.read_table(f"{src_lake}/{name}.parquet").to_pandas() for name in LANDING}
+    firsts = pd.concat([t[["run_id", "fetched_at"]] for t in tables.values()]).groupby("run_id")["fetched_at"].min()
+    order = firsts.sort_values(kind="stable").index.tolist()
+    group = {run: i * parts // len(order) for i, run in enumerate(order)}
+    files = []
+    for k in range(parts):
+        batch = []
+        for name, table in tables.items():
+            folder = f"{dst_dir}/{name}.parquet"
+            os.makedirs(folder, exist_ok=True)
+            path = f"{folder}/part-{k:03d}.parquet"
+            table[table["run_id"].map(group) == k].to_parquet(path, index=False)
+            os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+            batch.append(path)
+        files.append(batch)
+    return files
+
+
+def test_refresh_stream_over_run_batches_with_restart(spark, small_lake):
+    from marketlake.plans.reference_sql import STREAM_WAREHOUSE_INDICATORS
+    from tests.compare import assert_same_rows, duckdb_result
+
+    src = tempfile.mkdtemp(prefix="src-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = _split_landing_by_runs(small_lake, src, 4)
+    for name in ("raw_ohlcv", "raw_prices", "raw_sentiment", "coin_pairs", "dag_runs"):
+        _copy_table(small_lake, work, name)
+
+    def link(batches):
+        for batch in batches:
+            for path in batch:
+                folder = f"{work}/{os.path.basename(os.path.dirname(path))}"
+                os.makedirs(folder, exist_ok=True)
+                os.link(path, f"{folder}/{os.path.basename(path)}")
+
+    link(files[:2])
+    refresh_stream_job(spark, work, f"{work}/wh", f"{work}/ckpt", max_files_per_trigger=1)
+    link(files[2:])
+    refresh_stream_job(spark, work, f"{work}/wh", f"{work}/ckpt", max_files_per_trigger=1)
+    wh = Warehouse(spark, f"{work}/wh")
+    raw = wh.read("raw_ohlcv")
+    assert raw.select("id").distinct().count() == raw.count()
+    assert_same_rows(wh.read("agg_daily").toPandas(), duckdb_result(small_lake, STREAM_WAREHOUSE_INDICATORS))
