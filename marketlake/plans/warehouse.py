@@ -105,14 +105,18 @@ class Warehouse:
         spark = self.spark
         known = (spark.read.parquet(self._ledger()).filter(F.col("log") == name)
                  if path_exists(spark, self._ledger()) else None)
-        if known is None or known.filter(F.col("batch") == BASE_BATCH).isEmpty():
+        # One row of two scalars comes back to the driver.
+        summary = None if known is None else known.agg(
+            F.count_if(F.col("batch") == BASE_BATCH).alias("has_base"),
+            F.max(F.when(F.col("batch") != batch, F.col("last_id"))).alias("top")).first()
+        if summary is None or not summary["has_base"]:
             base = read_table(spark, self.base_lake, name) if self.base_lake else self.read(name)
             self._record_range(name, BASE_BATCH, base.agg(
                 F.lit(0).cast("bigint").alias("first_id"),
                 F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("last_id")))
             known = spark.read.parquet(self._ledger()).filter(F.col("log") == name)
-        # One scalar comes back to the driver: the highest id handed out so far.
-        return (known.filter(F.col("batch") != batch).agg(F.max("last_id")).first()[0] or 0) + 1
+            summary = known.agg(F.max(F.when(F.col("batch") != batch, F.col("last_id"))).alias("top")).first()
+        return (summary["top"] or 0) + 1
 
     def land_rows(self, rows: DataFrame, name: str, batch: str) -> DataFrame:
         """Give ``rows`` new unique ids, append them as batch ``batch`` and return them."""
