@@ -66,6 +66,7 @@ def merge_candle_polls(spark: SparkSession, stg_sink: str, polls: DataFrame, scr
     those dates (one small list per batch, used for partition pruning).
     """
     batch_best = staging.stage_candles(polls, keep_id=True).withColumn(CANDLE_DATE, F.to_date("candle_ts"))
+    # The dates a batch touches: a short list that prunes the partitions read.
     dates = [r[0] for r in batch_best.select(CANDLE_DATE).distinct().collect()]
     if not dates:
         return []
@@ -193,6 +194,7 @@ def run_audit_stream(spark: SparkSession, lake_dir: str, ids_sink: str, audit_si
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         ids = batch.dropDuplicates(["log", "id"])
+        # The dates a batch touches: a short list that prunes the partitions read.
         dates = [r[0] for r in ids.select("fetched_date").distinct().collect()]
         if not dates:
             return

@@ -166,6 +166,7 @@ def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: D
     incoming = candles.filter(F.col("coin_id").isNotNull() & F.col("exchange").isNotNull()
                               & F.col("interval").isNotNull() & F.col("candle_ts").isNotNull())
     incoming = incoming.join(run_first, "run_id", "left")
+    # The dates a batch touches: a short list that prunes the partitions read.
     dates = [r[0] for r in incoming.select(F.to_date("candle_ts")).distinct().collect()]
     if dates:
         current = spark.read.parquet(wh.path(CANDLE_STATE)).filter(F.col("candle_date").isin(dates))
@@ -183,6 +184,7 @@ def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: D
 
     # Staged prices and the coin dimension.
     incoming_p = staging.with_fetched_date(prices.filter(F.col("coin_id").isNotNull())).join(run_first, "run_id", "left")
+    # The dates a batch touches: a short list that prunes the partitions read.
     pdates = [r[0] for r in incoming_p.select("fetched_date").distinct().collect()]
     if pdates:
         current = spark.read.parquet(wh.path(PRICE_STATE)).filter(F.col("fetched_date").isin(pdates))
