@@ -104,3 +104,40 @@ def run_history(recent: DataFrame) -> DataFrame:
         "run_id", fmt.datetime_text("run_at").alias("run_at_text"), "status", "records_fetched",
         fmt.seconds_text("duration_seconds").alias("duration_text"),
     )
+
+
+def desk_run_health(dag_runs: DataFrame) -> DataFrame:
+    """Per desk (the run id's prefix): run counts by kind and state, and missed hours.
+
+    Run ids read ``<desk>__scheduled__<hour>`` or ``<desk>__manual__<time>``.
+    ``missed_hours`` counts the hours between a desk's first and last
+    scheduled hour that have no scheduled run.  Grouping by desk combines
+    partially before the shuffle.
+    """
+    parts = F.split(F.col("run_id"), "__")
+    kind = F.get(parts, 1)
+    hour = F.to_timestamp_ntz(F.substring(F.get(parts, 2), 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    runs = dag_runs.filter(F.col("run_id").isNotNull()).dropDuplicates(["run_id"]).select(
+        F.get(parts, 0).alias("desk"), kind.alias("kind"), "state",
+        F.when(kind == "scheduled", hour).alias("scheduled_hour"),
+        seconds_between("started_at", "ended_at").alias("duration"),
+    )
+    agg = runs.groupBy("desk").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("kind") == "scheduled").alias("scheduled_runs"),
+        F.count_if(F.col("kind") == "manual").alias("manual_runs"),
+        F.count_if(F.col("state") == "success").alias("success_runs"),
+        F.count_if(F.col("state") == "failed").alias("failed_runs"),
+        F.count_if(~F.col("state").isin("success", "failed")).alias("running_runs"),
+        F.avg("duration").alias("avg_duration"),
+        F.min("scheduled_hour").alias("first_hour"),
+        F.max("scheduled_hour").alias("last_hour"),
+        F.count_distinct("scheduled_hour").alias("scheduled_hours"),
+    )
+    span = (seconds_between("first_hour", "last_hour") / 3600.0 + 1).cast("bigint")
+    return agg.select(
+        "desk", "runs", "scheduled_runs", "manual_runs", "success_runs", "failed_runs", "running_runs",
+        (F.col("success_runs") * 100.0 / F.col("runs")).alias("success_rate"),
+        "avg_duration", "first_hour", "last_hour",
+        F.coalesce(span - F.col("scheduled_hours"), F.lit(0)).cast("bigint").alias("missed_hours"),
+    )

@@ -149,3 +149,8 @@ def venue_price_spread(spark: SparkSession, lake_dir: str, interval: str = "1h")
 def coin_rank_history(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per coin and day: market-cap rank and category from landed metadata, with rank moves."""
     return reports.coin_rank_history(payloads.metadata_rows(raw(spark, lake_dir, "metadata_payloads")))
+
+
+def desk_run_health(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per desk: runs by kind and state, success rate, mean duration and missed scheduled hours."""
+    return audit.desk_run_health(raw(spark, lake_dir, "dag_runs"))

@@ -738,3 +738,28 @@ FROM d
 """
 
 BY_JOB["coin_rank_history"] = COIN_RANK_HISTORY
+
+DESK_RUN_HEALTH = """
+WITH r AS (
+  SELECT DISTINCT ON (run_id) run_id, state, started_at, ended_at,
+         split_part(run_id, '__', 1) AS desk, split_part(run_id, '__', 2) AS kind,
+         CASE WHEN split_part(run_id, '__', 2) = 'scheduled'
+              THEN strptime(left(split_part(run_id, '__', 3), 19), '%Y-%m-%dT%H:%M:%S') END AS scheduled_hour
+  FROM dag_runs WHERE run_id IS NOT NULL),
+a AS (
+  SELECT desk, count(*) AS runs, count(*) FILTER (WHERE kind = 'scheduled') AS scheduled_runs,
+         count(*) FILTER (WHERE kind = 'manual') AS manual_runs,
+         count(*) FILTER (WHERE state = 'success') AS success_runs,
+         count(*) FILTER (WHERE state = 'failed') AS failed_runs,
+         count(*) FILTER (WHERE state NOT IN ('success', 'failed')) AS running_runs,
+         avg((epoch_us(ended_at) - epoch_us(started_at)) / 1e6) AS avg_duration,
+         min(scheduled_hour) AS first_hour, max(scheduled_hour) AS last_hour,
+         count(DISTINCT scheduled_hour) AS scheduled_hours
+  FROM r GROUP BY desk)
+SELECT desk, runs, scheduled_runs, manual_runs, success_runs, failed_runs, running_runs,
+       success_runs * 100.0 / runs AS success_rate, avg_duration, first_hour, last_hour,
+       CAST(coalesce((epoch(last_hour) - epoch(first_hour)) / 3600 + 1 - scheduled_hours, 0) AS BIGINT) AS missed_hours
+FROM a
+"""
+
+BY_JOB["desk_run_health"] = DESK_RUN_HEALTH

@@ -17,7 +17,7 @@ JOBS = {
         "last_refresh", "recent_candles", "coin_list", "recent_runs", "run_duration_trend", "rsi_signal",
         "volatility_level", "volume_status", "band_position", "signal_summary", "change_heatmap",
         "coin_indicator_series", "daily_market_breadth", "venue_price_spread", "market_overview",
-        "coin_cards", "mover_alerts", "run_history", "run_health", "coin_overview", "compare_coins", "coin_rank_history")},
+        "coin_cards", "mover_alerts", "run_history", "run_health", "coin_overview", "compare_coins", "coin_rank_history", "desk_run_health")},
     **{name: getattr(streams, name) for name in (
         "stream_stage_candles", "stream_daily_bars", "stream_latest_prices", "stream_latest_sentiment",
         "stream_run_audit", "stream_land_candles")},
