@@ -45,19 +45,19 @@ def read_sink(spark: SparkSession, path: str, name: str | None = None, schema: s
 
 
 def rewrite_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_cols: list[str],
-                       scratch_root: str) -> None:
+                       scratch_root: str, reads_target: bool = True) -> None:
     """Replace the partitions of ``path`` that ``rows`` covers with ``rows``.
 
-    ``rows`` may be derived from the same table, so it is first written to a
-    scratch folder and read back; the dynamic partition overwrite then never
-    reads the files it replaces.  Rerunning with the same rows gives the same
-    table.
+    When ``rows`` is derived from the same table (``reads_target``), it is
+    first written to a scratch folder and read back, so the dynamic partition
+    overwrite never reads the files it replaces.  Rerunning with the same
+    rows gives the same table.
     """
-    scratch = f"{scratch_root}/_scratch-{uuid.uuid4().hex[:12]}"
-    write_table(rows, scratch, partition_cols)
-    staged = spark.read.parquet(scratch)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    if reads_target:
+        scratch = f"{scratch_root}/_scratch-{uuid.uuid4().hex[:12]}"
+        write_table(rows, scratch, partition_cols)
+        rows = spark.read.parquet(scratch)
+    write_table(rows, path, partition_cols, replace_partitions=True)
 
 
 def replace_small_table(spark: SparkSession, path: str, rows: DataFrame, scratch_root: str) -> None:

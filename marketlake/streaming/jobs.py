@@ -99,7 +99,7 @@ def stage_candles_stream(spark: SparkSession, lake_dir: str, stg_sink: str, chec
         if fact_sink and dates:
             staged = spark.read.parquet(stg_sink).filter(F.col(CANDLE_DATE).isin(dates))
             bars = staging.daily_bars(staged.select(*column_names(STG_OHLCV)))
-            rewrite_partitions(spark, fact_sink, bars, ["price_date"], scratch)
+            rewrite_partitions(spark, fact_sink, bars, ["price_date"], scratch, reads_target=False)
 
     return run_stream(source, apply, checkpoint, once=once)
 

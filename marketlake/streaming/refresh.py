@@ -177,10 +177,11 @@ def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: D
         rewrite_partitions(spark, wh.path(CANDLE_STATE), merged, ["candle_date"], scratch)
         staged = spark.read.parquet(wh.path(CANDLE_STATE)).filter(F.col("candle_date").isin(dates))
         bars = staging.daily_bars(staged.select(*column_names(STG_OHLCV)))
-        rewrite_partitions(spark, wh.path("fact_prices"), bars, ["price_date"], scratch)
+        rewrite_partitions(spark, wh.path("fact_prices"), bars, ["price_date"], scratch, reads_target=False)
         touched = incoming.select("coin_id").distinct()
         fact = wh.read("fact_prices").join(touched, "coin_id", "left_semi")
-        rewrite_partitions(spark, wh.path("agg_daily"), indicators.daily_indicators(fact), ["coin_id"], scratch)
+        rewrite_partitions(spark, wh.path("agg_daily"), indicators.daily_indicators(fact), ["coin_id"], scratch,
+                           reads_target=False)
 
     # Staged prices and the coin dimension.
     incoming_p = staging.with_fetched_date(prices.filter(F.col("coin_id").isNotNull())).join(run_first, "run_id", "left")
