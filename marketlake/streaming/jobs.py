@@ -95,7 +95,9 @@ def stage_candles_stream(spark: SparkSession, lake_dir: str, stg_sink: str, chec
     scratch = f"{stg_sink}_work"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         dates = merge_candle_polls(spark, stg_sink, batch, scratch)
+        batch.unpersist()
         if fact_sink and dates:
             staged = spark.read.parquet(stg_sink).filter(F.col(CANDLE_DATE).isin(dates))
             bars = staging.daily_bars(staged.select(*column_names(STG_OHLCV)))
@@ -193,6 +195,13 @@ def run_audit_stream(spark: SparkSession, lake_dir: str, ids_sink: str, audit_si
     scratch = f"{ids_sink}_work"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _count_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _count_batch(batch: DataFrame, batch_id: int) -> None:
         ids = batch.dropDuplicates(["log", "id"])
         # The dates a batch touches: a short list that prunes the partitions read.
         dates = [r[0] for r in ids.select("fetched_date").distinct().collect()]
