@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 
 from marketlake import config
 from marketlake.operators import audit, indicators, keyed, reports, staging
-from marketlake.schemas import TABLES, column_names
+from marketlake.schemas import ID_RANGES, TABLES, column_names, with_landing_batch
 from marketlake.session import new_work_dir, path_exists
 from marketlake.sources import payloads
-from marketlake.sources.lake import read_table, table_path, write_table
+from marketlake.sources.lake import read_parquet, read_table, table_path, write_table
 
 BATCH_COLUMN = "landing_batch"
 ID_LEDGER = "_id_ranges"
@@ -84,8 +84,8 @@ class Warehouse:
 
     def read_batch(self, name: str, batch: str) -> DataFrame:
         """The rows landing batch ``batch`` appended to raw log ``name``."""
-        return (self.spark.read.parquet(self.path(name)).filter(F.col(BATCH_COLUMN) == batch)
-                .select(*column_names(TABLES[name])))
+        return (read_parquet(self.spark, self.path(name), with_landing_batch(TABLES[name]))
+                .filter(F.col(BATCH_COLUMN) == batch).select(*column_names(TABLES[name])))
 
     # Id ranges handed out so far: one small row per raw log and landing batch,
     # so new ids never require scanning a raw log's id column.
@@ -103,7 +103,7 @@ class Warehouse:
         log records the base lake's highest id, the only scan of its ids.
         """
         spark = self.spark
-        known = (spark.read.parquet(self._ledger()).filter(F.col("log") == name)
+        known = (read_parquet(spark, self._ledger(), ID_RANGES).filter(F.col("log") == name)
                  if path_exists(spark, self._ledger()) else None)
         # One row of two scalars comes back to the driver.
         summary = None if known is None else known.agg(
@@ -114,7 +114,7 @@ class Warehouse:
             self._record_range(name, BASE_BATCH, base.agg(
                 F.lit(0).cast("bigint").alias("first_id"),
                 F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("last_id")))
-            known = spark.read.parquet(self._ledger()).filter(F.col("log") == name)
+            known = read_parquet(spark, self._ledger(), ID_RANGES).filter(F.col("log") == name)
             summary = known.agg(F.max(F.when(F.col("batch") != batch, F.col("last_id"))).alias("top")).first()
         return (summary["top"] or 0) + 1
 
@@ -254,7 +254,7 @@ def apply_candle_batch(wh: Warehouse, new_polls: DataFrame) -> DataFrame:
                                      keep_id=True)
     scratch = f"{wh.root}/_restaged-{uuid.uuid4().hex[:8]}"
     write_table(restaged, scratch, ["coin_id"])
-    restaged = spark.read.parquet(scratch)
+    restaged = read_parquet(spark, scratch, TABLES["stg_ohlcv_polls"])
     wh.overwrite_partitions(restaged, "stg_ohlcv_polls", ["coin_id"])
 
     fact = staging.daily_bars(restaged.select(*stg_schema))

@@ -91,6 +91,23 @@ PIPELINE_AUDIT = _struct(
     ("duration_seconds", _D),
 )
 
+# Internal bookkeeping of warehouses and streaming sinks.
+ID_RANGES = _struct(("log", _S), ("batch", _S), ("first_id", _L), ("last_id", _L))
+RUN_COUNTS = _struct(("run_id", _S), ("records", _L), ("batch", _I))
+COUNTED_IDS = _struct(("run_id", _S), ("log", _I), ("id", _L), ("fetched_date", _DATE), ("batch", _I))
+STG_OHLCV_STATE = T.StructType(STG_OHLCV.fields + [
+    T.StructField("last_ts", _TS, True), T.StructField("last_id", _L, True),
+    T.StructField("candle_date", _DATE, True)])
+STG_PRICES_STATE = T.StructType(STG_PRICES.fields + [
+    T.StructField("last_ts", _TS, True), T.StructField("last_id", _L, True)])
+STG_OHLCV_POLLS_DATED = T.StructType(STG_OHLCV.fields + [
+    T.StructField("poll_id", _L, True), T.StructField("candle_date", _DATE, True)])
+
+
+def with_landing_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("landing_batch", _S, True)])
+
+
 # Schemas of the tables a lake directory holds, by table name.
 TABLES = {
     "raw_ohlcv": RAW_OHLCV,

@@ -9,9 +9,10 @@ files.  Tables are always read with the declared schema from
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from marketlake.schemas import TABLES
-from marketlake.session import is_directory
+from marketlake.session import is_directory, path_exists
 
 
 def table_path(lake_dir: str, name: str) -> str:
@@ -67,3 +68,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a Parquet folder this library wrote, with its schema.
+
+    A folder written from an empty, partitioned DataFrame holds no data files
+    and a folder not written yet does not exist; both read as an empty table.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

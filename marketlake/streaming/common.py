@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.schemas import TABLES
 from marketlake.session import path_exists
-from marketlake.sources.lake import write_table
+from marketlake.sources.lake import read_parquet, write_table
 
 
 def run_stream(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
@@ -31,17 +31,14 @@ def run_stream(stream: DataFrame, apply: Callable[[DataFrame, int], None], check
 
 
 def read_sink(spark: SparkSession, path: str, name: str | None = None, schema: str | None = None) -> DataFrame:
-    """Read a sink folder; an absent sink reads as an empty table of the schema."""
-    struct = TABLES[name] if name else None
-    if not path_exists(spark, path):
-        if struct is not None:
-            return spark.createDataFrame([], struct)
-        return spark.createDataFrame([], schema)
-    reader = spark.read
-    df = reader.parquet(path)
-    if struct is not None:
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in struct.fields])
-    return df
+    """Read a sink folder in the declared columns of table ``name`` (or ``schema``).
+
+    An absent sink, or one written from empty batches only, reads as an empty table.
+    """
+    if name is None:
+        return read_parquet(spark, path, schema)
+    struct = TABLES[name]
+    return read_parquet(spark, path, struct).select(*[F.col(f.name).cast(f.dataType) for f in struct.fields])
 
 
 def rewrite_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_cols: list[str],
@@ -56,7 +53,7 @@ def rewrite_partitions(spark: SparkSession, path: str, rows: DataFrame, partitio
     if reads_target:
         scratch = f"{scratch_root}/_scratch-{uuid.uuid4().hex[:12]}"
         write_table(rows, scratch, partition_cols)
-        rows = spark.read.parquet(scratch)
+        rows = read_parquet(spark, scratch, rows.schema)
     write_table(rows, path, partition_cols, replace_partitions=True)
 
 
@@ -64,4 +61,4 @@ def replace_small_table(spark: SparkSession, path: str, rows: DataFrame, scratch
     """Replace a small, unpartitioned table whose new content may read the old one."""
     scratch = f"{scratch_root}/_scratch-{uuid.uuid4().hex[:12]}"
     rows.write.mode("overwrite").parquet(scratch)
-    spark.read.parquet(scratch).write.mode("overwrite").parquet(path)
+    read_parquet(spark, scratch, rows.schema).write.mode("overwrite").parquet(path)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import audit, keyed, reports, staging
 from marketlake.plans.warehouse import Warehouse
-from marketlake.schemas import STG_OHLCV, TABLES, column_names
+from marketlake.schemas import COUNTED_IDS, STG_OHLCV, STG_OHLCV_POLLS_DATED, TABLES, column_names
 from marketlake.session import new_work_dir, path_exists
 from marketlake.sources import payloads
-from marketlake.sources.lake import read_table, stream_table, write_table
+from marketlake.sources.lake import read_parquet, read_table, stream_table, write_table
 from marketlake.streaming.common import (
     read_sink, replace_small_table, rewrite_partitions, run_stream,
 )
@@ -72,7 +72,8 @@ def merge_candle_polls(spark: SparkSession, stg_sink: str, polls: DataFrame, scr
         return []
     stg_cols = column_names(STG_OHLCV) + ["poll_id", CANDLE_DATE]
     if path_exists(spark, stg_sink):
-        current = spark.read.parquet(stg_sink).filter(F.col(CANDLE_DATE).isin(dates)).select(*stg_cols)
+        current = read_parquet(spark, stg_sink, STG_OHLCV_POLLS_DATED).filter(
+            F.col(CANDLE_DATE).isin(dates)).select(*stg_cols)
         both = current.unionByName(batch_best.select(*stg_cols))
     else:
         both = batch_best.select(*stg_cols)
@@ -99,7 +100,7 @@ def stage_candles_stream(spark: SparkSession, lake_dir: str, stg_sink: str, chec
         dates = merge_candle_polls(spark, stg_sink, batch, scratch)
         batch.unpersist()
         if fact_sink and dates:
-            staged = spark.read.parquet(stg_sink).filter(F.col(CANDLE_DATE).isin(dates))
+            staged = read_parquet(spark, stg_sink, STG_OHLCV_POLLS_DATED).filter(F.col(CANDLE_DATE).isin(dates))
             bars = staging.daily_bars(staged.select(*column_names(STG_OHLCV)))
             rewrite_partitions(spark, fact_sink, bars, ["price_date"], scratch, reads_target=False)
 
@@ -150,7 +151,8 @@ def stream_latest_prices(spark: SparkSession, lake_dir: str) -> DataFrame:
     latest_prices_stream(spark, lake_dir, f"{work}/latest_prices", f"{work}/checkpoint")
     if not path_exists(spark, f"{work}/latest_prices"):
         return reports.latest_prices(spark.createDataFrame([], TABLES["raw_prices"]))
-    return spark.read.parquet(f"{work}/latest_prices").select(*reports.LATEST_PRICE_COLUMNS)
+    return read_parquet(spark, f"{work}/latest_prices",
+                        reports.latest_prices(spark.createDataFrame([], TABLES["raw_prices"])).schema)
 
 
 def latest_sentiment_stream(spark: SparkSession, lake_dir: str, sink: str, checkpoint: str,
@@ -208,13 +210,13 @@ def run_audit_stream(spark: SparkSession, lake_dir: str, ids_sink: str, audit_si
         if not dates:
             return
         if path_exists(spark, ids_sink):
-            seen = (spark.read.parquet(ids_sink).filter(F.col("fetched_date").isin(dates))
+            seen = (read_parquet(spark, ids_sink, COUNTED_IDS).filter(F.col("fetched_date").isin(dates))
                     .filter(F.col("batch") != batch_id).select("log", "id"))
             ids = ids.join(seen, ["log", "id"], "left_anti")
         write_table(ids.withColumn("batch", F.lit(batch_id)), ids_sink, ["fetched_date", "batch"],
                     replace_partitions=True)
         touched = batch.select("run_id").distinct()
-        counted = (spark.read.parquet(ids_sink).filter(F.col("fetched_date").isin(dates))
+        counted = (read_parquet(spark, ids_sink, COUNTED_IDS).filter(F.col("fetched_date").isin(dates))
                    .join(touched, "run_id", "left_semi")
                    .groupBy("run_id").agg(F.count(F.lit(1)).alias("records")))
         if not path_exists(spark, audit_sink):

@@ -30,10 +30,11 @@ from pyspark.sql import functions as F
 from marketlake import config
 from marketlake.operators import audit, indicators, keyed, reports, staging
 from marketlake.plans.warehouse import Warehouse, publish_reports, write_audit
-from marketlake.schemas import STG_OHLCV, STG_PRICES, TABLES, column_names
+from marketlake.schemas import RUN_COUNTS as RUN_COUNTS_SCHEMA
+from marketlake.schemas import STG_OHLCV, STG_OHLCV_STATE, STG_PRICES, STG_PRICES_STATE, TABLES, column_names
 from marketlake.session import new_work_dir
 from marketlake.sources import payloads
-from marketlake.sources.lake import read_table, stream_table, write_table
+from marketlake.sources.lake import read_parquet, read_table, stream_table, write_table
 from marketlake.streaming.common import replace_small_table, rewrite_partitions, run_stream
 
 CANDLE_STATE = "stg_ohlcv_state"
@@ -79,7 +80,7 @@ def _write_batch_rows(wh: Warehouse, rows: DataFrame, name: str, batch_id: int)
 
 
 def _read_batch_rows(wh: Warehouse, name: str) -> DataFrame:
-    return wh.spark.read.parquet(f"{wh.root}/{name}")
+    return read_parquet(wh.spark, f"{wh.root}/{name}", RUN_COUNTS_SCHEMA)
 
 
 def bootstrap(wh: Warehouse, as_of: datetime, lead_coin: str) -> None:
@@ -109,11 +110,19 @@ def bootstrap(wh: Warehouse, as_of: datetime, lead_coin: str) -> None:
 
 
 def _staged_candles(wh: Warehouse) -> DataFrame:
-    return wh.spark.read.parquet(wh.path(CANDLE_STATE)).select(*column_names(STG_OHLCV))
+    return _candle_state_table(wh).select(*column_names(STG_OHLCV))
 
 
 def _staged_prices(wh: Warehouse) -> DataFrame:
-    return wh.spark.read.parquet(wh.path(PRICE_STATE)).select(*column_names(STG_PRICES))
+    return _price_state_table(wh).select(*column_names(STG_PRICES))
+
+
+def _candle_state_table(wh: Warehouse) -> DataFrame:
+    return read_parquet(wh.spark, wh.path(CANDLE_STATE), STG_OHLCV_STATE)
+
+
+def _price_state_table(wh: Warehouse) -> DataFrame:
+    return read_parquet(wh.spark, wh.path(PRICE_STATE), STG_PRICES_STATE)
 
 
 def _reports(wh: Warehouse, as_of: datetime, lead_coin: str) -> None:
@@ -122,7 +131,7 @@ def _reports(wh: Warehouse, as_of: datetime, lead_coin: str) -> None:
     The newest price row of a coin lies on its newest staged day, whose cap
     and volume the staged state refreshes from the newest observation.
     """
-    state = wh.spark.read.parquet(wh.path(PRICE_STATE))
+    state = _price_state_table(wh)
     latest = keyed.latest_by(state, ["coin_id"], keyed.newest_first("fetched_date"))
     sentiment = wh.spark.read.schema(TABLES["raw_sentiment"]).parquet(f"{wh.root}/{SENTIMENT_LATEST}")
     movers = reports.top_movers(wh.read("agg_daily"), wh.read("dim_coins"), as_of)
@@ -169,13 +178,13 @@ def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: D
     # The dates a batch touches: a short list that prunes the partitions read.
     dates = [r[0] for r in incoming.select(F.to_date("candle_ts")).distinct().collect()]
     if dates:
-        current = spark.read.parquet(wh.path(CANDLE_STATE)).filter(F.col("candle_date").isin(dates))
+        current = _candle_state_table(wh).filter(F.col("candle_date").isin(dates))
         merged = staging.merge_partial(current, incoming, staging.CANDLE_KEY, CANDLE_FROZEN,
                                        staging.CANDLE_REFRESHED, RUN_ORDER)
         merged = merged.select(*column_names(STG_OHLCV), "last_ts", "last_id",
                                F.to_date("candle_ts").alias("candle_date"))
         rewrite_partitions(spark, wh.path(CANDLE_STATE), merged, ["candle_date"], scratch)
-        staged = spark.read.parquet(wh.path(CANDLE_STATE)).filter(F.col("candle_date").isin(dates))
+        staged = _candle_state_table(wh).filter(F.col("candle_date").isin(dates))
         bars = staging.daily_bars(staged.select(*column_names(STG_OHLCV)))
         rewrite_partitions(spark, wh.path("fact_prices"), bars, ["price_date"], scratch, reads_target=False)
         touched = incoming.select("coin_id").distinct()
@@ -188,7 +197,7 @@ def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: D
     # The dates a batch touches: a short list that prunes the partitions read.
     pdates = [r[0] for r in incoming_p.select("fetched_date").distinct().collect()]
     if pdates:
-        current = spark.read.parquet(wh.path(PRICE_STATE)).filter(F.col("fetched_date").isin(pdates))
+        current = _price_state_table(wh).filter(F.col("fetched_date").isin(pdates))
         merged = staging.merge_partial(current, incoming_p, staging.PRICE_KEY, PRICE_FROZEN,
                                        staging.PRICE_REFRESHED, RUN_ORDER)
         merged = merged.select(*column_names(STG_PRICES), "last_ts", "last_id")
