@@ -109,3 +109,37 @@ def candle_revisions(raw_ohlcv: DataFrame) -> DataFrame:
     ).filter(F.col("polls") >= 2)
     return agg.select(*CANDLE_KEY, "polls", "first_close", "last_close",
                       (~F.col("first_close").eqNullSafe(F.col("last_close"))).alias("revised"))
+
+
+def feed_coverage(stg_ohlcv: DataFrame) -> DataFrame:
+    """Per feed and day: candle slots expected on the feed's grid, slots captured, coverage.
+
+    A feed's grid is ``first + k x step`` between its first and last staged
+    candle; ``expected_slots`` counts the grid times on the day, and
+    ``captured_slots`` the staged candles on them.  One row per feed and day
+    of its span; work grows with feeds times days, not with polls.
+    """
+    feed = ["coin_id", "exchange", "interval"]
+    c = stg_ohlcv.select(*feed, "candle_ts", interval_hours().alias("step")).filter(F.col("step").isNotNull())
+    spans = c.groupBy(*feed, "step").agg(F.min("candle_ts").alias("first_ts"), F.max("candle_ts").alias("last_ts"))
+    step_s = F.col("step") * 3600.0
+
+    days = spans.select(*feed, "step", "first_ts", "last_ts",
+                        F.explode(F.sequence(F.to_date("first_ts"), F.to_date("last_ts"))).alias("date"))
+    day_start = F.col("date").cast("timestamp_ntz")
+    lo = F.greatest(day_start, F.col("first_ts"))
+    hi = F.least(F.timestamp_add("MICROSECOND", F.lit(-1), F.timestamp_add("DAY", F.lit(1), day_start)),
+                 F.col("last_ts"))
+    k_lo = F.ceil(seconds_between("first_ts", lo) / step_s)
+    k_hi = F.floor(seconds_between("first_ts", hi) / step_s)
+    expected = days.select(*feed, "date", F.greatest(k_hi - k_lo + 1, F.lit(0)).cast("bigint").alias("expected_slots"))
+
+    on_grid = c.join(spans.select(*feed, "first_ts"), feed).filter(
+        F.pmod(seconds_between("first_ts", "candle_ts"), step_s) == 0)
+    captured = on_grid.groupBy(*feed, F.to_date("candle_ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("captured_slots"))
+    out = expected.join(captured, [*feed, "date"], "left").select(
+        *feed, "date", "expected_slots",
+        F.coalesce(F.col("captured_slots"), F.lit(0)).cast("bigint").alias("captured_slots"))
+    return out.select("*", F.when(F.col("expected_slots") > 0,
+                                  F.col("captured_slots") * 100.0 / F.col("expected_slots")).alias("coverage_pct"))

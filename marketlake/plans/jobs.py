@@ -148,3 +148,8 @@ def candle_gaps(spark: SparkSession, lake_dir: str) -> DataFrame:
 def candle_revisions(spark: SparkSession, lake_dir: str) -> DataFrame:
     """First versus last polled close of candles polled more than once."""
     return quality.candle_revisions(raw(spark, lake_dir, "raw_ohlcv"))
+
+
+def feed_coverage(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per feed and day: expected and captured candle slots and the coverage percentage."""
+    return quality.feed_coverage(staged_candles(spark, lake_dir))

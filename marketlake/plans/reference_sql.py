@@ -763,3 +763,31 @@ FROM a
 """
 
 BY_JOB["desk_run_health"] = DESK_RUN_HEALTH
+
+FEED_COVERAGE = f"""
+WITH s AS (SELECT coin_id, exchange, "interval", candle_ts,
+                  CASE "interval" WHEN '1h' THEN 1 WHEN '4h' THEN 4 WHEN '1d' THEN 24 END AS step
+           FROM ({STAGED_CANDLES})),
+f AS (SELECT coin_id, exchange, "interval", any_value(step) AS step, min(candle_ts) AS first_ts,
+             max(candle_ts) AS last_ts
+      FROM s WHERE step IS NOT NULL GROUP BY coin_id, exchange, "interval"),
+slots AS (SELECT coin_id, exchange, "interval", CAST(first_ts + to_hours(k * step) AS DATE) AS date
+          FROM f, range(0, CAST((epoch(last_ts) - epoch(first_ts)) / (3600 * step) AS BIGINT) + 1) AS t(k)),
+expected AS (SELECT coin_id, exchange, "interval", date, count(*) AS expected_slots FROM slots GROUP BY ALL),
+days AS (SELECT coin_id, exchange, "interval", CAST(d AS DATE) AS date
+         FROM f, generate_series(CAST(first_ts AS DATE), CAST(last_ts AS DATE), INTERVAL 1 DAY) AS g(d)),
+captured AS (SELECT s.coin_id, s.exchange, s."interval", CAST(s.candle_ts AS DATE) AS date, count(*) AS captured_slots
+             FROM s JOIN f USING (coin_id, exchange, "interval")
+             WHERE (epoch(s.candle_ts) - epoch(f.first_ts)) % (3600 * f.step) = 0
+             GROUP BY ALL)
+SELECT days.coin_id, days.exchange, days."interval", days.date,
+       CAST(coalesce(expected_slots, 0) AS BIGINT) AS expected_slots,
+       CAST(coalesce(captured_slots, 0) AS BIGINT) AS captured_slots,
+       CASE WHEN coalesce(expected_slots, 0) > 0 THEN coalesce(captured_slots, 0) * 100.0 / expected_slots END
+         AS coverage_pct
+FROM days
+LEFT JOIN expected USING (coin_id, exchange, "interval", date)
+LEFT JOIN captured USING (coin_id, exchange, "interval", date)
+"""
+
+BY_JOB["feed_coverage"] = FEED_COVERAGE

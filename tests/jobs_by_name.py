@@ -11,7 +11,7 @@ JOBS = {
         "sentiment_labels", "dedup_raw_candles", "replay_candle_staging", "replay_price_staging",
         "replay_coin_dimension", "candle_quality_report", "late_candle_report", "candle_revisions",
         "candle_gaps", "land_candle_payloads", "land_price_payloads", "land_sentiment_payloads",
-        "ingest_coin_metadata", "payload_rejects")},
+        "ingest_coin_metadata", "payload_rejects", "feed_coverage")},
     **{name: getattr(dashboard, name) for name in (
         "recent_indicators", "latest_prices", "latest_sentiment", "volume_by_coin", "coins_by_rank",
         "last_refresh", "recent_candles", "coin_list", "recent_runs", "run_duration_trend", "rsi_signal",

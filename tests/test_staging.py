@@ -167,3 +167,16 @@ def test_candle_gaps_on_each_feed_grid(spark):
     got = sorted((r.coin_id, r.interval, r.missing_ts.hour)
                  for r in quality.candle_gaps(spark.createDataFrame(rows, STG_OHLCV)).collect())
     assert got == [("a", "1h", 2), ("a", "1h", 3), ("a", "1h", 6), ("a", "4h", 8), ("a", "4h", 12)]
+
+
+def test_feed_coverage_counts_grid_slots(spark):
+    from marketlake.operators import quality
+
+    day = datetime(2026, 10, 2)
+    rows = [("a", "binance", "1h", 1.0, 1.0, 1.0, 1.0, 1.0, day + timedelta(hours=h), day) for h in (0, 1, 4, 5, 7)]
+    rows += [("a", "binance", "4h", 1.0, 1.0, 1.0, 1.0, 1.0, day + timedelta(hours=h), day) for h in (0, 4, 16)]
+    rows += [("b", "lumenex", "1h", 1.0, 1.0, 1.0, 1.0, 1.0, day + timedelta(hours=h), day) for h in (22, 23, 24, 26)]
+    got = {(r.coin_id, r.interval, r.date.day): (r.expected_slots, r.captured_slots, r.coverage_pct)
+           for r in quality.feed_coverage(spark.createDataFrame(rows, STG_OHLCV)).collect()}
+    assert got == {("a", "1h", 2): (8, 5, 62.5), ("a", "4h", 2): (5, 3, 60.0),
+                   ("b", "1h", 2): (2, 2, 100.0), ("b", "1h", 3): (3, 2, 200.0 / 3)}
