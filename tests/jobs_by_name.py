@@ -1,26 +1,5 @@
 """The named jobs of the library, keyed by name, for tests that run many of them."""
 
-from marketlake.plans import dashboard, jobs, warehouse
-from marketlake.streaming import jobs as streams
-from marketlake.streaming.refresh import refresh_stream
+from marketlake.plans.registry import JOBS
 
-JOBS = {
-    **{name: getattr(jobs, name) for name in (
-        "stage_candles", "stage_prices", "load_coin_dimension", "load_daily_bars", "daily_bars_by_feed",
-        "compute_daily_indicators", "refresh_top_movers", "refresh_market_summary", "log_run_audit",
-        "sentiment_labels", "dedup_raw_candles", "replay_candle_staging", "replay_price_staging",
-        "replay_coin_dimension", "candle_quality_report", "late_candle_report", "candle_revisions",
-        "candle_gaps", "land_candle_payloads", "land_price_payloads", "land_sentiment_payloads",
-        "ingest_coin_metadata", "payload_rejects", "feed_coverage")},
-    **{name: getattr(dashboard, name) for name in (
-        "recent_indicators", "latest_prices", "latest_sentiment", "volume_by_coin", "coins_by_rank",
-        "last_refresh", "recent_candles", "coin_list", "recent_runs", "run_duration_trend", "rsi_signal",
-        "volatility_level", "volume_status", "band_position", "signal_summary", "change_heatmap",
-        "coin_indicator_series", "daily_market_breadth", "venue_price_spread", "market_overview",
-        "coin_cards", "mover_alerts", "run_history", "run_health", "coin_overview", "compare_coins", "coin_rank_history", "desk_run_health")},
-    **{name: getattr(streams, name) for name in (
-        "stream_stage_candles", "stream_daily_bars", "stream_latest_prices", "stream_latest_sentiment",
-        "stream_run_audit", "stream_land_candles")},
-}
-JOBS["refresh_warehouse"] = warehouse.refresh_warehouse
-JOBS["refresh_stream"] = refresh_stream
+__all__ = ["JOBS"]
