@@ -41,3 +41,18 @@ def test_indicator_windows_share_the_coin_shuffle(spark, lake):
     # Bars are aggregated by (coin, day); a single shuffle by coin alone then
     # serves the pandas pass and every rolling window.
     assert len(re.findall(r"hashpartitioning\(coin_id#\d+, \d+\)", plan)) == 1
+
+
+def test_top_k_reports_avoid_a_global_sort(spark, lake):
+    from marketlake.plans import jobs
+
+    assert "TakeOrderedAndProject" in _plan(jobs.refresh_top_movers(spark, lake))
+    assert "TakeOrderedAndProject" in _plan(dashboard.latest_sentiment(spark, lake))
+
+
+def test_pair_lookup_is_broadcast_after_its_size_check(spark, lake):
+    from marketlake.plans import jobs
+
+    plan = _plan(jobs.land_candle_payloads(spark, lake))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
