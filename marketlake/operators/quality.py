@@ -29,26 +29,32 @@ def interval_hours(col: str = "interval"):
     return expr
 
 
-def _count(cond) -> F.Column:
-    return F.count_if(F.coalesce(cond, F.lit(False)))
-
 
 def candle_quality_report(raw_ohlcv: DataFrame) -> DataFrame:
-    """Validation counts per run; all but ``rows`` and ``copies`` count distinct ids."""
-    per_id = raw_ohlcv.groupBy("run_id", "id").agg(
-        F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in MEASURES])
+    """Validation counts per run; all but ``rows`` and ``copies`` count distinct ids.
+
+    The checks are evaluated on each poll before copies are merged, so the
+    shuffle by id carries five flags instead of the five measures.
+    """
     o, h, lo, c, v = (F.col(x) for x in MEASURES)
-    any_null = o.isNull() | h.isNull() | lo.isNull() | c.isNull() | v.isNull()
-    nonpositive = F.coalesce(o <= 0, F.lit(False)) | F.coalesce(h <= 0, F.lit(False)) \
-        | F.coalesce(lo <= 0, F.lit(False)) | F.coalesce(c <= 0, F.lit(False))
+    nonpositive = (F.coalesce(o <= 0, F.lit(False)) | F.coalesce(h <= 0, F.lit(False))
+                   | F.coalesce(lo <= 0, F.lit(False)) | F.coalesce(c <= 0, F.lit(False)))
+    checks = {
+        "null_rows": o.isNull() | h.isNull() | lo.isNull() | c.isNull() | v.isNull(),
+        "nonpositive_rows": nonpositive,
+        "inverted_rows": h < lo,
+        "outside_rows": (c < lo) | (c > h),
+        "zero_volume_rows": v == 0,
+    }
+    flagged = raw_ohlcv.select("run_id", "id", *[F.coalesce(cond, F.lit(False)).alias(name)
+                                                 for name, cond in checks.items()])
+    # Copies of an id are identical, so any of them gives the id's flags.
+    per_id = flagged.groupBy("run_id", "id").agg(
+        F.count(F.lit(1)).alias("n"), *[F.max(name).alias(name) for name in checks])
     return per_id.groupBy("run_id").agg(
         F.sum("n").alias("rows"),
         (F.sum("n") - F.count(F.lit(1))).alias("copies"),
-        _count(any_null).alias("null_rows"),
-        _count(nonpositive).alias("nonpositive_rows"),
-        _count(h < lo).alias("inverted_rows"),
-        _count((c < lo) | (c > h)).alias("outside_rows"),
-        _count(v == 0).alias("zero_volume_rows"),
+        *[F.count_if(F.col(name)).alias(name) for name in checks],
     ).select("run_id", *[F.col(x).cast("bigint") for x in
                          ["rows", "copies", "null_rows", "nonpositive_rows", "inverted_rows",
                           "outside_rows", "zero_volume_rows"]])
