@@ -105,9 +105,10 @@ def candle_gaps(stg_ohlcv: DataFrame) -> DataFrame:
 
 def candle_revisions(raw_ohlcv: DataFrame) -> DataFrame:
     """Candles polled at least twice, with first and last polled close."""
-    polls = raw_ohlcv.dropDuplicates(["id"]).filter(
+    # Copies share every value, so filtering before merging them is the same.
+    polls = raw_ohlcv.filter(
         F.col("coin_id").isNotNull() & F.col("exchange").isNotNull()
-        & F.col("interval").isNotNull() & F.col("candle_ts").isNotNull())
+        & F.col("interval").isNotNull() & F.col("candle_ts").isNotNull()).dropDuplicates(["id"])
     agg = polls.groupBy(*CANDLE_KEY).agg(
         F.count(F.lit(1)).alias("polls"),
         F.min_by("close_price", F.struct(F.col("fetched_at"), (-F.col("id")).alias("neg_id"))).alias("first_close"),
