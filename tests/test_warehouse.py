@@ -43,3 +43,22 @@ def test_failed_refresh_is_audited_and_raised(spark, small_lake):
         refresh(spark, wh, run_id="refresh-1")
     row = wh.read("pipeline_audit").filter(F.col("run_id") == "refresh-1").first()
     assert row is not None and row.status == "FAILED"
+
+
+def test_incremental_batch_rewrites_only_touched_coins(spark, lake):
+    from marketlake.plans.warehouse import apply_candle_batch, build_candle_layers
+    from marketlake.sources.lake import read_table
+
+    raw = read_table(spark, lake, "raw_ohlcv")
+    hot = raw.groupBy("coin_id").count().orderBy(F.desc("count")).first()["coin_id"]
+    first = raw.filter((F.col("coin_id") != hot) | (F.col("fetched_at") < "2026-10-01"))
+    second = raw.filter((F.col("coin_id") == hot) & (F.col("fetched_at") >= "2026-10-01"))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    before = build_candle_layers(wh, first).toPandas()
+    after = apply_candle_batch(wh, second).toPandas()
+
+    untouched_before = before[before.coin_id != hot].sort_values(["coin_id", "date"]).reset_index(drop=True)
+    untouched_after = after[after.coin_id != hot].sort_values(["coin_id", "date"]).reset_index(drop=True)
+    assert untouched_before.equals(untouched_after)
+    full = indicators.daily_indicators(staging.daily_bars(staging.stage_candles(raw))).toPandas()
+    assert_same_rows(after, full[after.columns])
