@@ -36,6 +36,7 @@ def no_nan(x: str | Column) -> Column:
 
 
 def sentiment_label(value: str | Column) -> Column:
+    """Fear-and-greed band of a score; NULL stays NULL."""
     v = _c(value)
     expr = None
     for bound, label in SENTIMENT_BANDS:
@@ -44,18 +45,21 @@ def sentiment_label(value: str | Column) -> Column:
 
 
 def rsi_signal(rsi: str | Column) -> Column:
+    """OVERBOUGHT above 70, OVERSOLD below 30, else NEUTRAL."""
     r = no_nan(rsi)
     return (F.when(r > RSI_OVERBOUGHT, "OVERBOUGHT")
             .when(r < RSI_OVERSOLD, "OVERSOLD").otherwise("NEUTRAL"))
 
 
 def volatility_level(vol: str | Column) -> Column:
+    """HIGH above 0.05, LOW below 0.02, else MODERATE."""
     v = no_nan(vol)
     return (F.when(v > VOLATILITY_HIGH, "HIGH")
             .when(v < VOLATILITY_LOW, "LOW").otherwise("MODERATE"))
 
 
 def volume_status(spike: str | Column) -> Column:
+    """SPIKE! above 2, ELEVATED above 1.5, else NORMAL."""
     s = no_nan(spike)
     return (F.when(s > VOLUME_SPIKE, "SPIKE!")
             .when(s > VOLUME_ELEVATED, "ELEVATED").otherwise("NORMAL"))
@@ -70,6 +74,7 @@ def band_position(price: str | Column, upper: str | Column, lower: str | Column)
 
 
 def band_label(position: str | Column) -> Column:
+    """NEAR UPPER above 80, NEAR LOWER below 20, else MID RANGE."""
     p = no_nan(position)
     return (F.when(p > BAND_UPPER, "NEAR UPPER")
             .when(p < BAND_LOWER, "NEAR LOWER").otherwise("MID RANGE"))

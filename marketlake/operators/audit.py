@@ -36,6 +36,7 @@ def records_per_run(raw_prices: DataFrame, raw_sentiment: DataFrame, raw_ohlcv:
 
 
 def run_status(state) -> F.Column:
+    """Audit status of a scheduler state: SUCCESS, FAILED, else RUNNING."""
     expr = None
     for state_value, status in STATUS_BY_STATE.items():
         cond = F.col(state) == state_value
@@ -93,6 +94,7 @@ def run_health(recent: DataFrame) -> DataFrame:
 
 
 def run_duration_trend(recent: DataFrame) -> DataFrame:
+    """Recent runs oldest first with duration and a success flag."""
     return (recent.select("run_id", "run_at", "duration_seconds",
                           F.coalesce(F.col("status") == "SUCCESS", F.lit(False)).alias("is_success"))
             .orderBy(F.col("run_at").asc_nulls_first(), "run_id"))

@@ -96,18 +96,22 @@ def coin_overview(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def rsi_signal(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every indicator row labelled overbought, oversold or neutral from its RSI."""
     return signals.rsi_signals(indicator_rows(spark, lake_dir))
 
 
 def volatility_level(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every indicator row's volatility labelled high, low or moderate."""
     return signals.volatility_levels(indicator_rows(spark, lake_dir))
 
 
 def volume_status(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every indicator row's volume labelled spike, elevated or normal."""
     return signals.volume_statuses(indicator_rows(spark, lake_dir))
 
 
 def band_position(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every indicator row's typical price placed within its Bollinger Bands."""
     return signals.band_positions(indicator_rows(spark, lake_dir))
 
 

@@ -108,6 +108,7 @@ def refresh_top_movers(spark: SparkSession, lake_dir: str, as_of: datetime = con
 
 
 def market_figures(spark: SparkSession, lake_dir: str, lead_coin: str) -> DataFrame:
+    """One row of market totals, lead-coin cap and newest reading, shared by summary and overview."""
     latest = reports.latest_prices(raw(spark, lake_dir, "raw_prices"))
     return reports.market_figures(latest, raw(spark, lake_dir, "raw_sentiment"), lead_coin)
 

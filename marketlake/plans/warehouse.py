@@ -213,6 +213,7 @@ def write_audit(wh: Warehouse, rows: DataFrame) -> DataFrame:
 
 
 def record_refresh(wh: Warehouse, run_id: str, started: datetime, status: str) -> None:
+    """Upsert the audit row of a refresh run with its final status."""
     row = wh.spark.createDataFrame(
         [(run_id, started, status, 0, None)],
         "run_id string, run_at timestamp_ntz, status string, records_fetched int, duration_seconds double")

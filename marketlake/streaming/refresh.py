@@ -154,6 +154,7 @@ def _audit(wh: Warehouse, dag_runs: DataFrame, touched_runs: DataFrame | None) -
 
 def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: DataFrame,
                         dag_runs: DataFrame, as_of: datetime, lead_coin: str) -> None:
+    """Apply one micro-batch of landing rows: land, stage, model, report and audit what it touched."""
     spark = wh.spark
     scratch = f"{wh.root}/_work"
     batch = batch.persist()
