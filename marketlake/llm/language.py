@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import corpus_table, id_bucket, slabs
@@ -166,29 +166,29 @@ def score_texts(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.
     return best, score, lowest / np.maximum(counts, 1)
 
 
-def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Language of every whole text: ``doc_id, lang_pred, score, bits_per_symbol``.
+def identify_language(text: Column, model: LanguageModel) -> Column:
+    """Language of every whole text, as a struct ``lang_pred, score, bits_per_symbol``.
 
     ``score`` is 1 when no other language comes near and falls to one over the
     number of languages when all fit alike; a tie goes to the first name.  Null
     texts and texts without a letter are ``und`` with score 0.  With no learned
     language every text is ``und``.
     """
-    def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double, bits_per_symbol double")
+    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
+            texts = [t or "" for t in batch]
+            parts = []
             for start, end in slabs(texts):
-                if not model.languages:
-                    best, score, bits = np.full(end - start, -1), 0.0, 0.0
-                else:
+                if model.languages:
                     best, score, bits = score_texts(texts[start:end], model)
-                yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].iloc[start:end].to_numpy(),
-                    "lang_pred": [model.languages[k] if k >= 0 else UNKNOWN for k in best],
-                    "score": score, "bits_per_symbol": bits})
+                else:
+                    best, score, bits = np.full(end - start, -1), 0.0, 0.0
+                parts.append(pd.DataFrame({"lang_pred": [model.languages[k] if k >= 0 else UNKNOWN for k in best],
+                                           "score": score, "bits_per_symbol": bits}))
+            yield pd.concat(parts, ignore_index=True)
 
-    return documents.select("doc_id", "text").mapInPandas(
-        identify, "doc_id long, lang_pred string, score double, bits_per_symbol double")
+    return identify(text)
 
 
 def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -200,5 +200,5 @@ def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     documents = corpus_table(spark, corpus_dir, "documents")
     held_out = id_bucket(F.col("doc_id"), 3) == 1
     model = learn_languages(documents.where(~held_out))
-    return identify_language(documents, model).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_symbol")
+    return documents.select("doc_id", held_out.alias("held_out"), identify_language(F.col("text"), model).alias("found")
+                            ).select("doc_id", "held_out", "found.*")

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.common import corpus_table, materialise
 
+CUT = "__lines_to_cut"
+
 
 def numbered_lines(documents: DataFrame) -> DataFrame:
     """Lines that hold words: ``doc_id, line, n, hash, words, start``.
@@ -69,8 +71,9 @@ def repeated_lines(documents: DataFrame, sure_words: int = 50, least_words: int
 def drop_repeated_lines(documents: DataFrame, sure_words: int = 50, least_words: int = 25) -> DataFrame:
     """Documents without the lines that :func:`repeated_lines` names.
 
-    Returns ``doc_id, text, n_lines, n_removed``, one row for each document.
-    The first copy of every passage stays.  Null texts stay null and have no
+    Returns the rows and columns of ``documents`` with ``text`` shortened, and
+    ``n_lines`` and ``n_removed`` in addition.  The first copy of every passage
+    stays.  Null texts stay null and have no
     lines; a document of repeated lines only is left with an empty text.
     ``doc_id`` must be unique.
     """
@@ -81,14 +84,15 @@ def drop_repeated_lines(documents: DataFrame, sure_words: int = 50, least_words:
             .groupBy("doc_id").agg(
                 F.sort_array(F.collect_list(F.when(F.col("line") > F.col("from"), F.struct(
                     "from", (F.col("line") - F.col("from")).alias("count"))))).alias("gaps"),
-                F.max("line").alias("last"), F.count("*").alias("n_removed")))
-    lines = F.split("text", "\n")
-    rest = F.slice(lines, F.col("last") + 2, F.greatest(F.size(lines) - F.col("last") - 1, F.lit(0)))
-    stay = F.concat(F.flatten(F.transform("gaps", lambda g: F.slice(lines, g["from"] + 1, g["count"]))), rest)
-    return documents.select("doc_id", "text").join(materialise(gaps, "gaps"), "doc_id", "left").select(
-        "doc_id", F.when(F.col("n_removed").isNull(), F.col("text")).otherwise(F.array_join(stay, "\n")).alias("text"),
-        F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"))
+                F.max("line").alias("last"), F.count("*").alias("n_removed"))
+            .select("doc_id", F.struct("gaps", "last", "n_removed").alias(CUT)))
+    lines, last = F.split("text", "\n"), F.col(f"{CUT}.last")
+    rest = F.slice(lines, last + 2, F.greatest(F.size(lines) - last - 1, F.lit(0)))
+    stay = F.concat(F.flatten(F.transform(f"{CUT}.gaps", lambda g: F.slice(lines, g["from"] + 1, g["count"]))), rest)
+    return documents.join(materialise(gaps, "gaps"), "doc_id", "left").withColumns({
+        "text": F.when(F.col(CUT).isNull(), F.col("text")).otherwise(F.array_join(stay, "\n")),
+        "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long"),
+        "n_removed": F.coalesce(f"{CUT}.n_removed", F.lit(0).cast("long"))}).drop(CUT)
 
 
 def document_line_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
