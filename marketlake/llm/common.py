@@ -35,6 +35,17 @@ def id_bucket(doc_id: Column, buckets: int) -> Column:
     return F.crc32(doc_id.cast("string")) % buckets
 
 
+def lowest_hashes(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The ``limit`` rows whose ``key`` hashes lowest, in that order: a bounded, repeatable sample.
+
+    A first filter on the hash leaves about twice as many rows in all, so that
+    tasks send next to nothing to the driver, however many there are.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 40))
+    share = min(1.0, 2 * max(limit, 500) / max(rows.count(), 1))
+    return rows.where(place < int(share * (1 << 40))).orderBy(place, key).limit(limit)
+
+
 def slabs(texts: list[bytes | str], limit: int = SLAB_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` that hold about ``limit`` characters each, never cutting a text."""
     start = size = 0

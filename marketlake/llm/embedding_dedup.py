@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import connected_components, corpus_table, local_groups, materialise, whole_groups
+from marketlake.llm.common import (connected_components, corpus_table, local_groups, lowest_hashes, materialise,
+                                   whole_groups)
 
 KEY_BITS = 16
 BUCKET_ROWS = 2048    # vectors of one bucket that a task compares at once
@@ -108,7 +109,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, rotations: int = 3
         valid.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct")
 
     learned: dict[int, tuple[np.ndarray, list[np.ndarray]]] = {}
-    chosen = distinct.orderBy(F.xxhash64("id")).limit(sample).select("vector").toPandas()["vector"]
+    chosen = lowest_hashes(distinct, "id", sample).select("vector").toPandas()["vector"]
     for dims, own in chosen.groupby(chosen.map(len)):
         points = unit(own)
         learned[dims] = (points.mean(0), learn_rotations(points - points.mean(0), rotations))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import corpus_table, id_bucket, materialise
+from marketlake.llm.common import corpus_table, id_bucket, lowest_hashes, materialise
 
 CLASS_WORDS = 32        # frequent words in one class
 ENDINGS = 48            # classes of rare words
@@ -101,15 +101,24 @@ class RecurrentModel:
         w, n = self.weights, self.hidden
         before = np.empty((*tokens.shape, n), np.float32)
         for step, row in enumerate(tokens):
-            state = np.where(starts[step][:, None], np.float32(0), state)
+            if starts[step].any():
+                state = np.where(starts[step][:, None], np.float32(0), state)
             before[step] = state
-            seen, own = w["input"][row], state @ w["state"]
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (seen[:, :2 * n] + own[:, :2 * n]))
+            seen, own = w["input"].take(row, 0), state @ w["state"]
+            gates = own[:, :2 * n] + seen[:, :2 * n]
+            gates *= 0.5
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
             update, reset = gates[:, :n], gates[:, n:]
-            new = np.tanh(seen[:, 2 * n:] + reset * own[:, 2 * n:])
+            new = reset * own[:, 2 * n:]
+            new += seen[:, 2 * n:]
+            np.tanh(new, out=new)
             if keep is not None:
                 keep.append((update, reset, new, own[:, 2 * n:]))
-            state = new + update * (state - new)
+            state = state - new
+            state *= update
+            state += new
         return before, state
 
     def predict(self, states: np.ndarray, tokens: np.ndarray, gradients: dict | None = None
@@ -117,21 +126,25 @@ class RecurrentModel:
         """Log chance of each token (of its class only, for rare words), and the gradient of the states."""
         w = self.weights
 
-        def log_softmax(energy: np.ndarray) -> np.ndarray:
+        def choose(energy: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Log chance of the targets by softmax, and the chances of all before scaling."""
+            every = np.arange(len(target))
             energy -= energy.max(1, keepdims=True)
-            return energy - np.log(np.exp(energy).sum(1, keepdims=True))
+            wanted = energy[every, target]
+            np.exp(energy, out=energy)
+            return wanted - np.log(energy @ np.ones(energy.shape[1], energy.dtype)), energy
 
         def learn(chances: np.ndarray, target: np.ndarray) -> np.ndarray:
-            error = np.exp(chances) / len(states)
+            error = chances / (chances.sum(1, keepdims=True) * len(states))
             error[np.arange(len(target)), target] -= 1 / len(states)
             return error
 
         group = self.classes(tokens)
-        logs = log_softmax(states @ w["class"] + w["class_bias"])
-        found = logs[np.arange(len(tokens)), group].astype(np.float64)
+        logs, chances = choose(states @ w["class"] + w["class_bias"], group)
+        found = logs.astype(np.float64)
         slope = None
         if gradients is not None:
-            error = learn(logs, group)
+            error = learn(chances, group)
             gradients["class"] += states.T @ error
             gradients["class_bias"] += error.sum(0)
             slope = error @ w["class"].T
@@ -141,10 +154,10 @@ class RecurrentModel:
             own = order[borders[k]:borders[k + 1]]
             if len(own):
                 place = tokens[own] - k * CLASS_WORDS
-                logs = log_softmax(states[own] @ w["word"][k] + w["word_bias"][k])
-                found[own] += logs[np.arange(len(own)), place]
+                logs, chances = choose(states[own] @ w["word"][k] + w["word_bias"][k], place)
+                found[own] += logs
                 if gradients is not None:
-                    error = learn(logs, place)
+                    error = learn(chances, place)
                     gradients["word"][k] += states[own].T @ error
                     gradients["word_bias"][k] += error.sum(0)
                     slope[own] += error @ w["word"][k].T
@@ -215,7 +228,7 @@ def train(texts: list[np.ndarray], n_learned: int, epochs: int = 3, lanes: int =
 
 def score_tokens(model: RecurrentModel, texts: list[np.ndarray]) -> np.ndarray:
     """Log chance of each text: all its words, rare ones up to their class."""
-    tokens, starts, owner = lanes_of(texts, min(256, len(texts)))
+    tokens, starts, owner = lanes_of(texts, min(512, len(texts)))
     state = np.zeros((tokens.shape[1], model.hidden), np.float32)
     total = np.zeros(len(texts))
     for begin in range(0, len(tokens), WINDOW):
@@ -247,8 +260,7 @@ def log_likelihoods(documents: DataFrame, in_training: str = "true", learned_wor
     """
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
                              F.expr(in_training).alias("training"))
-    chosen = (texts.where(F.col("training") & (F.octet_length("text") <= longest))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text").collect())
+    chosen = lowest_hashes(texts.where(F.col("training") & (F.octet_length("text") <= longest)), "doc_id", sample).collect()
     learned_from = [bytes(r["text"]) for r in chosen]
     vocabulary = build_vocabulary(learned_from, learned_words, counted_words)
     model = train([vocabulary.encode(t)[0] for t in learned_from], vocabulary.n_learned)

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import corpus_table, slabs
+from marketlake.llm.common import corpus_table, lowest_hashes, slabs
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]     # start, kind, end
@@ -210,9 +210,8 @@ def learn_personal_data(documents: DataFrame, sample: int = 3000, longest: int =
 
     Texts above ``longest`` characters are not learned from.
     """
-    rows = (documents.select("doc_id", "text").where(F.col("text").rlike("[0-9@]") & (F.length("text") <= longest))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect())
-    return learn_field([r["text"] for r in rows])
+    rows = documents.select("doc_id", "text").where(F.col("text").rlike("[0-9@]") & (F.length("text") <= longest))
+    return learn_field([r["text"] for r in lowest_hashes(rows, "doc_id", sample).collect()])
 
 
 def find_personal_data(documents: DataFrame, model: FieldModel, sure: float = 0.8) -> DataFrame:

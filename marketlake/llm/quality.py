@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import corpus_table, id_bucket, slabs
+from marketlake.llm.common import corpus_table, id_bucket, lowest_hashes, slabs
 
 PASSAGE_BYTES = 512
 N_CLASSES = 40
@@ -148,10 +148,9 @@ def learn_quality(labelled: DataFrame, label: str = "quality", documents: int =
     among the labelled texts of at most ``longest`` bytes.  None if no row has
     a label.
     """
-    rows = (labelled.where(F.col(label).isin(0, 1) & (F.coalesce(F.octet_length("text"), F.lit(0)) <= longest))
-            .select(F.xxhash64("doc_id").alias("order"), "doc_id", label,
-                    F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-            .orderBy("order", "doc_id").limit(documents).collect())
+    known = (labelled.where(F.col(label).isin(0, 1) & (F.coalesce(F.octet_length("text"), F.lit(0)) <= longest))
+             .select("doc_id", label, F.coalesce("text", F.lit("")).cast("binary").alias("text")))
+    rows = lowest_hashes(known, "doc_id", documents).collect()
     if not rows:
         return None
     features, counts = passage_features([bytes(r["text"]) for r in rows])
