@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 import pandas as pd
@@ -46,8 +46,9 @@ class Vocabulary:
         words.append(END)
         known = np.fromiter(map(self.ids.get, words, repeat(-1)), np.int32, len(words))
         tokens = known.copy()
-        rare = np.flatnonzero((known < 0) | (known >= self.n_learned))
-        tokens[rare] = np.fromiter((words[i][-1] for i in rare), np.int32, len(rare)) % ENDINGS + self.n_learned
+        rare = known.view(np.uint32) >= self.n_learned
+        endings = np.array([word[-1] for word in compress(words, rare.tolist())], np.int32)
+        tokens[rare] = endings % ENDINGS + self.n_learned
         return tokens, known, words
 
 
@@ -106,10 +107,10 @@ class RecurrentModel:
             before[step] = state
             seen, own = w["input"].take(row, 0), state @ w["state"]
             gates = own[:, :2 * n] + seen[:, :2 * n]
-            gates *= 0.5
-            np.tanh(gates, out=gates)
+            np.negative(gates, out=gates)
+            np.exp(gates, out=gates)
             gates += 1
-            gates *= 0.5
+            np.reciprocal(gates, out=gates)
             update, reset = gates[:, :n], gates[:, n:]
             new = reset * own[:, 2 * n:]
             new += seen[:, 2 * n:]
@@ -228,7 +229,7 @@ def train(texts: list[np.ndarray], n_learned: int, epochs: int = 3, lanes: int =
 
 def score_tokens(model: RecurrentModel, texts: list[np.ndarray]) -> np.ndarray:
     """Log chance of each text: all its words, rare ones up to their class."""
-    tokens, starts, owner = lanes_of(texts, min(512, len(texts)))
+    tokens, starts, owner = lanes_of(texts, min(256, len(texts)))
     state = np.zeros((tokens.shape[1], model.hidden), np.float32)
     total = np.zeros(len(texts))
     for begin in range(0, len(tokens), WINDOW):
@@ -243,7 +244,7 @@ def score_tokens(model: RecurrentModel, texts: list[np.ndarray]) -> np.ndarray:
 
 
 def log_likelihoods(documents: DataFrame, in_training: str = "true", learned_words: int = 1024,
-                    counted_words: int = 16_384, sample: int = 1500, longest: int = 20_000) -> DataFrame:
+                    counted_words: int = 65_536, sample: int = 1500, longest: int = 20_000) -> DataFrame:
     """Log-likelihood of every whole text under the recurrent model and under word counts.
 
     Word counts come from all documents for which the condition ``in_training``
@@ -275,9 +276,9 @@ def log_likelihoods(documents: DataFrame, in_training: str = "true", learned_wor
                 ids, hashes = [], []
                 for doc_id, text, training in part.itertuples(index=False):
                     tokens, known, words = vocabulary.encode(text)
-                    new = np.flatnonzero(known < 0)
-                    hashes.append(np.fromiter((xxhash.xxh64_intdigest(words[i]) for i in new), np.uint64, len(new)))
-                    ids.append(np.full(len(new), doc_id))
+                    new = known < 0
+                    hashes.append(np.fromiter(map(xxhash.xxh64_intdigest, compress(words, new.tolist())), np.uint64))
+                    ids.append(np.full(len(hashes[-1]), doc_id))
                     if training:
                         tallies[:n_counted] += np.bincount(known[known >= 0], minlength=n_counted)
                         endings = tokens[tokens >= vocabulary.n_learned] - vocabulary.n_learned
