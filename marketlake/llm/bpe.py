@@ -14,7 +14,8 @@ import functools
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,10 @@ from tokenizers import Tokenizer, models
 from marketlake.llm.common import corpus_table
 
 LEAF = 512            # letters of a long word that are encoded at once
-CACHED_PIECES = 300_000
+CACHED = 150_000      # entries of each cache
+
+# The words of a text in lower-case ASCII, as the splitting rule of the tokenizer file has them.
+ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
 
 Encoded = tuple[int, str, str]
 
@@ -45,7 +49,11 @@ class WordTokenizer:
         # The same merges with word ends, and without for the inside of a word that is cut.
         self.final = Tokenizer(models.BPE(model["vocab"], merges, end_of_word_suffix=self.suffix))
         self.inner = Tokenizer(models.BPE(model["vocab"], merges))
-        self.cache: dict[str, Encoded] = {}
+        # Each cache has a young and an old half; what is used again moves to the young one.
+        self.pieces: dict[str, Encoded] = {}
+        self.old_pieces: dict[str, Encoded] = {}
+        self.words: dict[str, Encoded] = {}
+        self.old_words: dict[str, Encoded] = {}
 
     def encode_long(self, word: str) -> list[int]:
         """Encode one long word: all leaves at once, then join neighbours level by level."""
@@ -79,39 +87,47 @@ class WordTokenizer:
                 return left[:-reach] + window + right[reach:]
             reach *= 2
 
-    def encode_piece(self, piece: str) -> list[int]:
-        """Ids of a long piece, which may still hold several words."""
-        if any(s in piece for s in self.specials):
-            return self.tokenizer.encode(piece, add_special_tokens=False).ids
-        plain = self.tokenizer.normalizer.normalize_str(piece)
-        ids: list[int] = []
-        for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain):
-            ids += (self.encode_long(word) if len(word) > LEAF
-                    else self.final.encode(word, add_special_tokens=False).ids)
-        return ids
-
-    def learn(self, pieces: list[str]) -> None:
-        """Encode the pieces that the cache does not hold yet."""
-        short = [p for p in pieces if len(p) <= LEAF]
-        encoded = [e.ids for e in self.tokenizer.encode_batch(short, add_special_tokens=False)]
-        long = [p for p in pieces if len(p) > LEAF]
-        for piece, ids in zip(short + long, encoded + [self.encode_piece(p) for p in long]):
-            self.cache[piece] = (len(ids), " ".join(map(str, ids)), " ".join(map(self.names.__getitem__, ids)))
+    def written(self, ids: list[int]) -> Encoded:
+        return len(ids), " ".join(map(str, ids)), " ".join(map(self.names.__getitem__, ids))
+
+    def encode_word(self, word: str) -> Encoded:
+        found = self.words.get(word)
+        if not found:
+            if len(self.words) >= CACHED:
+                self.words, self.old_words = {}, self.words
+            found = self.words[word] = self.old_words.get(word) or self.written(
+                self.encode_long(word) if len(word) > LEAF else self.final.encode(word, add_special_tokens=False).ids)
+        return found
+
+    def encode_piece(self, piece: str) -> Encoded:
+        """Encode a piece of text without a blank, which may still hold several words."""
+        if "<|" in piece and any(s in piece for s in self.specials):
+            return self.written(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        if piece.isascii() and piece.isprintable():
+            words = ASCII_WORDS.findall(piece.lower())
+        else:
+            plain = self.tokenizer.normalizer.normalize_str(piece)
+            words = [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
+        return self.encode_word(words[0]) if len(words) == 1 else joined(map(self.encode_word, words))
 
     def encode(self, text: str) -> Encoded:
         """Number of tokens, their ids and the decoded text, ids and tokens parted by blanks."""
         pieces = text.replace("\n", " ").split(" ")
-        new = {p for p in pieces if p not in self.cache}
-        if new:
-            if len(self.cache) + len(new) > CACHED_PIECES:
-                self.cache.clear()
-                new = set(pieces)
-            self.learn(list(new))
-        found = [e for e in map(self.cache.__getitem__, pieces) if e[0]]
-        if not found:
-            return 0, "", ""
-        counts, ids, tokens = zip(*found)
-        return sum(counts), " ".join(ids), " ".join(tokens)
+        if len(self.pieces) > CACHED:
+            self.pieces, self.old_pieces = {}, self.pieces
+        for piece in pieces:
+            if piece not in self.pieces:
+                self.pieces[piece] = self.old_pieces.get(piece) or self.encode_piece(piece)
+        return joined(map(self.pieces.__getitem__, pieces))
+
+
+def joined(parts: Iterable[Encoded]) -> Encoded:
+    """One encoding of consecutive parts of a text."""
+    found = [part for part in parts if part[0]]
+    if len(found) < 2:
+        return found[0] if found else (0, "", "")
+    counts, ids, tokens = zip(*found)
+    return sum(counts), " ".join(ids), " ".join(tokens)
 
 
 @functools.lru_cache(maxsize=1)

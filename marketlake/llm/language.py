@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -90,12 +91,12 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 300,
     chosen = (labelled.where("lang is not null").select("doc_id", "lang")
               .withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= texts_per_language).select("doc_id"))
+    # A few hundred ids for each language, which is small enough to send to every task.
     rows = (labelled.where(F.col("lang").isNotNull() & (F.length("text") <= symbols_per_language))
-            .join(chosen, "doc_id", "left_semi").select("lang", "text", "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator())
+            .join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text", "doc_id").collect())
     texts: dict[str, list[str]] = {}
     sizes: dict[str, int] = {}
-    for lang, text, _ in rows:
+    for lang, text, _ in sorted(rows, key=lambda row: crc32(str(row["doc_id"]).encode())):
         if sizes.get(lang, 0) < symbols_per_language and any(map(str.isalpha, text)):
             texts.setdefault(lang, []).append(text.lower())
             sizes[lang] = sizes.get(lang, 0) + len(text)

@@ -89,7 +89,7 @@ def drop_repeated_lines(documents: DataFrame, sure_words: int = 50, least_words:
     lines, last = F.split("text", "\n"), F.col(f"{CUT}.last")
     rest = F.slice(lines, last + 2, F.greatest(F.size(lines) - last - 1, F.lit(0)))
     stay = F.concat(F.flatten(F.transform(f"{CUT}.gaps", lambda g: F.slice(lines, g["from"] + 1, g["count"]))), rest)
-    return documents.join(materialise(gaps, "gaps"), "doc_id", "left").withColumns({
+    return documents.join(materialise(gaps, "gaps").hint("merge"), "doc_id", "left").withColumns({
         "text": F.when(F.col(CUT).isNull(), F.col("text")).otherwise(F.array_join(stay, "\n")),
         "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long"),
         "n_removed": F.coalesce(f"{CUT}.n_removed", F.lit(0).cast("long"))}).drop(CUT)
