@@ -24,10 +24,15 @@ from tokenizers import Tokenizer, models
 from marketlake.llm.common import corpus_table
 
 LEAF = 512            # letters of a long word that are encoded at once
-CACHED = 150_000      # entries of each cache
+CACHED = 250_000      # entries in each half of a cache
 
-# The words of a text in lower-case ASCII, as the splitting rule of the tokenizer file has them.
-ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+# The words of a text in lower-case Latin-1, as the splitting rule of the tokenizer file has them.
+LATIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^\\sa-z0-9ªµºß-öø-ÿ²³¹¼-¾]+")
+
+# Letters that stand for bytes in a byte-level vocabulary: visible Latin-1
+# characters for themselves, and those from 256 on for the other bytes in order.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(_HIDDEN)}
 
 Encoded = tuple[int, str, str]
 
@@ -47,7 +52,8 @@ class WordTokenizer:
         self.names |= {t["id"]: t["content"] for t in spec["added_tokens"]}
         merges = [tuple(m) for m in model["merges"]]
         # The same merges with word ends, and without for the inside of a word that is cut.
-        self.final = Tokenizer(models.BPE(model["vocab"], merges, end_of_word_suffix=self.suffix))
+        self.word_model = models.BPE(model["vocab"], merges, end_of_word_suffix=self.suffix)
+        self.final = Tokenizer(self.word_model)
         self.inner = Tokenizer(models.BPE(model["vocab"], merges))
         # Each cache has a young and an old half; what is used again moves to the young one.
         self.pieces: dict[str, Encoded] = {}
@@ -96,15 +102,17 @@ class WordTokenizer:
             if len(self.words) >= CACHED:
                 self.words, self.old_words = {}, self.words
             found = self.words[word] = self.old_words.get(word) or self.written(
-                self.encode_long(word) if len(word) > LEAF else self.final.encode(word, add_special_tokens=False).ids)
+                self.encode_long(word) if len(word) > LEAF else [t.id for t in self.word_model.tokenize(word)])
         return found
 
     def encode_piece(self, piece: str) -> Encoded:
         """Encode a piece of text without a blank, which may still hold several words."""
         if "<|" in piece and any(s in piece for s in self.specials):
             return self.written(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-        if piece.isascii() and piece.isprintable():
-            words = ASCII_WORDS.findall(piece.lower())
+        if piece.isprintable() and max(piece, default="") < "\u0100":
+            words = LATIN_WORDS.findall(piece.lower())
+            if not piece.isascii():
+                words = [w.encode().decode("latin-1").translate(BYTE_LETTERS) for w in words]
         else:
             plain = self.tokenizer.normalizer.normalize_str(piece)
             words = [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
