@@ -24,7 +24,7 @@ from tokenizers import Tokenizer, models
 from marketlake.llm.common import corpus_table
 
 LEAF = 512            # letters of a long word that are encoded at once
-CACHED = 250_000      # entries in each half of a cache
+CACHED = 150_000      # entries in each half of a cache
 
 # The words of a text in lower-case Latin-1, as the splitting rule of the tokenizer file has them.
 LATIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^\\sa-z0-9ªµºß-öø-ÿ²³¹¼-¾]+")
@@ -93,6 +93,11 @@ class WordTokenizer:
                 return left[:-reach] + window + right[reach:]
             reach *= 2
 
+    def forget(self) -> None:
+        """Empty the caches, so that a worker's next task has the memory."""
+        for cache in (self.pieces, self.old_pieces, self.words, self.old_words):
+            cache.clear()
+
     def written(self, ids: list[int]) -> Encoded:
         return len(ids), " ".join(map(str, ids)), " ".join(map(self.names.__getitem__, ids))
 
@@ -172,6 +177,7 @@ def encode_texts(documents: DataFrame, definition: str, digests: bool = False) -
                 counts, ids, decoded = zip(*rows)
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_tokens": counts,
                                     "a": ids, "b": decoded})
+        tokenizer.forget()
 
     a, b = ("ids_sha256", "decoded_sha256") if digests else ("ids", "decoded")
     return (documents.select("doc_id", "text")
