@@ -189,7 +189,8 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
                                            "score": score, "bits_per_symbol": bits}))
             yield pd.concat(parts, ignore_index=True)
 
-    return identify(text)
+    # Otherwise a filter on the result would make Spark compute it a second time.
+    return identify.asNondeterministic()(text)
 
 
 def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
