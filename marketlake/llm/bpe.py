@@ -10,7 +10,6 @@ tokens agree with both sides; everything beyond them is kept as it was.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
 import os
@@ -24,7 +23,7 @@ from tokenizers import Tokenizer, models
 from marketlake.llm.common import corpus_table
 
 LEAF = 512            # letters of a long word that are encoded at once
-CACHED = 150_000      # entries in each half of a cache
+CACHED = 100_000      # entries in each half of a cache
 
 # The words of a text in lower-case Latin-1, as the splitting rule of the tokenizer file has them.
 LATIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^\\sa-z0-9ªµºß-öø-ÿ²³¹¼-¾]+")
@@ -93,11 +92,6 @@ class WordTokenizer:
                 return left[:-reach] + window + right[reach:]
             reach *= 2
 
-    def forget(self) -> None:
-        """Empty the caches, so that a worker's next task has the memory."""
-        for cache in (self.pieces, self.old_pieces, self.words, self.old_words):
-            cache.clear()
-
     def written(self, ids: list[int]) -> Encoded:
         return len(ids), " ".join(map(str, ids)), " ".join(map(self.names.__getitem__, ids))
 
@@ -143,12 +137,6 @@ def joined(parts: Iterable[Encoded]) -> Encoded:
     return sum(counts), " ".join(ids), " ".join(tokens)
 
 
-@functools.lru_cache(maxsize=1)
-def loaded_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer for all tasks that a Python worker runs."""
-    return WordTokenizer(definition)
-
-
 def tokenizer_definition(path: str | None = None) -> str:
     """The tokenizer file at ``path``, by default the word-level one in ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
@@ -167,7 +155,7 @@ def encode_texts(documents: DataFrame, definition: str, digests: bool = False) -
         return hashlib.sha256(text.encode()).hexdigest()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = loaded_tokenizer(definition)
+        tokenizer = WordTokenizer(definition)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start:start + 500]
@@ -177,7 +165,6 @@ def encode_texts(documents: DataFrame, definition: str, digests: bool = False) -
                 counts, ids, decoded = zip(*rows)
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_tokens": counts,
                                     "a": ids, "b": decoded})
-        tokenizer.forget()
 
     a, b = ("ids_sha256", "decoded_sha256") if digests else ("ids", "decoded")
     return (documents.select("doc_id", "text")
