@@ -43,7 +43,7 @@ def candle_quality_report(raw_ohlcv: DataFrame) -> DataFrame:
         "null_rows": o.isNull() | h.isNull() | lo.isNull() | c.isNull() | v.isNull(),
         "nonpositive_rows": nonpositive,
         "inverted_rows": h < lo,
-        "outside_rows": (c < lo) | (c > h),
+        "outside_rows": h.isNotNull() & lo.isNotNull() & ((c < lo) | (c > h)),
         "zero_volume_rows": v == 0,
     }
     flagged = raw_ohlcv.select("run_id", "id", *[F.coalesce(cond, F.lit(False)).alias(name)

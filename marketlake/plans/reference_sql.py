@@ -290,7 +290,7 @@ SELECT run_id, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n) - count(*) AS BIGINT)
        CAST(count(*) FILTER (WHERE coalesce(o <= 0, false) OR coalesce(h <= 0, false)
                                 OR coalesce(l <= 0, false) OR coalesce(c <= 0, false)) AS BIGINT) AS nonpositive_rows,
        CAST(count(*) FILTER (WHERE h < l) AS BIGINT) AS inverted_rows,
-       CAST(count(*) FILTER (WHERE c < l OR c > h) AS BIGINT) AS outside_rows,
+       CAST(count(*) FILTER (WHERE h IS NOT NULL AND l IS NOT NULL AND (c < l OR c > h)) AS BIGINT) AS outside_rows,
        CAST(count(*) FILTER (WHERE v = 0) AS BIGINT) AS zero_volume_rows
 FROM per_id GROUP BY run_id
 """
