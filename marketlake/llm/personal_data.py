@@ -11,7 +11,6 @@ their label is fixed, which leaves only a few tokens of a text to infer.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
