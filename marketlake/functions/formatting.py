@@ -3,6 +3,8 @@
 ``format_number`` groups thousands with commas and rounds the binary double
 the same way Python's ``format(x, ",.Nf")`` does, so it is the base of every
 number text here; variants without grouping strip the commas afterwards.
+Time texts are cut from the value's own text, since ``date_format`` would pass
+it through the session time zone, which skips an hour when summer time starts.
 """
 
 from __future__ import annotations
@@ -77,12 +79,13 @@ def percent_text(x: str | Column, decimals: int = 2) -> Column:
 
 def refresh_label(ts: str | Column) -> Column:
     """``Oct 05, 23:00 UTC``: seconds dropped, not rounded."""
-    return F.date_format(_c(ts), "MMM dd, HH:mm 'UTC'")
+    day = F.date_format(F.to_date(_c(ts)), "MMM dd")
+    return F.concat(day, F.lit(", "), F.substring(_c(ts).cast("string"), 12, 5), F.lit(" UTC"))
 
 
 def datetime_text(ts: str | Column) -> Column:
     """``2026-10-05 23:00:07``: fractions dropped, not rounded."""
-    return F.date_format(_c(ts), "yyyy-MM-dd HH:mm:ss")
+    return F.substring(_c(ts).cast("string"), 1, 19)
 
 
 def seconds_text(x: str | Column) -> Column:

@@ -44,11 +44,19 @@ def run_status(state) -> F.Column:
     return expr.otherwise(OTHER_STATUS)
 
 
+def _distinct_runs(dag_runs: DataFrame) -> DataFrame:
+    return latest_by(dag_runs.filter(F.col("run_id").isNotNull()), ["run_id"],
+                     newest_first("started_at", "ended_at"))
+
+
+def newest_runs(dag_runs: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` scheduler runs that :func:`recent_runs` will show, in the same order."""
+    return _distinct_runs(dag_runs).orderBy(F.col("started_at").desc_nulls_first(), F.col("run_id").asc()).limit(limit)
+
+
 def run_audit(dag_runs: DataFrame, records: DataFrame) -> DataFrame:
     """``pipeline_audit`` rows: one per distinct scheduler run."""
-    runs = latest_by(dag_runs.filter(F.col("run_id").isNotNull()), ["run_id"],
-                     newest_first("started_at", "ended_at"))
-    joined = runs.join(records, "run_id", "left")
+    joined = _distinct_runs(dag_runs).join(records, "run_id", "left")
     return joined.select(
         "run_id",
         F.col("started_at").alias("run_at"),

@@ -60,8 +60,8 @@ def prepare_bars(fact_prices: DataFrame) -> DataFrame:
     )
 
 
-def daily_indicators(fact_prices: DataFrame) -> DataFrame:
-    """``agg_daily`` rows for every usable bar of ``fact_prices``."""
+def rolling_indicators(fact_prices: DataFrame) -> DataFrame:
+    """The indicators with a fixed window: all of ``agg_daily`` but EMA and RSI, without leaving the JVM."""
     bars = prepare_bars(fact_prices)
     w = Window.partitionBy("coin_id").orderBy("date")
     close, volume = F.col("close_price"), F.col("volume")
@@ -95,12 +95,16 @@ def daily_indicators(fact_prices: DataFrame) -> DataFrame:
         *[_change_pct(close, F.lag(close, n).over(w)).alias(f"price_change_{n}d_pct") for n in CHANGE_LAGS],
     )
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    native = rolled.select(
+    return rolled.select(
         "*",
         F.coalesce(F.last("_vwap_raw", ignorenulls=True).over(running), F.lit(0.0)).alias("vwap"),
         F.coalesce(F.try_divide(volume, F.col("avg_volume")), F.lit(1.0)).alias("volume_spike"),
     ).drop("_vwap_raw")
 
+
+def daily_indicators(fact_prices: DataFrame) -> DataFrame:
+    """``agg_daily`` rows for every usable bar of ``fact_prices``."""
+    native = rolling_indicators(fact_prices)
     # The windows leave rows hash-partitioned and sorted by coin and date, which
     # is exactly what the grouped pandas pass needs, so it adds no exchange.
     schema = T.StructType(list(native.schema.fields)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import sys
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -20,44 +19,27 @@ RSI_WINDOW = 14
 ADDED_COLUMNS = ("ema_7", "rsi_14")
 
 
-def ema_series(close: np.ndarray, span: int = EMA_SPAN) -> np.ndarray:
+def ema_series(close: pd.Series, span: int = EMA_SPAN) -> pd.Series:
     """``e[0] = x[0]``, then ``e += (x - e) * 2 / (span + 1)``."""
-    alpha = 2.0 / (span + 1)
-    out = np.empty(len(close))
-    e = 0.0
-    for i, x in enumerate(close.tolist()):
-        e = x if i == 0 else e + (x - e) * alpha
-        out[i] = e
-    return out
+    return close.ewm(span=span, adjust=False).mean()
 
 
-def rsi_series(close: np.ndarray, window: int = RSI_WINDOW) -> np.ndarray:
+def rsi_series(close: pd.Series, window: int = RSI_WINDOW) -> pd.Series:
     """RSI with gains and losses smoothed by weight ``1 / window``.
 
     The first change is 0.  RSI is ``100 - 100 / (1 + U / D)``, and 100 when
     the smoothed loss ``D`` is 0.
     """
-    alpha = 1.0 / window
-    out = np.empty(len(close))
-    up = down = 0.0
-    prev = None
-    for i, x in enumerate(close.tolist()):
-        d = 0.0 if prev is None else x - prev
-        prev = x
-        gain, loss = (d, 0.0) if d > 0 else (0.0, -d)
-        if i == 0:
-            up, down = gain, loss
-        else:
-            up += (gain - up) * alpha
-            down += (loss - down) * alpha
-        out[i] = 100.0 if down == 0 else 100.0 - 100.0 / (1.0 + up / down)
-    return out
+    change = close.diff().fillna(0.0)
+    up = change.clip(lower=0.0).ewm(alpha=1.0 / window, adjust=False).mean()
+    down = (-change).clip(lower=0.0).ewm(alpha=1.0 / window, adjust=False).mean()
+    return (100.0 - 100.0 / (1.0 + up / down)).where(down != 0, 100.0)
 
 
 def ema_rsi_per_coin(pdf: pd.DataFrame) -> pd.DataFrame:
     """One coin's rows in date order with ``ema_7`` and ``rsi_14`` appended."""
     pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
-    close = pdf["close_price"].to_numpy(dtype="float64")
+    close = pdf["close_price"].astype("float64")
     pdf["ema_7"] = ema_series(close)
     pdf["rsi_14"] = rsi_series(close)
     return pdf

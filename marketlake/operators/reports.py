@@ -58,13 +58,9 @@ def first_coins(candles: DataFrame, n: int = 3) -> DataFrame:
     return candles.select("coin_id").distinct().orderBy("coin_id").limit(n)
 
 
-def compare_coins(recent: DataFrame, coins: list[str] | None = None) -> DataFrame:
-    """Close series of the chosen coins; by default the first three coin ids."""
-    if coins is None:
-        chosen = recent.join(F.broadcast(first_coins(recent, 3)), "coin_id", "left_semi")
-    else:
-        chosen = recent.filter(F.col("coin_id").isin(list(coins)))
-    return chosen.select("coin_id", "candle_ts", "close_price").orderBy("coin_id", "candle_ts")
+def compare_coins(recent: DataFrame) -> DataFrame:
+    """Close series of the coins in ``recent``, side by side."""
+    return recent.select("coin_id", "candle_ts", "close_price").orderBy("coin_id", "candle_ts")
 
 
 def coin_indicator_series(recent: DataFrame, coin: str = config.DEFAULT_CHART_COIN) -> DataFrame:

@@ -49,6 +49,11 @@ def stage_prices(raw_prices: DataFrame) -> DataFrame:
     return df.select(*column_names(STG_PRICES))
 
 
+def valid_polls(raw_ohlcv: DataFrame) -> DataFrame:
+    """Raw candle rows that staging can key; every one belongs to a staged candle."""
+    return _not_null(raw_ohlcv, CANDLE_KEY)
+
+
 def stage_candles(raw_ohlcv: DataFrame, keep_id: bool = False) -> DataFrame:
     """Newest poll of each candle per (coin_id, exchange, interval, candle_ts).
 
@@ -56,8 +61,7 @@ def stage_candles(raw_ohlcv: DataFrame, keep_id: bool = False) -> DataFrame:
     the choice.  ``keep_id`` keeps the winning poll's id as ``poll_id`` for
     later tie-breaking.
     """
-    df = _not_null(raw_ohlcv, CANDLE_KEY)
-    df = latest_by(df, CANDLE_KEY, newest_first("fetched_at", "id"))
+    df = latest_by(valid_polls(raw_ohlcv), CANDLE_KEY, newest_first("fetched_at", "id"))
     cols = column_names(STG_OHLCV)
     if keep_id:
         return df.select(*cols, F.col("id").alias("poll_id"))

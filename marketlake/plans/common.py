@@ -43,8 +43,17 @@ def indicator_rows(spark: SparkSession, lake_dir: str, coins: Sequence[str] | No
     return indicators.daily_indicators(bars(spark, lake_dir, coins))
 
 
-def audit_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
-    records = audit.records_per_run(
-        raw(spark, lake_dir, "raw_prices"), raw(spark, lake_dir, "raw_sentiment"),
-        raw(spark, lake_dir, "raw_ohlcv"))
-    return audit.run_audit(raw(spark, lake_dir, "dag_runs"), records)
+def rolling_indicator_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Indicator rows without EMA and RSI, for jobs that use neither: no row passes through Python."""
+    return indicators.rolling_indicators(bars(spark, lake_dir))
+
+
+def audit_rows(spark: SparkSession, lake_dir: str, newest: int | None = None) -> DataFrame:
+    """Audit rows of all scheduler runs, or of the ``newest`` ones, counting only their raw rows."""
+    runs = raw(spark, lake_dir, "dag_runs")
+    logs = [raw(spark, lake_dir, name) for name in ("raw_prices", "raw_sentiment", "raw_ohlcv")]
+    if newest is not None:
+        runs = audit.newest_runs(runs, newest)
+        chosen = F.broadcast(runs.select("run_id"))     # at most ``newest`` rows
+        logs = [log.join(chosen, "run_id", "left_semi") for log in logs]
+    return audit.run_audit(runs, audit.records_per_run(*logs))

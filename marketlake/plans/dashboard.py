@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import config
-from marketlake.operators import audit, reports, signals
-from marketlake.plans.common import audit_rows, dimension, indicator_rows, raw, staged_candles
+from marketlake.operators import audit, reports, signals, staging
+from marketlake.plans.common import audit_rows, dimension, indicator_rows, raw, rolling_indicator_rows, staged_candles
 from marketlake.plans.jobs import market_figures, refresh_top_movers
 from marketlake.sources import payloads
 
@@ -39,7 +39,13 @@ def recent_indicators(spark: SparkSession, lake_dir: str, as_of: datetime = conf
 def compare_coins(spark: SparkSession, lake_dir: str, coins: list[str] | None = None,
                   as_of: datetime = config.AS_OF) -> DataFrame:
     """Recent close series of chosen coins (default: the first three coin ids)."""
-    return reports.compare_coins(recent_candles(spark, lake_dir, as_of), coins)
+    polls = raw(spark, lake_dir, "raw_ohlcv")
+    if coins is None:
+        first = reports.first_coins(reports.recent_candles(staging.valid_polls(polls), as_of), 3)
+        polls = polls.join(F.broadcast(first), "coin_id", "left_semi")
+    else:
+        polls = polls.filter(F.col("coin_id").isin(list(coins)))
+    return reports.compare_coins(reports.recent_candles(staging.stage_candles(polls), as_of))
 
 
 def coin_indicator_series(spark: SparkSession, lake_dir: str, coin: str = config.DEFAULT_CHART_COIN,
@@ -56,12 +62,12 @@ def volume_by_coin(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def change_heatmap(spark: SparkSession, lake_dir: str, as_of: datetime = config.AS_OF) -> DataFrame:
     """Daily change cells per coin and date over the recent indicator window."""
-    return reports.change_heatmap(recent_indicators(spark, lake_dir, as_of))
+    return reports.change_heatmap(reports.recent_indicators(rolling_indicator_rows(spark, lake_dir), as_of))
 
 
 def coin_list(spark: SparkSession, lake_dir: str, as_of: datetime = config.AS_OF) -> DataFrame:
     """Sorted coins with candles in the last seven days."""
-    return reports.coin_list(recent_candles(spark, lake_dir, as_of))
+    return reports.coin_list(reports.recent_candles(staging.valid_polls(raw(spark, lake_dir, "raw_ohlcv")), as_of))
 
 
 def coins_by_rank(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -102,17 +108,17 @@ def rsi_signal(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def volatility_level(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every indicator row's volatility labelled high, low or moderate."""
-    return signals.volatility_levels(indicator_rows(spark, lake_dir))
+    return signals.volatility_levels(rolling_indicator_rows(spark, lake_dir))
 
 
 def volume_status(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every indicator row's volume labelled spike, elevated or normal."""
-    return signals.volume_statuses(indicator_rows(spark, lake_dir))
+    return signals.volume_statuses(rolling_indicator_rows(spark, lake_dir))
 
 
 def band_position(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every indicator row's typical price placed within its Bollinger Bands."""
-    return signals.band_positions(indicator_rows(spark, lake_dir))
+    return signals.band_positions(rolling_indicator_rows(spark, lake_dir))
 
 
 def signal_summary(spark: SparkSession, lake_dir: str, as_of: datetime = config.AS_OF) -> DataFrame:
@@ -122,7 +128,7 @@ def signal_summary(spark: SparkSession, lake_dir: str, as_of: datetime = config.
 
 def recent_runs(spark: SparkSession, lake_dir: str, limit: int = config.RECENT_RUNS_LIMIT) -> DataFrame:
     """The twenty newest audit rows."""
-    return audit.recent_runs(audit_rows(spark, lake_dir), limit)
+    return audit.recent_runs(audit_rows(spark, lake_dir, newest=limit), limit)
 
 
 def run_health(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -142,7 +148,7 @@ def run_history(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def daily_market_breadth(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per date: advancing, declining and unchanged coins and the mean daily change."""
-    return reports.daily_market_breadth(indicator_rows(spark, lake_dir))
+    return reports.daily_market_breadth(rolling_indicator_rows(spark, lake_dir))
 
 
 def venue_price_spread(spark: SparkSession, lake_dir: str, interval: str = "1h") -> DataFrame:

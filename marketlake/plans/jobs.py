@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import config
 from marketlake.operators import keyed, quality, reports, signals, staging
-from marketlake.plans.common import audit_rows, bars, dimension, indicator_rows, raw, staged_candles, staged_prices
+from marketlake.plans.common import (
+    audit_rows, bars, dimension, indicator_rows, raw, rolling_indicator_rows, staged_candles, staged_prices)
 from marketlake.sources import payloads
 
 
@@ -104,7 +105,7 @@ def replay_coin_dimension(spark: SparkSession, lake_dir: str) -> DataFrame:
 def refresh_top_movers(spark: SparkSession, lake_dir: str, as_of: datetime = config.AS_OF,
                        limit: int = config.TOP_MOVERS_LIMIT) -> DataFrame:
     """``rpt_top_movers``: coins with the largest latest daily change."""
-    return reports.top_movers(indicator_rows(spark, lake_dir), dimension(spark, lake_dir), as_of, limit)
+    return reports.top_movers(rolling_indicator_rows(spark, lake_dir), dimension(spark, lake_dir), as_of, limit)
 
 
 def market_figures(spark: SparkSession, lake_dir: str, lead_coin: str) -> DataFrame:

@@ -63,7 +63,47 @@ def test_metadata_escapes_and_defaults(spark):
     assert (got["r3"].symbol, got["r3"].circulating_supply) == ("", None)
 
 
+@pytest.mark.parametrize("body, whole", [
+    ('{"symbol": "abc"}', True),
+    ('\n\t {"symbol": "abc", "image": {"x": [1, {"y": "]}"}]}} \n', True),
+    ('{"symbol":"abc","name":"A', False),
+    ('{"symbol":"abc"', False),
+    ('{"symbol":"abc"} junk', False),
+    ('{"symbol":"abc"}{"symbol":"d"}', False),
+    ('{"symbol":"abc"},{"symbol":"d"}', False),
+    ('{"symbol":"abc"}] junk', False),
+    ('{"symbol":"abc"},0] junk', False),
+    ('{"symbol":"abc",}', False),
+    ('"text"', False),
+    ('', False),
+])
+def test_only_whole_json_objects_count(spark, body, whole):
+    meta = spark.createDataFrame([("r", "new", T, 200, body)], METADATA_PAYLOADS)
+    rows = [r.symbol for r in payloads.metadata_rows(meta).collect()]
+    assert rows == (["ABC"] if whole else [])
+    prices = spark.createDataFrame([("r", T, 200, '{"new": {"usd": 1}}')], PRICE_PAYLOADS)
+    landed = payloads.land_prices(prices, meta).first()
+    assert (landed.symbol, landed.name) == (("ABC", None) if whole else ("NEW", "New"))
+    sentiment = spark.createDataFrame([("r", T, 200, body)], SENTIMENT_PAYLOADS)
+    rejects = payloads.payload_rejects(spark.createDataFrame([], PRICE_PAYLOADS), meta, sentiment,
+                                       spark.createDataFrame([], CANDLE_PAYLOADS)).collect()
+    assert sorted((r.source, r.reason) for r in rejects) == (
+        [("sentiment_payloads", "empty")] if whole
+        else [("metadata_payloads", "unparseable"), ("sentiment_payloads", "unparseable")])
+
+
+def test_unusable_candle_values_drop_only_their_candle(spark):
+    body = ('[[1e300,"1","1","1","1","1"],[900000000000000000,"1","1","1","1","1"],'
+            '[1792022400000,"1","1","1","1","5f"],[1792022400000,"1","1","1","1","1e999"],'
+            '[1792022400000,"1","0x1p3","1","1","1"],[1792026000000," 1.5 ","2","1.","2e0",".5"]]')
+    df = spark.createDataFrame([("r", "ADAUSDT", "1h", T, 200, body)], CANDLE_PAYLOADS)
+    got = payloads.land_candles(df, spark.createDataFrame([], COIN_PAIRS)).collect()
+    assert [(r.candle_ts, r.open_price, r.low_price, r.close_price, r.volume) for r in got] == [
+        (datetime(2026, 10, 15, 1, 0), 1.5, 1.0, 2.0, 0.5)]
+
+
 @pytest.mark.parametrize("body, want", [
+    ('{"data": [{"value": "\\t34\\n", "value_classification": "Fear"}]}', (34, "Fear")),
     ('{"data": [{"value": "40", "value_classification": "Fear"}]}', (40, "Fear")),
     ('{"data": [{"value": " 34 ", "value_classification": " greed "}]}', (34, " greed ")),
     ('{"data": [{"value": 61}]}', (61, "Unknown")),

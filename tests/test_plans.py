@@ -1,12 +1,13 @@
 """Plan shapes that matter at scale: partial dedup, pushed filters, one Python stage."""
 
-from marketlake.plans import common, dashboard
-
-
 import contextlib
 import io
 import re
 
+import pytest
+
+from marketlake.plans import common, dashboard
+
 
 def _plan(df):
     out = io.StringIO()
@@ -56,3 +57,16 @@ def test_pair_lookup_is_broadcast_after_its_size_check(spark, lake):
     plan = _plan(jobs.land_candle_payloads(spark, lake))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [
+    dashboard.volatility_level, dashboard.volume_status, dashboard.band_position, dashboard.change_heatmap,
+    dashboard.mover_alerts, dashboard.daily_market_breadth])
+def test_jobs_without_recursive_indicators_stay_in_the_jvm(spark, lake, job):
+    assert "Pandas" not in _plan(job(spark, lake))
+
+
+def test_newest_runs_are_chosen_before_raw_rows_are_counted(spark, lake):
+    plan = _plan(dashboard.recent_runs(spark, lake))
+    semi = [m.start() for m in re.finditer(r"LeftSemi", plan)]
+    assert len(semi) >= 3 and "TakeOrderedAndProject" in plan
