@@ -67,18 +67,3 @@ def replace_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     """Upsert that replaces whole rows: target rows of other keys plus all of source."""
     kept = target.join(source.select(*keys), list(keys), "left_anti")
     return kept.unionByName(source.select(*target.columns))
-
-
-# Largest lookup, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``lookup`` with a broadcast hint when counting proves it has at most ``max_rows`` rows.
-
-    Used for lookups joined to skewed fact rows (a hot trading pair or run):
-    a broadcast join never gathers one key's rows in one task.  A larger
-    lookup is joined by shuffle, where adaptive execution splits skewed
-    partitions.
-    """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup

@@ -525,6 +525,21 @@ FROM ({LANDED_CANDLES}))"""
 
 WAREHOUSE_INDICATORS = daily_indicators_from(CANDLES_AFTER_LANDING)
 
+# Staged candles after one load of everything landed on top of the raw log:
+# known candles keep all but close and volume.
+CAUGHT_UP_CANDLES = f"""
+WITH known AS ({STAGED_CANDLES}), newest AS ({staged_candles_from(CANDLES_AFTER_LANDING)})
+SELECT n.coin_id, n.exchange, n."interval",
+       CASE WHEN k.coin_id IS NULL THEN n.open_price ELSE k.open_price END AS open_price,
+       CASE WHEN k.coin_id IS NULL THEN n.high_price ELSE k.high_price END AS high_price,
+       CASE WHEN k.coin_id IS NULL THEN n.low_price ELSE k.low_price END AS low_price,
+       n.close_price, n.volume, n.candle_ts, coalesce(k.fetched_at, n.fetched_at) AS fetched_at
+FROM newest n LEFT JOIN known k ON n.coin_id = k.coin_id AND n.exchange = k.exchange
+  AND n."interval" = k."interval" AND n.candle_ts = k.candle_ts
+"""
+
+CATCH_UP_INDICATORS = daily_indicators_over(daily_bars_over(CAUGHT_UP_CANDLES))
+
 BY_JOB.update({
     "land_candle_payloads": LANDED_CANDLES,
     "land_price_payloads": LANDED_PRICES,
@@ -532,6 +547,7 @@ BY_JOB.update({
     "ingest_coin_metadata": COIN_METADATA,
     "stream_land_candles": LANDED_CANDLES,
     "refresh_warehouse": WAREHOUSE_INDICATORS,
+    "catch_up_warehouse": CATCH_UP_INDICATORS,
     "daily_market_breadth": DAILY_MARKET_BREADTH,
     "venue_price_spread": VENUE_PRICE_SPREAD,
 })

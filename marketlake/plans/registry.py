@@ -35,5 +35,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     **{name: getattr(jobs, name) for name in _JOBS},
     **{name: getattr(streams, name) for name in _STREAMS},
     "refresh_warehouse": warehouse.refresh_warehouse,
+    "catch_up_warehouse": warehouse.catch_up_warehouse,
     "refresh_stream": refresh_stream,
 }

@@ -10,33 +10,47 @@ both reports and the audit, writing each layer and reading it back before
 the next, which cuts lineage at layer boundaries and lets a lost executor
 recompute at most one layer.  Landed rows are written to a partition named
 after the landing batch, so a retried batch replaces its own rows instead of
-adding copies.  Both reports are written into a new version folder and
-published together by rewriting one small pointer file.
+adding copies, and a ledger of landed responses keeps a later refresh from
+landing them again.  On a warehouse that already holds staged rows a refresh
+updates them in part, as the hourly job does: known candles, prices and coins
+change only the columns that move.
+
+A table is replaced by writing a new folder beside the old one, and readers
+take the newest folder whose write was completed, so a stop at any point leaves
+the last complete table.  Both reports share one folder and appear together.
 
 ``apply_candle_batch`` is the incremental path: it restages the keys a new
-batch of polls touches and rewrites the bars and indicators of the touched
-coins only (``agg_daily`` and ``fact_prices`` are partitioned by coin).
+batch of polls touches and recomputes the bars and indicators of the touched
+coins only.  ``fact_prices`` and ``agg_daily`` lie in a fixed number of coin
+buckets; other coins of a touched bucket are copied as they are.
 """
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import config
 from marketlake.operators import audit, indicators, keyed, reports, staging
-from marketlake.schemas import ID_RANGES, TABLES, column_names, with_landing_batch
-from marketlake.session import new_work_dir, path_exists
+from marketlake.schemas import (
+    ID_RANGES, LANDED_RESPONSES, TABLES, column_names, with_coin_bucket, with_landing_batch)
+from marketlake.session import finished_folders, new_work_dir, path_exists, remove_folder
 from marketlake.sources import payloads
 from marketlake.sources.lake import read_parquet, read_table, table_path, write_table
 
 BATCH_COLUMN = "landing_batch"
 ID_LEDGER = "_id_ranges"
 BASE_BATCH = "base"
-REPORTS_POINTER = "_reports_current"
+LANDED = "_landed_responses"
+REPORTS = "reports"
+BUCKET_COLUMN = "coin_bucket"
+COIN_BUCKETS = 256
+
+
+def _coin_bucket() -> Column:
+    return F.pmod(F.hash("coin_id"), F.lit(COIN_BUCKETS))
 
 
 class Warehouse:
@@ -46,9 +60,26 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_lake = base_lake
+        self._written: dict[str, list[str]] = {}
 
     def path(self, name: str) -> str:
-        return table_path(self.root, name)
+        """Folder of the newest complete version of table ``name``."""
+        versions = finished_folders(self.spark, f"{self.root}/{name}-v*.parquet")
+        return versions[-1] if versions else table_path(self.root, name)
+
+    def new_version(self, name: str) -> str:
+        """Folder for the next version of ``name``; it counts once its write is complete.
+
+        Versions that this object wrote are removed when two newer ones exist,
+        so readers of the previous version can finish.
+        """
+        versions = finished_folders(self.spark, f"{self.root}/{name}-v*.parquet")
+        number = int(versions[-1].removesuffix(".parquet").rpartition("-v")[2]) + 1 if versions else 1
+        written = self._written.setdefault(name, [])
+        while len(written) > 1:
+            remove_folder(self.spark, written.pop(0))
+        written.append(f"{self.root}/{name}-v{number:09d}.parquet")
+        return written[-1]
 
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
@@ -70,10 +101,27 @@ class Warehouse:
         return read_table(self.spark, self.base_lake or self.root, name)
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace table ``name`` and return a fresh read of it."""
-        write_table(df, self.path(name), partition_by)
+        """Replace table ``name``, which ``df`` may read, and return a fresh read of it."""
+        write_table(df, self.new_version(name), partition_by)
         return self.read(name)
 
+    def write_by_coin(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace table ``name``, stored in coin buckets."""
+        return self.write(df.withColumn(BUCKET_COLUMN, _coin_bucket()), name, [BUCKET_COLUMN])
+
+    def read_coins(self, name: str, coins: DataFrame) -> DataFrame:
+        """All rows of the buckets that hold ``coins``, with their bucket."""
+        # At most COIN_BUCKETS numbers, which prune the folders read.
+        buckets = [r[0] for r in coins.select(_coin_bucket()).distinct().collect()]
+        stored = read_parquet(self.spark, self.path(name), with_coin_bucket(TABLES[name]))
+        return stored.filter(F.col(BUCKET_COLUMN).isin(buckets))
+
+    def replace_coin_rows(self, df: DataFrame, name: str, replaced: DataFrame) -> None:
+        """Put ``df`` in place of the rows whose keys are in ``replaced``, rewriting only their coins' buckets."""
+        kept = self.read_coins(name, replaced).join(replaced, replaced.columns, "left_anti")
+        rows = kept.unionByName(df.withColumn(BUCKET_COLUMN, _coin_bucket()))
+        self.overwrite_partitions(rows, name, [BUCKET_COLUMN])
+
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Replace only the partitions ``df`` has rows for."""
         write_table(df, self.path(name), partition_by, replace_partitions=True)
@@ -130,15 +178,31 @@ class Warehouse:
         return landed
 
 
+def _new_responses(wh: Warehouse, name: str, batch: str) -> DataFrame:
+    """Rows of landing table ``name`` that no earlier batch landed, with their digest ``response``."""
+    rows = wh.read_landing(name)
+    rows = rows.withColumn("response", F.sha2(F.to_json(F.struct(*rows.columns)), 256))
+    landed = read_parquet(wh.spark, f"{wh.root}/{LANDED}", LANDED_RESPONSES)
+    landed = landed.filter((F.col("source") == name) & (F.col("batch") != batch)).select("response")
+    return rows.join(landed, "response", "left_anti")
+
+
+def next_batch(wh: Warehouse) -> str:
+    """Name of the landing batch after the last complete one; a batch that broke off is written again."""
+    landed = read_parquet(wh.spark, f"{wh.root}/{LANDED}", LANDED_RESPONSES)
+    return f"refresh-{landed.agg(F.count_distinct('batch')).first()[0] + 1}"
+
+
 def land_payloads(wh: Warehouse, batch: str) -> DataFrame:
-    """Append the decoded landing tables to the raw logs as landing batch ``batch``.
+    """Append the responses not landed before to the raw logs as landing batch ``batch``.
 
     Returns ``(log, run_id, rows)``: rows appended per raw log and run.
     """
+    new = {name: _new_responses(wh, name, batch) for name in ("price_payloads", "sentiment_payloads", "candle_payloads")}
     landed = {
-        "raw_prices": payloads.land_prices(wh.read_landing("price_payloads"), wh.read_landing("metadata_payloads")),
-        "raw_sentiment": payloads.land_sentiment(wh.read_landing("sentiment_payloads")),
-        "raw_ohlcv": payloads.land_candles(wh.read_landing("candle_payloads"), wh.read_landing("coin_pairs")),
+        "raw_prices": payloads.land_prices(new["price_payloads"], wh.read_landing("metadata_payloads")),
+        "raw_sentiment": payloads.land_sentiment(new["sentiment_payloads"]),
+        "raw_ohlcv": payloads.land_candles(new["candle_payloads"], wh.read_landing("coin_pairs")),
     }
     counts = None
     for name, rows in landed.items():
@@ -146,23 +210,35 @@ def land_payloads(wh: Warehouse, batch: str) -> DataFrame:
         per_run = written.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("log"), "run_id", "rows")
         counts = per_run if counts is None else counts.unionByName(per_run)
+    # Written last: only now does the batch count as landed.
+    done = None
+    for name, rows in new.items():
+        rows = rows.select(F.lit(name).alias("source"), "response", F.lit(batch).alias("batch"))
+        done = rows if done is None else done.unionByName(rows)
+    write_table(done, f"{wh.root}/{LANDED}", ["batch"], replace_partitions=True)
     return counts
 
 
-def publish_reports(wh: Warehouse, top_movers: DataFrame, summary: DataFrame) -> str:
-    """Write both reports into a new version folder, then point readers at it."""
-    version = f"reports-{uuid.uuid4().hex[:12]}"
-    top_movers.write.mode("overwrite").parquet(f"{wh.root}/{version}/rpt_top_movers.parquet")
-    summary.write.mode("overwrite").parquet(f"{wh.root}/{version}/rpt_market_summary.parquet")
-    pointer = wh.spark.createDataFrame([(version,)], "version string")
-    pointer.coalesce(1).write.mode("overwrite").text(f"{wh.root}/{REPORTS_POINTER}")
-    return version
+def publish_reports(wh: Warehouse, top_movers: DataFrame, summary: DataFrame) -> None:
+    """Write both reports into one new folder, so that they appear together."""
+    one_row = F.struct(*[F.col(c) for c in summary.columns]).alias("summary")
+    movers = F.struct(*[F.col(c) for c in top_movers.columns]).alias("mover")
+    both = top_movers.select(movers).unionByName(summary.select(one_row), allowMissingColumns=True)
+    write_table(both.coalesce(1), wh.new_version(REPORTS))
 
 
 def read_report(wh: Warehouse, name: str) -> DataFrame:
     """Current version of report ``name`` (``rpt_top_movers`` or ``rpt_market_summary``)."""
-    version = wh.spark.read.text(f"{wh.root}/{REPORTS_POINTER}").first()[0]
-    return wh.spark.read.schema(TABLES[name]).parquet(f"{wh.root}/{version}/{name}.parquet")
+    part = {"rpt_top_movers": "mover", "rpt_market_summary": "summary"}[name]
+    both = wh.spark.read.parquet(wh.path(REPORTS))
+    return both.filter(F.col(part).isNotNull()).select(f"{part}.*").select(*column_names(TABLES[name]))
+
+
+def _stage(wh: Warehouse, rows: DataFrame, name: str, keys: list[str], refreshed: list[str]) -> DataFrame:
+    """Store staged ``rows``; keys that the warehouse already holds change only their ``refreshed`` columns."""
+    if wh.exists(name):
+        rows = keyed.upsert(wh.read(name), rows, keys, refreshed)
+    return wh.write(rows, name)
 
 
 def refresh(spark: SparkSession, wh: Warehouse, as_of: datetime = config.AS_OF,
@@ -170,21 +246,25 @@ def refresh(spark: SparkSession, wh: Warehouse, as_of: datetime = config.AS_OF,
             run_id: str | None = None) -> DataFrame:
     """Run the whole refresh on ``wh``; returns the written ``agg_daily``.
 
-    With ``run_id`` the refresh records its own audit row, ``FAILED`` (and
-    the error re-raised) when any step fails.
+    ``run_id`` is the scheduler run that the refresh belongs to.  When a step
+    fails, the run is recorded as ``FAILED``, under the batch's name if it has
+    no id, and the error raised.
     """
+    batch = batch or next_batch(wh)
     try:
         if land:
-            land_payloads(wh, batch or f"refresh-{uuid.uuid4().hex[:12]}")
+            land_payloads(wh, batch)
         raw_prices = wh.read_raw("raw_prices")
         raw_sentiment = wh.read_raw("raw_sentiment")
         raw_ohlcv = wh.read_raw("raw_ohlcv")
 
-        stg_prices = wh.write(staging.stage_prices(raw_prices), "stg_prices")
-        stg_ohlcv = wh.write(staging.stage_candles(raw_ohlcv), "stg_ohlcv")
-        dim = wh.write(staging.coin_dimension(stg_prices), "dim_coins")
-        fact = wh.write(staging.daily_bars(stg_ohlcv), "fact_prices", ["coin_id"])
-        agg = wh.write(indicators.daily_indicators(fact), "agg_daily", ["coin_id"])
+        stg_prices = _stage(wh, staging.stage_prices(raw_prices), "stg_prices",
+                            staging.PRICE_KEY, staging.PRICE_REFRESHED)
+        stg_ohlcv = _stage(wh, staging.stage_candles(raw_ohlcv), "stg_ohlcv",
+                           staging.CANDLE_KEY, staging.CANDLE_REFRESHED)
+        dim = _stage(wh, staging.coin_dimension(stg_prices), "dim_coins", ["coin_id"], ["last_updated"])
+        fact = wh.write_by_coin(staging.daily_bars(stg_ohlcv), "fact_prices")
+        agg = wh.write_by_coin(indicators.daily_indicators(fact), "agg_daily")
 
         latest = reports.latest_prices(raw_prices)
         movers = reports.top_movers(agg, dim, as_of)
@@ -198,26 +278,22 @@ def refresh(spark: SparkSession, wh: Warehouse, as_of: datetime = config.AS_OF,
             record_refresh(wh, run_id, as_of, "SUCCESS")
         return wh.read("agg_daily")
     except Exception:
-        if run_id is not None:
-            record_refresh(wh, run_id, as_of, "FAILED")
+        record_refresh(wh, run_id or batch, as_of, "FAILED")
         raise
 
 
 def write_audit(wh: Warehouse, rows: DataFrame) -> DataFrame:
     """Upsert audit rows by run_id, updating status, records and duration and keeping run_at."""
-    current = wh.read("pipeline_audit")
-    merged = keyed.upsert(current, rows, ["run_id"], ["status", "records_fetched", "duration_seconds"])
-    tmp = f"{wh.root}/_pipeline_audit_next-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("overwrite").parquet(tmp)
-    return wh.write(wh.spark.read.schema(TABLES["pipeline_audit"]).parquet(tmp), "pipeline_audit")
+    return wh.write(keyed.upsert(wh.read("pipeline_audit"), rows, ["run_id"],
+                                 ["status", "records_fetched", "duration_seconds"]), "pipeline_audit")
 
 
 def record_refresh(wh: Warehouse, run_id: str, started: datetime, status: str) -> None:
-    """Upsert the audit row of a refresh run with its final status."""
+    """Set the final status of a refresh run, keeping the figures that its audit row already has."""
     row = wh.spark.createDataFrame(
         [(run_id, started, status, 0, None)],
         "run_id string, run_at timestamp_ntz, status string, records_fetched int, duration_seconds double")
-    write_audit(wh, row)
+    wh.write(keyed.upsert(wh.read("pipeline_audit"), row, ["run_id"], ["status"]), "pipeline_audit")
 
 
 def refresh_warehouse(spark: SparkSession, lake_dir: str, as_of: datetime = config.AS_OF,
@@ -227,13 +303,25 @@ def refresh_warehouse(spark: SparkSession, lake_dir: str, as_of: datetime = conf
     return refresh(spark, Warehouse(spark, root, base_lake=lake_dir), as_of, lead_coin)
 
 
+def catch_up_warehouse(spark: SparkSession, lake_dir: str, as_of: datetime = config.AS_OF,
+                       lead_coin: str = config.LEAD_COIN, warehouse_dir: str | None = None) -> DataFrame:
+    """Land everything that piled up during an outage, and update the warehouse in one load.
+
+    A folder without a warehouse first gets the one of the raw logs alone.
+    """
+    wh = Warehouse(spark, warehouse_dir or new_work_dir(spark, "warehouse"), base_lake=lake_dir)
+    if not wh.exists("agg_daily"):
+        refresh(spark, wh, as_of, lead_coin, land=False)
+    return refresh(spark, wh, as_of, lead_coin)
+
+
 # --- incremental indicators ------------------------------------------------
 
 def build_candle_layers(wh: Warehouse, raw_ohlcv: DataFrame) -> DataFrame:
     """Stage candles and build bars and indicators from scratch; returns ``agg_daily``."""
-    stg = wh.write(staging.stage_candles(raw_ohlcv, keep_id=True), "stg_ohlcv_polls", ["coin_id"])
-    fact = wh.write(staging.daily_bars(stg.select(*column_names(TABLES["stg_ohlcv"]))), "fact_prices", ["coin_id"])
-    return wh.write(indicators.daily_indicators(fact), "agg_daily", ["coin_id"])
+    stg = wh.write_by_coin(staging.stage_candles(raw_ohlcv, keep_id=True), "stg_ohlcv_polls")
+    fact = wh.write_by_coin(staging.daily_bars(stg.select(*column_names(TABLES["stg_ohlcv"]))), "fact_prices")
+    return wh.write_by_coin(indicators.daily_indicators(fact), "agg_daily")
 
 
 def apply_candle_batch(wh: Warehouse, new_polls: DataFrame) -> DataFrame:
@@ -241,25 +329,19 @@ def apply_candle_batch(wh: Warehouse, new_polls: DataFrame) -> DataFrame:
 
     A newer poll replaces its whole staged candle.  For every touched coin
     the staged candles, daily bars and the full indicator series are
-    rewritten (a revised bar changes every later EMA and RSI value);
-    partitions of other coins are left as they are.
+    rewritten (a revised bar changes every later EMA and RSI value); rows of
+    other coins stay as they are.
     """
-    spark = wh.spark
     stg_schema = column_names(TABLES["stg_ohlcv"])
-    polls = new_polls.filter(F.col("coin_id").isNotNull())
+    polls = staging.valid_polls(new_polls)
     touched = polls.select("coin_id").distinct()
-    current = wh.read("stg_ohlcv_polls")
-    current = current.join(touched, "coin_id", "left_semi").select(*stg_schema, F.col("poll_id").alias("id"))
-    incoming = polls.select(*stg_schema, "id")
-    restaged = staging.stage_candles(current.unionByName(incoming).withColumn("run_id", F.lit(None).cast("string")),
-                                     keep_id=True)
-    scratch = f"{wh.root}/_restaged-{uuid.uuid4().hex[:8]}"
-    write_table(restaged, scratch, ["coin_id"])
-    restaged = read_parquet(spark, scratch, TABLES["stg_ohlcv_polls"])
-    wh.overwrite_partitions(restaged, "stg_ohlcv_polls", ["coin_id"])
-
-    fact = staging.daily_bars(restaged.select(*stg_schema))
-    wh.overwrite_partitions(fact, "fact_prices", ["coin_id"])
-    fact = spark.read.schema(TABLES["fact_prices"]).parquet(wh.path("fact_prices")).join(touched, "coin_id", "left_semi")
-    wh.overwrite_partitions(indicators.daily_indicators(fact), "agg_daily", ["coin_id"])
+    current = wh.read_coins("stg_ohlcv_polls", touched).join(touched, "coin_id", "left_semi")
+    known = current.select(*stg_schema, F.col("poll_id").alias("id"))
+    restaged = staging.stage_candles(known.unionByName(polls.select(*stg_schema, "id")), keep_id=True)
+    wh.replace_coin_rows(restaged, "stg_ohlcv_polls", touched)
+    for source, name, derive in (
+            ("stg_ohlcv_polls", "fact_prices", lambda stg: staging.daily_bars(stg.select(*stg_schema))),
+            ("fact_prices", "agg_daily", indicators.daily_indicators)):
+        rows = wh.read_coins(source, touched).join(touched, "coin_id", "left_semi")
+        wh.replace_coin_rows(derive(rows), name, touched)
     return wh.read("agg_daily")

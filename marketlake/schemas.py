@@ -93,8 +93,10 @@ PIPELINE_AUDIT = _struct(
 
 # Internal bookkeeping of warehouses and streaming sinks.
 ID_RANGES = _struct(("log", _S), ("batch", _S), ("first_id", _L), ("last_id", _L))
+LANDED_RESPONSES = _struct(("source", _S), ("response", _S), ("batch", _S))
 RUN_COUNTS = _struct(("run_id", _S), ("records", _L), ("batch", _I))
 COUNTED_IDS = _struct(("run_id", _S), ("log", _I), ("id", _L), ("fetched_date", _DATE), ("batch", _I))
+AUDIT_DATED = T.StructType(PIPELINE_AUDIT.fields + [T.StructField("run_date", _DATE, True)])
 STG_OHLCV_STATE = T.StructType(STG_OHLCV.fields + [
     T.StructField("last_ts", _TS, True), T.StructField("last_id", _L, True),
     T.StructField("candle_date", _DATE, True)])
@@ -104,6 +106,10 @@ STG_OHLCV_POLLS_DATED = T.StructType(STG_OHLCV.fields + [
     T.StructField("poll_id", _L, True), T.StructField("candle_date", _DATE, True)])
 
 
+def with_coin_bucket(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("coin_bucket", _I, True)])
+
+
 def with_landing_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("landing_batch", _S, True)])
 
@@ -128,6 +134,7 @@ TABLES = {
     "rpt_top_movers": RPT_TOP_MOVERS,
     "rpt_market_summary": RPT_MARKET_SUMMARY,
     "pipeline_audit": PIPELINE_AUDIT,
+    "latest_sentiment": RAW_SENTIMENT,
 }
 
 

@@ -58,13 +58,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     Partitioned writes are preceded by a ``rebalance`` hint on the partition
     columns: adaptive execution then sizes the output files and splits an
     oversized partition instead of leaving one small file per task and
-    partition value.
+    partition value.  With ``replace_partitions``, ``df`` may read the table it
+    is written to: the old partitions are replaced only after all rows are
+    written.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
-    if replace_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = df.write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic" if replace_partitions else "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

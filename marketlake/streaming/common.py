@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.schemas import TABLES
 from marketlake.session import path_exists
-from marketlake.sources.lake import read_parquet, write_table
+from marketlake.sources.lake import read_parquet
 
 
 def run_stream(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
@@ -41,22 +41,6 @@ def read_sink(spark: SparkSession, path: str, name: str | None = None, schema: s
     return read_parquet(spark, path, struct).select(*[F.col(f.name).cast(f.dataType) for f in struct.fields])
 
 
-def rewrite_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_cols: list[str],
-                       scratch_root: str, reads_target: bool = True) -> None:
-    """Replace the partitions of ``path`` that ``rows`` covers with ``rows``.
-
-    When ``rows`` is derived from the same table (``reads_target``), it is
-    first written to a scratch folder and read back, so the dynamic partition
-    overwrite never reads the files it replaces.  Rerunning with the same
-    rows gives the same table.
-    """
-    if reads_target:
-        scratch = f"{scratch_root}/_scratch-{uuid.uuid4().hex[:12]}"
-        write_table(rows, scratch, partition_cols)
-        rows = read_parquet(spark, scratch, rows.schema)
-    write_table(rows, path, partition_cols, replace_partitions=True)
-
-
 def replace_small_table(spark: SparkSession, path: str, rows: DataFrame, scratch_root: str) -> None:
     """Replace a small, unpartitioned table whose new content may read the old one."""
     scratch = f"{scratch_root}/_scratch-{uuid.uuid4().hex[:12]}"

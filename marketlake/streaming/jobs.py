@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import audit, keyed, reports, staging
 from marketlake.plans.warehouse import Warehouse
-from marketlake.schemas import COUNTED_IDS, STG_OHLCV, STG_OHLCV_POLLS_DATED, TABLES, column_names
+from marketlake.schemas import (
+    AUDIT_DATED, COUNTED_IDS, RUN_COUNTS, STG_OHLCV, STG_OHLCV_POLLS_DATED, TABLES, column_names)
 from marketlake.session import new_work_dir, path_exists
 from marketlake.sources import payloads
 from marketlake.sources.lake import read_parquet, read_table, stream_table, write_table
-from marketlake.streaming.common import (
-    read_sink, replace_small_table, rewrite_partitions, run_stream,
-)
+from marketlake.streaming.common import read_sink, replace_small_table, run_stream
 
 CANDLE_DATE = "candle_date"
 LANDED_CANDLE_COLUMNS = [c for c in column_names(TABLES["raw_ohlcv"]) if c != "id"]
@@ -59,7 +58,7 @@ def stream_land_candles(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 # --- staged candles and daily bars -----------------------------------------
 
-def merge_candle_polls(spark: SparkSession, stg_sink: str, polls: DataFrame, scratch: str) -> list:
+def merge_candle_polls(spark: SparkSession, stg_sink: str, polls: DataFrame) -> list:
     """Newest-poll-wins merge of raw polls into staged candles partitioned by candle date.
 
     Only the candle dates the polls touch are read and rewritten.  Returns
@@ -78,7 +77,7 @@ def merge_candle_polls(spark: SparkSession, stg_sink: str, polls: DataFrame, scr
     else:
         both = batch_best.select(*stg_cols)
     merged = keyed.latest_by(both, staging.CANDLE_KEY, keyed.newest_first("fetched_at", "poll_id"))
-    rewrite_partitions(spark, stg_sink, merged, [CANDLE_DATE], scratch)
+    write_table(merged, stg_sink, [CANDLE_DATE], replace_partitions=True)
     return dates
 
 
@@ -93,16 +92,15 @@ def stage_candles_stream(spark: SparkSession, lake_dir: str, stg_sink: str, chec
     bars from the merged staged candles of that date.
     """
     source = stream_table(spark, lake_dir, "raw_ohlcv", max_files_per_trigger)
-    scratch = f"{stg_sink}_work"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        dates = merge_candle_polls(spark, stg_sink, batch, scratch)
+        dates = merge_candle_polls(spark, stg_sink, batch)
         batch.unpersist()
         if fact_sink and dates:
             staged = read_parquet(spark, stg_sink, STG_OHLCV_POLLS_DATED).filter(F.col(CANDLE_DATE).isin(dates))
             bars = staging.daily_bars(staged.select(*column_names(STG_OHLCV)))
-            rewrite_partitions(spark, fact_sink, bars, ["price_date"], scratch, reads_target=False)
+            write_table(bars, fact_sink, ["price_date"], replace_partitions=True)
 
     return run_stream(source, apply, checkpoint, once=once)
 
@@ -183,9 +181,11 @@ def run_audit_stream(spark: SparkSession, lake_dir: str, ids_sink: str, audit_si
 
     Ids already counted are kept in ``ids_sink``, a table of (log, id, run_id)
     partitioned by fetch date.  A re-landed copy repeats its row, fetch time
-    included, so each batch only reads the dates it touches to drop copies,
-    and recounts the runs it touched from those same partitions.  The work
-    per batch is bounded by the touched dates, not by the whole history.
+    included, so each batch only reads the dates it touches to drop copies.
+    Its new ids are counted per run and stored as the batch's own counts; a
+    run's total adds up its counts over all batches, whatever their dates.
+    The audit is partitioned by the date a run started, and only the dates of
+    touched runs are rewritten.
     """
     logs = None
     for tag, name in enumerate(("raw_prices", "raw_sentiment", "raw_ohlcv")):
@@ -194,7 +194,11 @@ def run_audit_stream(spark: SparkSession, lake_dir: str, ids_sink: str, audit_si
         logs = s if logs is None else logs.unionByName(s)
     logs = logs.filter(F.col("run_id").isNotNull() & F.col("id").isNotNull())
     dag_runs = read_table(spark, lake_dir, "dag_runs")
-    scratch = f"{ids_sink}_work"
+    counts_sink = f"{ids_sink}_per_run"
+
+    def _store(rows: DataFrame) -> None:
+        write_table(rows.withColumn("run_date", F.to_date("run_at")), audit_sink, ["run_date"],
+                    replace_partitions=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -215,18 +219,23 @@ def run_audit_stream(spark: SparkSession, lake_dir: str, ids_sink: str, audit_si
             ids = ids.join(seen, ["log", "id"], "left_anti")
         write_table(ids.withColumn("batch", F.lit(batch_id)), ids_sink, ["fetched_date", "batch"],
                     replace_partitions=True)
+        new = read_parquet(spark, ids_sink, COUNTED_IDS).filter(
+            F.col("fetched_date").isin(dates) & (F.col("batch") == batch_id))
+        write_table(new.groupBy("run_id", "batch").agg(F.count(F.lit(1)).alias("records")), counts_sink, ["batch"],
+                    replace_partitions=True)
         touched = batch.select("run_id").distinct()
-        counted = (read_parquet(spark, ids_sink, COUNTED_IDS).filter(F.col("fetched_date").isin(dates))
-                   .join(touched, "run_id", "left_semi")
-                   .groupBy("run_id").agg(F.count(F.lit(1)).alias("records")))
-        if not path_exists(spark, audit_sink):
+        totals = (read_parquet(spark, counts_sink, RUN_COUNTS).join(touched, "run_id", "left_semi")
+                  .groupBy("run_id").agg(F.sum("records").alias("records")))
+        if batch_id == 0 or not path_exists(spark, audit_sink):
             # First batch: every scheduler run gets its row, with 0 when it added nothing.
-            replace_small_table(spark, audit_sink, audit.run_audit(dag_runs, counted), scratch)
+            _store(audit.run_audit(dag_runs, totals))
             return
-        rows = audit.run_audit(dag_runs.join(touched, "run_id", "left_semi"), counted)
-        existing = read_sink(spark, audit_sink, "pipeline_audit")
-        merged = keyed.upsert(existing, rows, ["run_id"], ["status", "records_fetched", "duration_seconds"])
-        replace_small_table(spark, audit_sink, merged, scratch)
+        rows = audit.run_audit(dag_runs.join(touched, "run_id", "left_semi"), totals)
+        # The start dates of touched runs: a short list that prunes the partitions read.
+        started = [r[0] for r in rows.select(F.to_date("run_at")).distinct().collect()]
+        existing = read_parquet(spark, audit_sink, AUDIT_DATED).filter(F.col("run_date").isin(started))
+        _store(keyed.upsert(existing.drop("run_date"), rows, ["run_id"],
+                            ["status", "records_fetched", "duration_seconds"]))
 
     return run_stream(logs, apply, checkpoint, once=once)
 

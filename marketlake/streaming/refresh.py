@@ -12,7 +12,7 @@ landing rows, and each micro-batch is applied in ``foreachBatch``:
    the staged tables are rewritten;
 3. re-roll the daily bars of touched dates and recompute the whole
    indicator series of touched coins (a revised bar changes every later EMA
-   and RSI value); other coins' partitions stay;
+   and RSI value); other coins' rows stay;
 4. refresh the dimension, publish both reports together and upsert the audit.
 
 Late rows are never dropped; there is no watermark.  Staged tables keep the
@@ -32,10 +32,10 @@ from marketlake.operators import audit, indicators, keyed, reports, staging
 from marketlake.plans.warehouse import Warehouse, publish_reports, write_audit
 from marketlake.schemas import RUN_COUNTS as RUN_COUNTS_SCHEMA
 from marketlake.schemas import STG_OHLCV, STG_OHLCV_STATE, STG_PRICES, STG_PRICES_STATE, TABLES, column_names
-from marketlake.session import new_work_dir
+from marketlake.session import finished_folders, new_work_dir
 from marketlake.sources import payloads
 from marketlake.sources.lake import read_parquet, read_table, stream_table, write_table
-from marketlake.streaming.common import replace_small_table, rewrite_partitions, run_stream
+from marketlake.streaming.common import run_stream
 
 CANDLE_STATE = "stg_ohlcv_state"
 PRICE_STATE = "stg_prices_state"
@@ -64,7 +64,7 @@ def _of(batch: DataFrame, name: str) -> DataFrame:
 # --- state tables ----------------------------------------------------------
 
 RUN_COUNTS = "_run_counts"
-SENTIMENT_LATEST = "_sentiment_latest"
+FIRST_LOAD = "_first_load_done"
 BOOTSTRAP_BATCH = -1
 
 
@@ -96,17 +96,17 @@ def bootstrap(wh: Warehouse, as_of: datetime, lead_coin: str) -> None:
     write_table(prices, wh.path(PRICE_STATE), ["fetched_date"])
     wh.write(staging.coin_dimension(_staged_prices(wh)), "dim_coins")
     fact = staging.daily_bars(_staged_candles(wh))
-    write_table(fact, wh.path("fact_prices"), ["price_date"])
-    agg = indicators.daily_indicators(wh.read("fact_prices"))
-    write_table(agg, wh.path("agg_daily"), ["coin_id"])
+    fact = wh.write_by_coin(fact, "fact_prices")
+    wh.write_by_coin(indicators.daily_indicators(fact), "agg_daily")
 
     # Bookkeeping: per-run row counts and the newest reading.
     counts = audit.records_per_run(raw["raw_prices"], raw["raw_sentiment"], raw["raw_ohlcv"])
     _write_batch_rows(wh, counts, RUN_COUNTS, BOOTSTRAP_BATCH)
-    latest = reports.latest_sentiment(raw["raw_sentiment"])
-    latest.write.mode("overwrite").parquet(f"{wh.root}/{SENTIMENT_LATEST}")
+    wh.write(reports.latest_sentiment(raw["raw_sentiment"]), "latest_sentiment")
     _reports(wh, as_of, lead_coin)
     _audit(wh, wh.read_landing("dag_runs"), None)
+    # Written last: a start that finds no finished marker does the first load again.
+    write_table(spark.range(1), f"{wh.root}/{FIRST_LOAD}")
 
 
 def _staged_candles(wh: Warehouse) -> DataFrame:
@@ -133,9 +133,8 @@ def _reports(wh: Warehouse, as_of: datetime, lead_coin: str) -> None:
     """
     state = _price_state_table(wh)
     latest = keyed.latest_by(state, ["coin_id"], keyed.newest_first("fetched_date"))
-    sentiment = wh.spark.read.schema(TABLES["raw_sentiment"]).parquet(f"{wh.root}/{SENTIMENT_LATEST}")
     movers = reports.top_movers(wh.read("agg_daily"), wh.read("dim_coins"), as_of)
-    summary = reports.market_summary(reports.market_figures(latest, sentiment, lead_coin), as_of)
+    summary = reports.market_summary(reports.market_figures(latest, wh.read("latest_sentiment"), lead_coin), as_of)
     publish_reports(wh, movers, summary)
 
 
@@ -155,10 +154,8 @@ def _audit(wh: Warehouse, dag_runs: DataFrame, touched_runs: DataFrame | None) -
 def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: DataFrame,
                         dag_runs: DataFrame, as_of: datetime, lead_coin: str) -> None:
     """Apply one micro-batch of landing rows: land, stage, model, report and audit what it touched."""
-    spark = wh.spark
-    scratch = f"{wh.root}/_work"
     batch = batch.persist()
-    run_first = keyed.broadcast_if_small(batch.groupBy("run_id").agg(F.min("fetched_at").alias("run_first_ts")))
+    run_first = batch.groupBy("run_id").agg(F.min("fetched_at").alias("run_first_ts"))
 
     tag = f"stream-{batch_id}"
     candles = wh.land_rows(payloads.land_candles(_of(batch, "candle_payloads"), pairs), "raw_ohlcv", tag)
@@ -173,9 +170,7 @@ def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: D
     _write_batch_rows(wh, counts.groupBy("run_id").agg(F.sum("records").alias("records")), RUN_COUNTS, batch_id)
 
     # Staged candles, bars and indicators of what the batch touched.
-    incoming = candles.filter(F.col("coin_id").isNotNull() & F.col("exchange").isNotNull()
-                              & F.col("interval").isNotNull() & F.col("candle_ts").isNotNull())
-    incoming = incoming.join(run_first, "run_id", "left")
+    incoming = staging.valid_polls(candles).join(run_first, "run_id", "left")
     # The dates a batch touches: a short list that prunes the partitions read.
     dates = [r[0] for r in incoming.select(F.to_date("candle_ts")).distinct().collect()]
     if dates:
@@ -184,14 +179,14 @@ def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: D
                                        staging.CANDLE_REFRESHED, RUN_ORDER)
         merged = merged.select(*column_names(STG_OHLCV), "last_ts", "last_id",
                                F.to_date("candle_ts").alias("candle_date"))
-        rewrite_partitions(spark, wh.path(CANDLE_STATE), merged, ["candle_date"], scratch)
+        write_table(merged, wh.path(CANDLE_STATE), ["candle_date"], replace_partitions=True)
         staged = _candle_state_table(wh).filter(F.col("candle_date").isin(dates))
-        bars = staging.daily_bars(staged.select(*column_names(STG_OHLCV)))
-        rewrite_partitions(spark, wh.path("fact_prices"), bars, ["price_date"], scratch, reads_target=False)
+        days = incoming.select("coin_id", F.to_date("candle_ts").alias("price_date")).distinct()
+        bars = staging.daily_bars(staged.select(*column_names(STG_OHLCV))).join(days, days.columns, "left_semi")
+        wh.replace_coin_rows(bars, "fact_prices", days)
         touched = incoming.select("coin_id").distinct()
-        fact = wh.read("fact_prices").join(touched, "coin_id", "left_semi")
-        rewrite_partitions(spark, wh.path("agg_daily"), indicators.daily_indicators(fact), ["coin_id"], scratch,
-                           reads_target=False)
+        fact = wh.read_coins("fact_prices", touched).join(touched, "coin_id", "left_semi")
+        wh.replace_coin_rows(indicators.daily_indicators(fact), "agg_daily", touched)
 
     # Staged prices and the coin dimension.
     incoming_p = staging.with_fetched_date(prices.filter(F.col("coin_id").isNotNull())).join(run_first, "run_id", "left")
@@ -202,16 +197,15 @@ def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: D
         merged = staging.merge_partial(current, incoming_p, staging.PRICE_KEY, PRICE_FROZEN,
                                        staging.PRICE_REFRESHED, RUN_ORDER)
         merged = merged.select(*column_names(STG_PRICES), "last_ts", "last_id")
-        rewrite_partitions(spark, wh.path(PRICE_STATE), merged, ["fetched_date"], scratch)
-        coins = incoming_p.select("coin_id").distinct()
-        newest = staging.coin_dimension(_staged_prices(wh).join(coins, "coin_id", "left_semi"))
-        dim = keyed.upsert(wh.read("dim_coins"), newest, ["coin_id"], ["last_updated"])
-        replace_small_table(spark, wh.path("dim_coins"), dim, scratch)
+        write_table(merged, wh.path(PRICE_STATE), ["fetched_date"], replace_partitions=True)
+        # A new coin is stored by the first run that has it; later runs change only last_updated.
+        first = keyed.latest_by(incoming_p, ["coin_id"], [*RUN_ORDER, *keyed.newest_first("fetched_at", "id")])
+        newest = staging.coin_dimension(_staged_prices(wh).join(first, "coin_id", "left_semi"))
+        coins = newest.drop("symbol", "name").join(first.select("coin_id", "symbol", "name"), "coin_id")
+        wh.write(keyed.upsert(wh.read("dim_coins"), coins, ["coin_id"], ["last_updated"]), "dim_coins")
 
     # Newest reading, both reports and the audit of the runs in this batch.
-    old = spark.read.schema(TABLES["raw_sentiment"]).parquet(f"{wh.root}/{SENTIMENT_LATEST}")
-    replace_small_table(spark, f"{wh.root}/{SENTIMENT_LATEST}",
-                        reports.latest_sentiment(old.unionByName(sentiment)), scratch)
+    wh.write(reports.latest_sentiment(wh.read("latest_sentiment").unionByName(sentiment)), "latest_sentiment")
     _reports(wh, as_of, lead_coin)
     _audit(wh, dag_runs, run_first.select("run_id"))
     batch.unpersist()
@@ -222,7 +216,7 @@ def refresh_stream_job(spark: SparkSession, lake_dir: str, warehouse_dir: str, c
                        max_files_per_trigger: int | None = None, once: bool = True):
     """Bootstrap the warehouse from the raw logs (first start only), then follow the landing stream."""
     wh = Warehouse(spark, warehouse_dir, base_lake=lake_dir)
-    if not wh.exists(CANDLE_STATE):
+    if not finished_folders(spark, f"{wh.root}/{FIRST_LOAD}"):
         bootstrap(wh, as_of, lead_coin)
     pairs = read_table(spark, lake_dir, "coin_pairs")
     dag_runs = read_table(spark, lake_dir, "dag_runs")

@@ -51,7 +51,7 @@ def test_top_k_reports_avoid_a_global_sort(spark, lake):
     assert "TakeOrderedAndProject" in _plan(dashboard.latest_sentiment(spark, lake))
 
 
-def test_pair_lookup_is_broadcast_after_its_size_check(spark, lake):
+def test_small_pair_lookup_needs_no_shuffle_of_candles(spark, lake):
     from marketlake.plans import jobs
 
     plan = _plan(jobs.land_candle_payloads(spark, lake))

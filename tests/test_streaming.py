@@ -3,17 +3,21 @@
 import os
 import random
 import tempfile
+from datetime import datetime
 
 import duckdb
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.operators import staging
+from marketlake.schemas import TABLES
 from marketlake.plans import dashboard, jobs
 from marketlake.sources import payloads
 from marketlake.sources.lake import read_table
 from marketlake.streaming import jobs as streams
+from marketlake.streaming.common import read_sink
 from marketlake.streaming.refresh import CANDLE_STATE, refresh_stream_job
 from marketlake.plans.warehouse import Warehouse
 
@@ -97,7 +101,7 @@ def test_latest_rows_and_audit_over_batches(spark, small_lake):
     streams.latest_sentiment_stream(spark, work, f"{work}/ls", f"{work}/c2", max_files_per_trigger=1)
     _same(spark.read.parquet(f"{work}/ls"), dashboard.latest_sentiment(spark, small_lake))
     streams.run_audit_stream(spark, work, f"{work}/ids", f"{work}/audit", f"{work}/c3", max_files_per_trigger=1)
-    _same(spark.read.parquet(f"{work}/audit"), jobs.log_run_audit(spark, small_lake))
+    _same(read_sink(spark, f"{work}/audit", "pipeline_audit"), jobs.log_run_audit(spark, small_lake))
 
 
 def _expected_final_candles(lake: str) -> pd.DataFrame:
@@ -167,7 +171,7 @@ def test_audit_counts_copies_once_across_batches(spark, odd_lake):
     raw = pq.read_table(f"{odd_lake}/raw_ohlcv.parquet").to_pandas()
     assert raw["id"].duplicated().any()
     streams.run_audit_stream(spark, work, f"{work}/ids", f"{work}/audit", f"{work}/ckpt", max_files_per_trigger=1)
-    _same(spark.read.parquet(f"{work}/audit"), jobs.log_run_audit(spark, odd_lake))
+    _same(read_sink(spark, f"{work}/audit", "pipeline_audit"), jobs.log_run_audit(spark, odd_lake))
 
 
 def _split_landing_by_runs(src_lake, dst_dir, parts):
@@ -221,3 +225,39 @@ def test_refresh_stream_over_run_batches_with_restart(spark, small_lake):
     raw = wh.read("raw_ohlcv")
     assert raw.select("id").distinct().count() == raw.count()
     assert_same_rows(wh.read("agg_daily").toPandas(), duckdb_result(small_lake, STREAM_WAREHOUSE_INDICATORS))
+
+
+def test_run_over_midnight_counts_in_full(spark):
+    """A run whose rows carry two dates and arrive in two batches counts both (rows made up for the test)."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    times = [datetime(2026, 10, 1, 23, 59, 50), datetime(2026, 10, 2, 0, 0, 10)]
+    schemas = {n: TABLES[n] for n in ("raw_prices", "raw_ohlcv", "raw_sentiment", "dag_runs")}
+    spark.createDataFrame([("r", times[0], times[1], "success")],
+                          "run_id string, started_at timestamp_ntz, ended_at timestamp_ntz, state string").select(
+        *[F.col(f.name) if f.name in ("run_id", "started_at", "ended_at", "state") else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in schemas["dag_runs"].fields]).write.parquet(f"{work}/dag_runs.parquet")
+    for name in ("raw_prices", "raw_ohlcv"):
+        spark.createDataFrame([], schemas[name]).write.parquet(f"{work}/{name}.parquet")
+    for i, at in enumerate(times):
+        row = spark.createDataFrame([(i + 1, "r", 40, "Fear", at)],
+                                    "id bigint, run_id string, value int, value_classification string, fetched_at timestamp_ntz")
+        row.select(*[F.col(f.name).cast(f.dataType) for f in schemas["raw_sentiment"].fields]).write.mode(
+            "append").parquet(f"{work}/raw_sentiment.parquet")
+        streams.run_audit_stream(spark, work, f"{work}/ids", f"{work}/audit", f"{work}/ckpt")
+    row = read_sink(spark, f"{work}/audit", "pipeline_audit").first()
+    assert (row.run_id, row.records_fetched, row.duration_seconds) == ("r", 2, 20.0)
+
+
+def test_first_load_that_broke_off_is_done_again(spark, small_lake, monkeypatch):
+    from marketlake.streaming import refresh as streaming_refresh
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with monkeypatch.context() as broken:
+        broken.setattr(streaming_refresh, "publish_reports", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh_stream_job(spark, small_lake, f"{work}/wh", f"{work}/ckpt")
+    refresh_stream_job(spark, small_lake, f"{work}/wh", f"{work}/ckpt")
+    from marketlake.plans.reference_sql import STREAM_WAREHOUSE_INDICATORS
+    from tests.compare import assert_same_rows, duckdb_result
+    assert_same_rows(Warehouse(spark, f"{work}/wh").read("agg_daily").toPandas(),
+                     duckdb_result(small_lake, STREAM_WAREHOUSE_INDICATORS))

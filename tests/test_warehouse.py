@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import indicators, staging
-from marketlake.plans import jobs
-from marketlake.plans.warehouse import Warehouse, read_report, refresh
-from tests.compare import assert_same_rows
+from marketlake.plans import jobs, warehouse
+from marketlake.plans.reference_sql import WAREHOUSE_INDICATORS
+from marketlake.plans.warehouse import Warehouse, catch_up_warehouse, read_report, refresh
+from tests.compare import assert_same_rows, duckdb_result
 
 
 @pytest.fixture(scope="module")
@@ -33,8 +34,15 @@ def test_refresh_builds_every_layer_and_reruns_stably(spark, small_lake):
     summary = read_report(wh, "rpt_market_summary").toPandas()
     assert 0 < len(movers) <= 10 and len(summary) == 1
 
-    second = refresh(spark, Warehouse(spark, wh.root, base_lake=small_lake), land=False).toPandas()
+    # A second refresh finds nothing new: raw logs, rows and counts stay.
+    again = Warehouse(spark, wh.root, base_lake=small_lake)
+    counts = wh.read("pipeline_audit").toPandas()
+    some_run = counts[counts.records_fetched > 0].iloc[0]
+    second = refresh(spark, again, run_id=some_run.run_id).toPandas()
     assert_same_rows(first, second)
+    assert again.read("raw_ohlcv").count() == landed.count()
+    kept = again.read("pipeline_audit").filter(F.col("run_id") == some_run.run_id).first()
+    assert (kept.status, kept.records_fetched) == ("SUCCESS", some_run.records_fetched)
 
 
 def test_failed_refresh_is_audited_and_raised(spark, small_lake):
@@ -45,6 +53,25 @@ def test_failed_refresh_is_audited_and_raised(spark, small_lake):
     assert row is not None and row.status == "FAILED"
 
 
+def test_catching_up_updates_known_candles_in_part(spark, small_lake):
+    from marketlake.plans.reference_sql import CATCH_UP_INDICATORS
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = catch_up_warehouse(spark, small_lake, warehouse_dir=root).toPandas()
+    assert_same_rows(got, duckdb_result(small_lake, CATCH_UP_INDICATORS))
+
+
+@pytest.mark.parametrize("step", ["_stage", "publish_reports", "write_audit"])
+def test_refresh_after_a_stop_ends_with_the_same_tables(spark, small_lake, monkeypatch, step):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), base_lake=small_lake)
+    with monkeypatch.context() as broken:
+        broken.setattr(warehouse, step, lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh(spark, wh)
+    got = refresh(spark, Warehouse(spark, wh.root, base_lake=small_lake))
+    assert_same_rows(got.toPandas(), duckdb_result(small_lake, WAREHOUSE_INDICATORS))
+
+
 def test_incremental_batch_rewrites_only_touched_coins(spark, lake):
     from marketlake.plans.warehouse import apply_candle_batch, build_candle_layers
     from marketlake.sources.lake import read_table
