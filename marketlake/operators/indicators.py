@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.operators.recursive import ADDED_COLUMNS, ema_rsi_per_coin
+from marketlake.operators.recursive import ADDED_COLUMNS, MACD_COLUMNS, ema_rsi_per_coin, macd_per_coin
+from marketlake.operators.signals import with_signals
 from marketlake.schemas import AGG_DAILY, column_names
 
 SMA_WINDOW = 7
@@ -102,16 +103,45 @@ def rolling_indicators(fact_prices: DataFrame) -> DataFrame:
     ).drop("_vwap_raw")
 
 
+def _per_coin(rows: DataFrame, added: tuple[str, ...], compute) -> DataFrame:
+    """``rows`` with double columns ``added`` that ``compute`` derives from one coin's rows in date order."""
+    schema = T.StructType(list(rows.schema.fields) + [T.StructField(name, T.DoubleType(), True) for name in added])
+    return rows.groupBy("coin_id").applyInPandas(compute, schema)
+
+
 def daily_indicators(fact_prices: DataFrame) -> DataFrame:
     """``agg_daily`` rows for every usable bar of ``fact_prices``."""
-    native = rolling_indicators(fact_prices)
     # The windows leave rows hash-partitioned and sorted by coin and date, which
     # is exactly what the grouped pandas pass needs, so it adds no exchange.
-    schema = T.StructType(list(native.schema.fields)
-                          + [T.StructField(name, T.DoubleType(), True) for name in ADDED_COLUMNS])
-    out = native.groupBy("coin_id").applyInPandas(ema_rsi_per_coin, schema)
-    return out.select(
+    return _per_coin(rolling_indicators(fact_prices), ADDED_COLUMNS, ema_rsi_per_coin).select(
         "*",
         F.lit(None).cast("double").alias("market_cap_dominance_pct"),
         F.lit(None).cast("int").alias("fear_greed_score"),
     ).select(*column_names(AGG_DAILY))
+
+
+def macd(fact_prices: DataFrame) -> DataFrame:
+    """Moving-average convergence of every usable bar: the fast minus the slow average, its signal and their gap."""
+    bars = prepare_bars(fact_prices).select("coin_id", "date", "close_price")
+    return _per_coin(bars, MACD_COLUMNS, macd_per_coin).drop("close_price")
+
+
+def signal_backtest(fact_prices: DataFrame, horizons: tuple[int, ...] = (1, 7)) -> DataFrame:
+    """How prices moved after each trading signal, over all coins and days.
+
+    A forward return compares a row's close with the close ``horizon`` rows
+    later; rows without a later row or with a close of 0 or less do not count.
+    """
+    w = Window.partitionBy("coin_id").orderBy("date")
+    close = F.col("close_price")
+    ahead = [F.when(close > 0, F.try_divide(F.lead(close, n).over(w), close) * 100.0 - 100.0).alias(f"ahead_{n}")
+             for n in horizons]
+    rows = _per_coin(rolling_indicators(fact_prices).select("*", *ahead), ADDED_COLUMNS, ema_rsi_per_coin)
+    seen = F.array(*[F.struct(F.lit(signal).alias("signal"), F.col(signal).alias("label"), F.lit(n).alias("horizon"),
+                              F.col(f"ahead_{n}").alias("change"))
+                     for signal in ("rsi_signal", "volatility_level", "volume_status", "band_label") for n in horizons])
+    return (with_signals(rows).select(F.inline(seen)).filter(F.col("change").isNotNull())
+            .groupBy("signal", "label", "horizon").agg(
+                F.count(F.lit(1)).alias("observations"),
+                F.avg("change").alias("avg_return_pct"),
+                (F.count_if(F.col("change") > 0) * 100.0 / F.count(F.lit(1))).alias("positive_pct")))

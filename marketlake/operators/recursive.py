@@ -18,6 +18,10 @@ RSI_WINDOW = 14
 
 ADDED_COLUMNS = ("ema_7", "rsi_14")
 
+# Spans of the moving-average convergence: fast, slow and signal.
+MACD_SPANS = (12, 26, 9)
+MACD_COLUMNS = ("macd", "macd_signal", "macd_diff")
+
 
 def ema_series(close: pd.Series, span: int = EMA_SPAN) -> pd.Series:
     """``e[0] = x[0]``, then ``e += (x - e) * 2 / (span + 1)``."""
@@ -45,4 +49,14 @@ def ema_rsi_per_coin(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf
 
 
+def macd_per_coin(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One coin's rows in date order with the moving-average convergence columns appended."""
+    pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
+    fast, slow, signal = MACD_SPANS
+    pdf["macd"] = ema_series(pdf["close_price"], fast) - ema_series(pdf["close_price"], slow)
+    pdf["macd_signal"] = ema_series(pdf["macd"], signal)
+    pdf["macd_diff"] = pdf["macd"] - pdf["macd_signal"]
+    return pdf
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

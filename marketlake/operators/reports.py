@@ -273,3 +273,34 @@ def coin_rank_history(metadata: DataFrame) -> DataFrame:
         "coin_id", "date", "symbol", "name", "category", "rank",
         prev.alias("previous_rank"), (prev - F.col("rank")).alias("rank_change"),
     )
+
+
+def sector_report(latest: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Market cap, volume and cap-weighted price change per coin category.
+
+    A coin's category is that of its newest metadata, ``Unknown`` without any.
+    """
+    newest = latest_by(metadata, ["coin_id"], [F.col("fetched_at").desc_nulls_last(), F.col("category")])
+    coins = latest.join(newest.select("coin_id", "category"), "coin_id", "left").select(
+        F.coalesce("category", F.lit("Unknown")).alias("category"), "market_cap_usd", "volume_24h_usd",
+        "price_change_24h_pct")
+    weight = F.when(F.col("price_change_24h_pct").isNotNull(), F.col("market_cap_usd"))
+    weights = F.sum(weight)
+    return coins.groupBy("category").agg(
+        F.count(F.lit(1)).alias("coins"),
+        F.sum("market_cap_usd").alias("total_market_cap"),
+        F.sum("volume_24h_usd").alias("total_volume_24h"),
+        F.try_divide(F.sum(weight * F.col("price_change_24h_pct")), weights).alias("price_change_24h_pct"),
+    )
+
+
+def daily_context(bar_days: DataFrame, stg_prices: DataFrame, raw_sentiment: DataFrame) -> DataFrame:
+    """Per coin and day of a bar: market cap, share of that day's total cap and the day's newest sentiment score."""
+    caps = stg_prices.select("coin_id", F.col("fetched_date").alias("date"), F.col("market_cap_usd").alias("market_cap"))
+    totals = caps.groupBy("date").agg(F.sum("market_cap").alias("total"))
+    scores = latest_by(raw_sentiment.withColumn("date", F.to_date("fetched_at")), ["date"],
+                       newest_first("fetched_at", "id")).select("date", F.col("value").alias("fear_greed_score"))
+    return (bar_days.join(caps, ["coin_id", "date"], "left").join(totals, "date", "left").join(scores, "date", "left")
+            .select("coin_id", "date", "market_cap",
+                    F.try_divide(F.col("market_cap") * 100.0, F.col("total")).alias("market_cap_dominance_pct"),
+                    "fear_greed_score"))

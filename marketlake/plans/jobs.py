@@ -10,9 +10,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake import config
-from marketlake.operators import keyed, quality, reports, signals, staging
+from marketlake.operators import indicators, keyed, quality, reports, signals, staging
 from marketlake.plans.common import (
     audit_rows, bars, dimension, indicator_rows, raw, rolling_indicator_rows, staged_candles, staged_prices)
 from marketlake.sources import payloads
@@ -85,6 +86,29 @@ def compute_daily_indicators(spark: SparkSession, lake_dir: str) -> DataFrame:
     return indicator_rows(spark, lake_dir)
 
 
+def compute_macd(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Moving-average convergence per coin and day, to read trend changes beside the other indicators."""
+    return indicators.macd(bars(spark, lake_dir))
+
+
+def backtest_signals(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Price moves one and seven rows after each trading signal, to judge what the signals are worth."""
+    return indicators.signal_backtest(bars(spark, lake_dir))
+
+
+def fill_daily_context(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Market cap, market share and sentiment of every coin's bar days, which candles alone do not carry."""
+    days = staging.valid_polls(raw(spark, lake_dir, "raw_ohlcv")).select(
+        "coin_id", F.to_date("candle_ts").alias("date")).distinct()
+    return reports.daily_context(days, staged_prices(spark, lake_dir), raw(spark, lake_dir, "raw_sentiment"))
+
+
+def refresh_sector_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Market cap, volume and price change per coin category."""
+    return reports.sector_report(reports.latest_prices(raw(spark, lake_dir, "raw_prices")),
+                                 payloads.metadata_rows(raw(spark, lake_dir, "metadata_payloads")))
+
+
 def replay_candle_staging(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Staged candles as hourly partial upserts leave them."""
     return staging.replay_candle_staging(raw(spark, lake_dir, "raw_ohlcv"))

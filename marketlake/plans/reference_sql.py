@@ -807,3 +807,55 @@ LEFT JOIN captured USING (coin_id, exchange, "interval", date)
 """
 
 BY_JOB["feed_coverage"] = FEED_COVERAGE
+
+BACKTEST_SIGNALS = f"""
+WITH bars AS (
+  SELECT coin_id, price_date AS date, close_price,
+         lead(close_price, 1) OVER w AS next_1, lead(close_price, 7) OVER w AS next_7
+  FROM ({DAILY_BARS})
+  WHERE high_price IS NOT NULL AND low_price IS NOT NULL AND close_price IS NOT NULL AND volume IS NOT NULL
+  WINDOW w AS (PARTITION BY coin_id ORDER BY price_date)),
+labelled AS (
+  SELECT s.*, p.band_label FROM ({SIGNALS}) s JOIN ({BAND_POSITION}) p ON s.coin_id = p.coin_id AND s.date = p.date),
+seen AS (
+  SELECT l.*, h.horizon, 100.0 * (CASE h.horizon WHEN 1 THEN next_1 ELSE next_7 END / close_price - 1) AS change
+  FROM labelled l JOIN bars b ON l.coin_id = b.coin_id AND l.date = b.date
+  CROSS JOIN (VALUES (1), (7)) h(horizon) WHERE close_price > 0),
+named AS (
+  SELECT 'rsi_signal' AS signal, rsi_signal AS label, horizon, change FROM seen
+  UNION ALL SELECT 'volatility_level', volatility_level, horizon, change FROM seen
+  UNION ALL SELECT 'volume_status', volume_status, horizon, change FROM seen
+  UNION ALL SELECT 'band_label', band_label, horizon, change FROM seen)
+SELECT signal, label, horizon, count(*) AS observations, avg(change) AS avg_return_pct,
+       100.0 * count(*) FILTER (change > 0) / count(*) AS positive_pct
+FROM named WHERE change IS NOT NULL GROUP BY signal, label, horizon
+"""
+
+DAILY_CONTEXT = f"""
+WITH caps AS ({STAGED_PRICES}),
+totals AS (SELECT fetched_date, sum(market_cap_usd) AS total FROM caps GROUP BY fetched_date),
+scores AS (SELECT CAST(fetched_at AS DATE) AS day, value FROM raw_sentiment
+           QUALIFY row_number() OVER (PARTITION BY CAST(fetched_at AS DATE) ORDER BY fetched_at DESC, id DESC) = 1)
+SELECT b.coin_id, b.price_date AS date, c.market_cap_usd AS market_cap,
+       100.0 * c.market_cap_usd / nullif(t.total, 0) AS market_cap_dominance_pct, s.value AS fear_greed_score
+FROM ({DAILY_BARS}) b
+LEFT JOIN caps c ON c.coin_id = b.coin_id AND c.fetched_date = b.price_date
+LEFT JOIN totals t ON t.fetched_date = b.price_date
+LEFT JOIN scores s ON s.day = b.price_date
+"""
+
+SECTOR_REPORT = f"""
+WITH m AS (SELECT coin_id, category FROM ({COIN_METADATA})
+           QUALIFY row_number() OVER (PARTITION BY coin_id ORDER BY fetched_at DESC, category) = 1)
+SELECT coalesce(m.category, 'Unknown') AS category, count(*) AS coins, sum(market_cap_usd) AS total_market_cap,
+       sum(volume_24h_usd) AS total_volume_24h,
+       sum(price_change_24h_pct * market_cap_usd)
+         / nullif(sum(market_cap_usd) FILTER (price_change_24h_pct IS NOT NULL), 0) AS price_change_24h_pct
+FROM ({LATEST_PRICES}) p LEFT JOIN m ON p.coin_id = m.coin_id GROUP BY 1
+"""
+
+BY_JOB.update({
+    "backtest_signals": BACKTEST_SIGNALS,
+    "fill_daily_context": DAILY_CONTEXT,
+    "refresh_sector_report": SECTOR_REPORT,
+})

@@ -23,7 +23,8 @@ _JOBS = (
     "daily_bars_by_feed", "dedup_raw_candles", "compute_daily_indicators", "replay_candle_staging",
     "replay_price_staging", "replay_coin_dimension", "refresh_top_movers", "refresh_market_summary",
     "log_run_audit", "sentiment_labels", "candle_quality_report", "late_candle_report", "candle_gaps",
-    "candle_revisions", "feed_coverage",
+    "candle_revisions", "feed_coverage", "compute_macd", "backtest_signals", "fill_daily_context",
+    "refresh_sector_report",
 )
 _STREAMS = (
     "stream_land_candles", "stream_stage_candles", "stream_daily_bars", "stream_latest_prices",

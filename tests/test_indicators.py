@@ -114,3 +114,21 @@ def test_rsi_in_range_and_bands_ordered(spark, lake):
     assert got["rsi_14"].between(0, 100).all()
     assert (got["bb_upper"] >= got["bb_middle"] - 1e-9).all()
     assert (got["bb_middle"] >= got["bb_lower"] - 1e-9).all()
+
+
+def test_macd_follows_its_recurrence(spark):
+    closes = [10.0, 12.0, 11.0, 0.0, 15.0, 15.0, 9.5]
+    bars = spark.createDataFrame(
+        [("a", date(2026, 1, 1) + timedelta(days=2 * i), c, c, c, 1.0) for i, c in enumerate(closes)]
+        + [("a", date(2026, 3, 1), 1.0, 1.0, 1.0, None), ("b", date(2026, 1, 1), 5.0, 5.0, 5.0, 1.0)],
+        "coin_id string, price_date date, high_price double, low_price double, close_price double, volume double")
+    got = indicators.macd(bars).orderBy("coin_id", "date").collect()
+    fast = slow = closes[0]
+    signal = 0.0
+    for row, close in zip(got, closes):
+        fast += (close - fast) * 2 / 13
+        slow += (close - slow) * 2 / 27
+        signal += (fast - slow - signal) * 2 / 10
+        want = (fast - slow, signal, fast - slow - signal)
+        assert all(abs(x - y) < 1e-9 for x, y in zip((row.macd, row.macd_signal, row.macd_diff), want))
+    assert len(got) == 8 and tuple(got[7])[2:] == (0.0, 0.0, 0.0)
