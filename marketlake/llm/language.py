@@ -3,7 +3,9 @@
 Each language keeps a suffix automaton of labelled text.  A new text is cut,
 left to right, into the longest phrases that occur somewhere in a language's
 text; the language that needs the fewest phrases, each costing the logarithm
-of that language's text length, describes the text best and wins.
+of that language's text length, describes the text best and wins.  The first
+phrase, and letters that a language's text lacks, cost the same in every
+language, so that little text to learn from is no advantage.
 """
 
 from __future__ import annotations
@@ -22,11 +24,12 @@ from marketlake.llm.common import corpus_table, id_bucket, slabs
 UNKNOWN = "und"
 BLOCK = 256      # symbols parsed as one unit; a phrase ends where its block ends
 GAP, PAD = 0, 1  # symbol of a run of non-letters, and of the unused rest of a block
+STRETCH = 4000   # characters learned from one text before the next text has its turn
 
 
 @dataclass
 class LanguageModel:
-    """Automata as transition tables, one for each language, in the order of ``languages``."""
+    """Automata as transition tables, one for each language, in the order of ``languages`` (most text first)."""
 
     languages: list[str]
     symbols: np.ndarray        # symbol of each code point
@@ -81,23 +84,26 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 300,
                     symbols_per_language: int = 40_000, alphabet: int = 64) -> LanguageModel:
     """Learn every ``lang`` of ``labelled`` (doc_id, text, lang).
 
-    Learns from a bounded sample: the ``texts_per_language`` texts whose ids
-    hash lowest, up to ``symbols_per_language`` symbols in all; texts that are
-    longer than that by themselves are not learned from.  The
-    ``alphabet`` most frequent letters keep a symbol of their own and all other
-    letters share one.  Rows without text or language are left out.
+    Learns from a bounded sample: the ``texts_per_language`` texts with a letter
+    whose ids hash lowest, up to ``symbols_per_language`` symbols in all.  They
+    take turns, a stretch of each at a time, so a long text is learned from but
+    does not crowd out the others.  The ``alphabet`` most frequent letters keep
+    a symbol of their own and all other letters share one.  Rows without
+    letters or language are left out.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.where("lang is not null").select("doc_id", "lang")
-              .withColumn("place", F.row_number().over(order))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    chosen = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= texts_per_language).select("doc_id"))
     # A few hundred ids for each language, which is small enough to send to every task.
-    rows = (labelled.where(F.col("lang").isNotNull() & (F.length("text") <= symbols_per_language))
-            .join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text", "doc_id").collect())
+    words = F.ltrim(F.regexp_replace("text", r"\P{L}+", " ")).substr(1, symbols_per_language)
+    rows = usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", words, "doc_id").collect()
+    stretches = [(start, crc32(str(doc_id).encode()), lang, text[start:start + STRETCH])
+                 for lang, text, doc_id in rows for start in range(0, len(text), STRETCH)]
     texts: dict[str, list[str]] = {}
     sizes: dict[str, int] = {}
-    for lang, text, _ in sorted(rows, key=lambda row: crc32(str(row["doc_id"]).encode())):
-        if sizes.get(lang, 0) < symbols_per_language and any(map(str.isalpha, text)):
+    for _, _, lang, text in sorted(stretches):
+        if sizes.get(lang, 0) < symbols_per_language:
             texts.setdefault(lang, []).append(text.lower())
             sizes[lang] = sizes.get(lang, 0) + len(text)
 
@@ -112,13 +118,10 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 300,
         symbols[ord(letter)] = k + 3
     width = alphabet + 3
 
-    model = LanguageModel(sorted(texts), symbols, [], width, np.zeros(len(texts)))
-    for k, lang in enumerate(model.languages):
-        codes, _ = to_symbols(texts[lang], symbols)
-        codes = codes[:symbols_per_language]
-        model.tables.append(parsing_table(codes.tobytes(), width))
-        model.phrase_bits[k] = np.log2(len(codes) + 1)
-    return model
+    learned = {lang: to_symbols(own, symbols)[0][:symbols_per_language] for lang, own in texts.items()}
+    languages = sorted(learned, key=lambda lang: (-len(learned[lang]), lang))
+    return LanguageModel(languages, symbols, [parsing_table(learned[lang].tobytes(), width) for lang in languages],
+                         width, np.array([np.log2(len(learned[lang]) + 1) for lang in languages]))
 
 
 def to_symbols(texts: list[str], symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,9 +160,16 @@ def score_texts(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.
     blocks[np.repeat(first_block, counts) + within // BLOCK, within % BLOCK] = codes
     owner = np.repeat(np.arange(len(texts)), n_blocks)
     columns = np.ascontiguousarray(blocks.T)
-    bits = np.stack([np.bincount(owner, count_phrases(columns, table), len(texts)) * cost
-                     for table, cost in zip(model.tables, model.phrase_bits)])
-    letters = np.bincount(np.repeat(np.arange(len(texts)), counts), codes != GAP, len(texts))
+    text_of = np.repeat(np.arange(len(texts)), counts)
+    highest = model.phrase_bits.max()
+    bits = np.empty((len(model.tables), len(texts)))
+    for k, (table, cost) in enumerate(zip(model.tables, model.phrase_bits)):
+        phrases = np.bincount(owner, count_phrases(columns, table), len(texts))
+        dear = np.minimum(phrases, 1)
+        if cost < highest:      # a phrase that ends in the first state is a symbol the language lacks
+            dear += np.bincount(text_of, (table[:model.width] & 1)[codes], len(texts))
+        bits[k] = (phrases - dear) * cost + dear * highest
+    letters = np.bincount(text_of, codes != GAP, len(texts))
     best = bits.argmin(0)
     lowest = bits[best, np.arange(len(texts))]
     score = 1 / np.exp2(-np.minimum((bits - lowest) / model.phrase_bits.mean(), 60)).sum(0)
@@ -171,9 +181,10 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     """Language of every whole text, as a struct ``lang_pred, score, bits_per_symbol``.
 
     ``score`` is 1 when no other language comes near and falls to one over the
-    number of languages when all fit alike; a tie goes to the first name.  Null
-    texts and texts without a letter are ``und`` with score 0.  With no learned
-    language every text is ``und``.
+    number of languages when all fit alike; a tie goes to the language
+    with more text learned, then to the first name.  Null texts and texts
+    without a letter are ``und`` with score 0.  With no learned language every
+    text is ``und``.
     """
     @F.pandas_udf("lang_pred string, score double, bits_per_symbol double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -27,6 +27,28 @@ def test_language_of_odd_texts(spark, lake):
     assert {r.l.lang_pred for r in texts.select(language.identify_language(texts.text, nothing).alias("l")).collect()} == {"und"}
 
 
+def test_language_with_little_text_takes_no_other_documents(spark, lake):
+    documents = corpus_table(spark, lake, "documents").select("doc_id", "text", "lang")
+    rare = spark.createDataFrame([(-1, "ok", "xx"), (-2, "the", "aa")], documents.schema)
+    model = language.learn_languages(documents.union(rare))
+    found = documents.select("lang", language.identify_language(documents.text, model)["lang_pred"].alias("found"))
+    assert {"aa", "xx"} < set(model.languages)
+    assert found.selectExpr("avg(int(lang = found))").first()[0] > 0.97
+    short = spark.createDataFrame([("he",), ("the",)], "text string")
+    guesses = {r[0] for r in short.select(language.identify_language(short.text, model)["lang_pred"]).collect()}
+    assert not guesses & {"aa", "xx"}
+
+
+def test_language_is_learned_from_usable_and_long_texts(spark):
+    rows = [(i, None if i % 2 else "12 %", "fi") for i in range(50)] + [(50, "hyvää huomenta kaikille", "fi")]
+    rows += [(51, "1 " * 500 + "dobrý den všem " * 100, "cs"), (52, "good morning to all", "en")]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(labelled, texts_per_language=1, symbols_per_language=400)
+    assert sorted(model.languages) == ["cs", "en", "fi"]
+    found = labelled.where("doc_id >= 50").select("lang", language.identify_language(labelled.text, model)["lang_pred"])
+    assert all(lang == guess for lang, guess in found.collect())
+
+
 def test_quality_of_held_out_documents(spark, lake):
     found = quality.document_quality(spark, lake).where("held_out").join(corpus_table(spark, lake, "labels"), "doc_id")
     assert found.selectExpr("avg(int(predicted = quality))").first()[0] > 0.95
