@@ -4,7 +4,9 @@ The model reads a text word by word and predicts each next word in two steps:
 the word's class, then the word within its class.  Frequent words are learned
 one by one; every other word belongs to the class of its last byte, in which it
 has the chance that its count in the corpus gives it.  So the model covers any
-word, and its word statistics come from the whole corpus.
+word.  The word counts, the choice of frequent words and the recurrent weights
+all come from every training text: tasks learn from their own texts side by
+side, and their weights are averaged after each round.
 
 Texts are packed into lanes that advance together.  The recurrent state is
 carried from window to window within a text and cleared at its start, so a
@@ -21,6 +23,7 @@ from itertools import compress, repeat
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +32,10 @@ from marketlake.llm.common import corpus_table, id_bucket, lowest_hashes, materi
 CLASS_WORDS = 32        # frequent words in one class
 ENDINGS = 48            # classes of rare words
 WINDOW = 64             # words of each lane that are scored or learned from at once
+PIECE = 1024            # words of a text learned from in one lane; longer texts take several
+SLAB_WORDS = 1_000_000  # words that a task learns from at once, which bounds its memory
+ROUNDS = 4              # parts of the training texts, with weights averaged after each
+AVERAGES = 16           # groups in which the weights of all tasks are added up
 SMOOTHING = 0.1
 END = b"\n"             # follows every text; no word holds it
 
@@ -52,9 +59,30 @@ class Vocabulary:
         return tokens, known, words
 
 
-def build_vocabulary(texts: list[bytes], learned: int, counted: int) -> Vocabulary:
-    counts = Counter(word for text in texts for word in text.lower().split())
-    frequent = sorted(counts, key=lambda w: (-counts[w], w))[:counted - 1]
+def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Words and their counts, in parts that still have to be added up."""
+    counts: Counter[bytes] = Counter()
+    for batch in batches:
+        for text in batch["text"]:
+            counts.update(text.lower().split())
+            if len(counts) > 200_000:
+                yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                counts.clear()
+    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+
+
+def build_vocabulary(texts: DataFrame, learned: int, counted: int) -> Vocabulary:
+    """The most frequent words of all ``texts``, fewer than ``counted`` and each found at least twice."""
+    parts = texts.select("text").mapInPandas(count_words, "word binary, n long")
+    counts = materialise(parts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "counts")
+    least, total = None, 1
+    for n, words in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        total += words
+        if total > counted:
+            break
+        least = n
+    rows = counts.where(F.col("n") >= least).collect() if least else []
+    frequent = [word for _, word in sorted((-n, bytes(word)) for word, n in rows)]
     ids = {word: i for i, word in enumerate([END, *frequent])}
     return Vocabulary(ids, min(learned, len(ids)))
 
@@ -173,18 +201,21 @@ class RecurrentModel:
         slopes = np.zeros_like(before)
         slopes[used] = self.predict(before[used], tokens[used], gradients)[1]
         carried = np.zeros_like(after)
+        seen = np.empty((*tokens.shape, 3 * n), w["input"].dtype)
         for step in range(len(tokens) - 1, -1, -1):
             update, reset, new, own_new = kept[step]
             state = before[step]
             d_new = carried * (1 - update) * (1 - new ** 2)
             d_update = carried * (state - new) * update * (1 - update)
             d_reset = d_new * own_new * reset * (1 - reset)
-            d_seen = np.concatenate([d_update, d_reset, d_new], 1)
+            seen[step] = np.concatenate([d_update, d_reset, d_new], 1)
             d_own = np.concatenate([d_update, d_reset, d_new * reset], 1)
-            np.add.at(gradients["input"], tokens[step], d_seen)
             gradients["state"] += state.T @ d_own
             carried = carried * update + d_own @ w["state"].T + slopes[step]
             carried[starts[step]] = 0
+        order = np.argsort(tokens, axis=None, kind="stable")
+        words, first = np.unique(tokens.ravel()[order], return_index=True)
+        gradients["input"][words] = np.add.reduceat(seen.reshape(-1, 3 * n)[order], first, 0)
         return gradients, after
 
 
@@ -202,29 +233,91 @@ def lanes_of(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarra
     return tokens, starts, owner
 
 
-def train(texts: list[np.ndarray], n_learned: int, epochs: int = 3, lanes: int = 64, rate: float = 0.01,
-          seed: int = 3) -> RecurrentModel:
-    """Fit by truncated backpropagation through time (Adam), the state carried between windows."""
-    model, rng = RecurrentModel(n_learned, seed=seed), np.random.default_rng(seed)
-    first = {k: np.zeros_like(v) for k, v in model.weights.items()}
-    second = {k: np.zeros_like(v) for k, v in model.weights.items()}
-    step = 0
-    for _ in range(epochs if texts else 0):
-        tokens, starts, owner = lanes_of([texts[i] for i in rng.permutation(len(texts))], lanes)
-        state = np.zeros((lanes, model.hidden), np.float32)
+class Training:
+    """A model being fitted by truncated backpropagation through time, with the state of its optimiser (Adam)."""
+
+    def __init__(self, model: RecurrentModel, rate: float = 0.01):
+        self.model, self.rate, self.step = model, rate, 0
+        self.first = {k: np.zeros_like(v) for k, v in model.weights.items()}
+        self.second = {k: np.zeros_like(v) for k, v in model.weights.items()}
+
+    def learn(self, texts: list[np.ndarray], lanes: int) -> None:
+        """Learn once from every word of ``texts``, the state carried between windows."""
+        pieces = [text[i:i + PIECE] for text in texts for i in range(0, len(text), PIECE)]
+        tokens, starts, owner = lanes_of(pieces, min(lanes, len(pieces)))
+        state = np.zeros((tokens.shape[1], self.model.hidden), np.float32)
         for begin in range(0, len(tokens), WINDOW):
             rows = slice(begin, begin + WINDOW)
-            used = owner[rows] >= 0
-            if used.mean() < 0.1:       # only the longest text is left
-                break
-            gradients, state = model.learn_window(tokens[rows], starts[rows], used, state)
-            step += 1
-            for name, gradient in gradients.items():
-                first[name] += 0.1 * (gradient - first[name])
-                second[name] += 0.01 * (gradient ** 2 - second[name])
-                model.weights[name] -= (rate / (1 + step / 300) * first[name] / (1 - 0.9 ** step)
-                                        / (np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-7))
-    return model
+            busy = np.flatnonzero((owner[rows] >= 0).any(0))
+            used = owner[rows][:, busy] >= 0
+            gradients, state[busy] = self.model.learn_window(tokens[rows][:, busy], starts[rows][:, busy], used, state[busy])
+            self.update(gradients, used.sum() / (WINDOW * tokens.shape[1]))
+
+    def update(self, gradients: dict[str, np.ndarray], share: float) -> None:
+        """One step; a window that is only partly filled weighs by its ``share``."""
+        self.step += 1
+        for name, gradient in gradients.items():
+            gradient *= share
+            self.first[name] += 0.1 * (gradient - self.first[name])
+            self.second[name] += 0.01 * (gradient ** 2 - self.second[name])
+            self.model.weights[name] -= (self.rate / (1 + self.step / 300) * self.first[name] / (1 - 0.9 ** self.step)
+                                         / (np.sqrt(self.second[name] / (1 - 0.99 ** self.step)) + 1e-7))
+
+
+def begin_training(texts: list[np.ndarray], n_learned: int, epochs: int = 3, lanes: int = 64, seed: int = 3) -> Training:
+    """Weights to start from, learned from a few texts."""
+    training, rng = Training(RecurrentModel(n_learned, seed=seed)), np.random.default_rng(seed)
+    for _ in range(epochs if texts else 0):
+        training.learn([texts[i] for i in rng.permutation(len(texts))], lanes)
+    return training
+
+
+def add_up(parts: pd.DataFrame) -> pd.DataFrame:
+    """Sum of the weights that several tasks learned, each times its number of words."""
+    parts = parts.sort_values("task")
+    total = sum(np.frombuffer(w, np.float64) for w in parts["weights"])
+    return pd.DataFrame({"task": parts["task"].iloc[:1], "words": parts["words"].sum(), "steps": parts["steps"].max(),
+                         "weights": total.tobytes()})
+
+
+def train(texts: DataFrame, vocabulary: Vocabulary, training: Training, lanes: int = 256) -> RecurrentModel:
+    """Learn from all of ``texts`` (doc_id, text), a part in each round, in tasks whose weights are then averaged."""
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)).alias("turn")
+    # Dealt by hash, so that every task sees texts of all kinds, and sorted, so that a rerun learns the same.
+    dealt = materialise(texts.select("doc_id", "text", turn).repartition("doc_id").sortWithinPartitions("turn", "doc_id"),
+                        "training")
+    result = "task long, words long, steps long, weights binary"
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before, words, held, size = training.step, 0, [], 0
+        for batch in batches:
+            for text in batch["text"]:
+                held.append(vocabulary.encode(text)[0])
+                size += len(held[-1])
+                if size >= SLAB_WORDS:
+                    training.learn(held, lanes)
+                    words, held, size = words + size, [], 0
+        if held:
+            training.learn(held, min(lanes, -(-size // PIECE)))
+            words += size
+        if words:
+            weights = np.concatenate([w.ravel() for w in training.model.weights.values()]).astype(np.float64) * words
+            yield pd.DataFrame({"task": [TaskContext.get().partitionId()], "words": words,
+                                "steps": training.step - before, "weights": weights.tobytes()})
+
+    for k in range(ROUNDS):
+        learned = dealt.where(F.col("turn") == k).select("text").mapInPandas(learn, result)
+        sums = learned.groupBy(F.col("task") % AVERAGES).applyInPandas(add_up, result).collect()
+        if not sums:
+            continue
+        sums.sort(key=lambda row: row["task"])
+        words = sum(row["words"] for row in sums)
+        mean, begin = sum(np.frombuffer(row["weights"], np.float64) for row in sums) / words, 0
+        for name, old in training.model.weights.items():
+            training.model.weights[name] = mean[begin:begin + old.size].reshape(old.shape).astype(np.float32)
+            begin += old.size
+        training.step += max(row["steps"] for row in sums)
+    return training.model
 
 
 def score_tokens(model: RecurrentModel, texts: list[np.ndarray]) -> np.ndarray:
@@ -247,10 +340,10 @@ def log_likelihoods(documents: DataFrame, in_training: str = "true", learned_wor
                     counted_words: int = 65_536, sample: int = 1500, longest: int = 20_000) -> DataFrame:
     """Log-likelihood of every whole text under the recurrent model and under word counts.
 
-    Word counts come from all documents for which the condition ``in_training``
-    holds.  The recurrent weights and the choice of frequent words are learned
-    from a bounded part of them, the ``sample`` texts of at most ``longest``
-    bytes whose ids hash lowest.
+    Word counts, the choice of frequent words and the recurrent weights come
+    from all documents for which the condition ``in_training`` holds.  Training
+    starts from weights fitted to a few of them, the ``sample`` texts of at most
+    ``longest`` bytes whose ids hash lowest.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.  A
     token is a word or the end of the text; ``n_known`` counts those that occur
@@ -261,10 +354,11 @@ def log_likelihoods(documents: DataFrame, in_training: str = "true", learned_wor
     """
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
                              F.expr(in_training).alias("training"))
-    chosen = lowest_hashes(texts.where(F.col("training") & (F.octet_length("text") <= longest)), "doc_id", sample).collect()
-    learned_from = [bytes(r["text"]) for r in chosen]
+    learned_from = texts.where("training")
     vocabulary = build_vocabulary(learned_from, learned_words, counted_words)
-    model = train([vocabulary.encode(t)[0] for t in learned_from], vocabulary.n_learned)
+    chosen = lowest_hashes(learned_from.where(F.octet_length("text") <= longest), "doc_id", sample).collect()
+    start = begin_training([vocabulary.encode(bytes(r["text"]))[0] for r in chosen], vocabulary.n_learned)
+    model = train(learned_from, vocabulary, start)
     n_counted = len(vocabulary.ids)
 
     def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -101,6 +101,15 @@ def test_likelihoods_match_counts_and_beat_them(spark, lake):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_likelihoods_learn_from_texts_of_any_length(spark):
+    # Made-up texts: only long ones hold the second row of words, always in the same order.
+    short, long = " ".join(f"a{i}x" for i in range(20)), " ".join(f"b{i}y" for i in range(50))
+    rows = [(i, short) for i in range(200)] + [(1000 + i, " ".join([long] * 120)) for i in range(60)] + [(-1, long)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = language_model.log_likelihoods(documents, "doc_id >= 0", sample=100).where("doc_id = -1").first()
+    assert found.score > 0.7 * found.base_score
+
+
 def test_patterns_equal_plain_regular_expressions():
     plain = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
     rng = np.random.default_rng(1)
