@@ -158,7 +158,7 @@ def _search_block(documents: DataFrame, queries: list[tuple[int, Counter]], k: i
 
     def search(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights, asked = shared.value
-        for slab in _slabs(batches, max(len(terms) for _, terms, _ in asked)):
+        for slab in _slabs(batches, max((len(terms) for _, terms, _ in asked), default=0)):
             sizes = slab["terms"].str.len().to_numpy()
             if not sizes.sum():
                 continue
