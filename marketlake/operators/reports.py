@@ -37,20 +37,30 @@ def latest_sentiment(raw_sentiment: DataFrame) -> DataFrame:
     return raw_sentiment.orderBy(F.col("fetched_at").desc_nulls_last(), F.col("id").desc_nulls_last()).limit(1)
 
 
+def candles_since(stg_ohlcv: DataFrame, as_of: datetime = config.AS_OF,
+                  days: int = config.RECENT_CANDLE_DAYS) -> DataFrame:
+    """Staged candles with ``candle_ts >= as_of - days``, in no order."""
+    start = ntz_literal(as_of - timedelta(days=days))
+    return stg_ohlcv.filter(F.col("candle_ts") >= start).select("coin_id", "close_price", "volume", "candle_ts")
+
+
 def recent_candles(stg_ohlcv: DataFrame, as_of: datetime = config.AS_OF,
                    days: int = config.RECENT_CANDLE_DAYS) -> DataFrame:
-    """Staged candles with ``candle_ts >= as_of - days``, oldest first."""
-    start = ntz_literal(as_of - timedelta(days=days))
-    return (stg_ohlcv.filter(F.col("candle_ts") >= start)
-            .select("coin_id", "close_price", "volume", "candle_ts")
-            .orderBy("candle_ts", "coin_id"))
+    """:func:`candles_since` for display, oldest first."""
+    return candles_since(stg_ohlcv, as_of, days).orderBy("candle_ts", "coin_id")
+
+
+def indicators_since(agg_daily: DataFrame, as_of: datetime = config.AS_OF,
+                     days: int = config.RECENT_INDICATOR_DAYS) -> DataFrame:
+    """Indicator rows dated from ``as_of``'s date minus ``days`` on, in no order."""
+    start = F.date_sub(F.lit(as_of.date().isoformat()).cast("date"), days)
+    return agg_daily.filter(F.col("date") >= start)
 
 
 def recent_indicators(agg_daily: DataFrame, as_of: datetime = config.AS_OF,
                       days: int = config.RECENT_INDICATOR_DAYS) -> DataFrame:
-    """Indicator rows dated from ``as_of``'s date minus ``days`` on, oldest first."""
-    start = F.date_sub(F.lit(as_of.date().isoformat()).cast("date"), days)
-    return agg_daily.filter(F.col("date") >= start).orderBy("date", "coin_id")
+    """:func:`indicators_since` for display, oldest first."""
+    return indicators_since(agg_daily, as_of, days).orderBy("date", "coin_id")
 
 
 def first_coins(candles: DataFrame, n: int = 3) -> DataFrame:

@@ -41,17 +41,17 @@ def compare_coins(spark: SparkSession, lake_dir: str, coins: list[str] | None =
     """Recent close series of chosen coins (default: the first three coin ids)."""
     polls = raw(spark, lake_dir, "raw_ohlcv")
     if coins is None:
-        first = reports.first_coins(reports.recent_candles(staging.valid_polls(polls), as_of), 3)
+        first = reports.first_coins(reports.candles_since(staging.valid_polls(polls), as_of), 3)
         polls = polls.join(F.broadcast(first), "coin_id", "left_semi")
     else:
         polls = polls.filter(F.col("coin_id").isin(list(coins)))
-    return reports.compare_coins(reports.recent_candles(staging.stage_candles(polls), as_of))
+    return reports.compare_coins(reports.candles_since(staging.stage_candles(polls), as_of))
 
 
 def coin_indicator_series(spark: SparkSession, lake_dir: str, coin: str = config.DEFAULT_CHART_COIN,
                           as_of: datetime = config.AS_OF) -> DataFrame:
     """One coin's recent bands, typical price, RSI and volume spike."""
-    recent = reports.recent_indicators(indicator_rows(spark, lake_dir, coins=[coin]), as_of)
+    recent = reports.indicators_since(indicator_rows(spark, lake_dir, coins=[coin]), as_of)
     return reports.coin_indicator_series(recent, coin)
 
 
@@ -62,12 +62,12 @@ def volume_by_coin(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def change_heatmap(spark: SparkSession, lake_dir: str, as_of: datetime = config.AS_OF) -> DataFrame:
     """Daily change cells per coin and date over the recent indicator window."""
-    return reports.change_heatmap(reports.recent_indicators(rolling_indicator_rows(spark, lake_dir), as_of))
+    return reports.change_heatmap(reports.indicators_since(rolling_indicator_rows(spark, lake_dir), as_of))
 
 
 def coin_list(spark: SparkSession, lake_dir: str, as_of: datetime = config.AS_OF) -> DataFrame:
     """Sorted coins with candles in the last seven days."""
-    return reports.coin_list(reports.recent_candles(staging.valid_polls(raw(spark, lake_dir, "raw_ohlcv")), as_of))
+    return reports.coin_list(reports.candles_since(staging.valid_polls(raw(spark, lake_dir, "raw_ohlcv")), as_of))
 
 
 def coins_by_rank(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def band_position(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def signal_summary(spark: SparkSession, lake_dir: str, as_of: datetime = config.AS_OF) -> DataFrame:
     """Per coin, the signals of its latest row within the recent indicator window."""
-    return signals.signal_summary(recent_indicators(spark, lake_dir, as_of))
+    return signals.signal_summary(reports.indicators_since(indicator_rows(spark, lake_dir), as_of))
 
 
 def recent_runs(spark: SparkSession, lake_dir: str, limit: int = config.RECENT_RUNS_LIMIT) -> DataFrame:

@@ -693,7 +693,78 @@ UNION ALL SELECT * FROM sent WHERE reason IS NOT NULL
 UNION ALL SELECT * FROM cand WHERE reason IS NOT NULL
 """
 
+LANDING_TABLES = ("price_payloads", "metadata_payloads", "sentiment_payloads", "candle_payloads")
+
+
+def over_distinct_responses(sql: str) -> str:
+    """``sql`` with equal rows of a landing table read as one."""
+    for table in LANDING_TABLES:
+        sql = sql.replace(f"FROM {table}", f"FROM (SELECT DISTINCT * FROM {table})")
+    return sql
+
+
+# What landing appends and rejects for each run, and the candles that gave no row.
+LANDING_COUNTS = over_distinct_responses(f"""
+WITH every AS (
+  SELECT run_id FROM price_payloads UNION ALL SELECT run_id FROM metadata_payloads
+  UNION ALL SELECT run_id FROM sentiment_payloads UNION ALL SELECT run_id FROM candle_payloads),
+arrays AS (
+  SELECT run_id, sum(json_array_length(body::JSON)) AS n FROM candle_payloads
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+    AND json_array_length(body::JSON)
+        = len(list_filter(json_extract(body::JSON, '$[*]'), lambda e: json_type(e) = 'ARRAY'))
+  GROUP BY run_id),
+runs AS (SELECT run_id, count(*) AS responses FROM every GROUP BY run_id),
+bad AS (SELECT run_id, count(*) AS n FROM ({PAYLOAD_REJECTS}) GROUP BY run_id),
+p AS (SELECT run_id, count(*) AS n FROM ({LANDED_PRICES}) GROUP BY run_id),
+s AS (SELECT run_id, count(*) AS n FROM ({LANDED_SENTIMENT}) GROUP BY run_id),
+c AS (SELECT run_id, count(*) AS n FROM ({LANDED_CANDLES}) GROUP BY run_id)
+SELECT run_id, responses, coalesce(bad.n, 0) AS rejected, coalesce(p.n, 0) AS price_rows,
+       coalesce(s.n, 0) AS sentiment_rows, coalesce(c.n, 0) AS candle_rows,
+       CAST(coalesce(arrays.n, 0) - coalesce(c.n, 0) AS BIGINT) AS dropped_candles
+FROM runs LEFT JOIN bad USING (run_id) LEFT JOIN p USING (run_id) LEFT JOIN s USING (run_id)
+     LEFT JOIN c USING (run_id) LEFT JOIN arrays USING (run_id)
+""")
+
+# Size and newest time of each dashboard dataset, over the raw logs and everything landed.
+PUBLISHED_DATASETS = f"""
+WITH price AS (
+  SELECT coin_id, fetched_at FROM raw_prices WHERE coin_id IS NOT NULL
+  UNION ALL SELECT coin_id, fetched_at FROM ({LANDED_PRICES}) WHERE coin_id IS NOT NULL),
+reading AS (SELECT fetched_at FROM raw_sentiment UNION ALL SELECT fetched_at FROM ({LANDED_SENTIMENT})),
+candle AS (SELECT coin_id, candle_ts FROM ({staged_candles_from(CANDLES_AFTER_LANDING)})
+           WHERE candle_ts >= TIMESTAMP '2026-10-09 00:00:00'),
+indicator AS (SELECT coin_id, date FROM ({WAREHOUSE_INDICATORS})),
+mover AS (SELECT DISTINCT coin_id FROM indicator WHERE coin_id IN (SELECT coin_id FROM price) LIMIT 10),
+run AS (SELECT run_id, max(started_at) AS run_at FROM dag_runs GROUP BY run_id
+        ORDER BY run_at DESC NULLS FIRST, run_id LIMIT 20)
+SELECT 'market_summary' AS dataset, 1 AS row_count, NULL AS coin_count, TIMESTAMP '2026-10-16 00:00:00' AS newest
+UNION ALL SELECT 'top_movers', count(*), count(*), CASE WHEN count(*) > 0 THEN TIMESTAMP '2026-10-16 00:00:00' END FROM mover
+UNION ALL SELECT 'coin_prices', count(DISTINCT coin_id), count(DISTINCT coin_id), NULL FROM price
+UNION ALL SELECT 'price_analysis', count(*), count(DISTINCT coin_id), max(candle_ts) FROM candle
+UNION ALL SELECT 'daily_indicators', count(*), count(DISTINCT coin_id), CAST(max(date) AS TIMESTAMP)
+          FROM indicator WHERE date >= DATE '2026-09-16'
+UNION ALL SELECT 'pipeline_runs', count(*), NULL, max(run_at) FROM run
+UNION ALL SELECT 'coins_meta', count(DISTINCT coin_id), count(DISTINCT coin_id), max(fetched_at) FROM price
+UNION ALL SELECT 'sentiment', least(count(*), 1), NULL, max(fetched_at) FROM reading
+"""
+
+# Stored ids that no pair maps to, with the only coin whose symbol fits.
+UNMAPPED_COINS = """
+WITH stored AS (
+  SELECT coin_id AS stored_id, count(DISTINCT id) AS candle_rows FROM raw_ohlcv
+  WHERE coin_id NOT IN (SELECT coin_id FROM coin_pairs WHERE coin_id IS NOT NULL) GROUP BY coin_id),
+fit AS (
+  SELECT stored_id, count(DISTINCT p.coin_id) AS candidates, min(p.coin_id) AS coin_id
+  FROM stored JOIN raw_prices p ON p.symbol <> '' AND lower(p.symbol || 'USDT') = lower(stored_id) GROUP BY stored_id)
+SELECT stored_id, CASE WHEN candidates = 1 THEN coin_id END AS coin_id, coalesce(candidates, 0) AS candidates, candle_rows
+FROM stored LEFT JOIN fit USING (stored_id)
+"""
+
 BY_JOB.update({
+    "repair_unmapped_coins": UNMAPPED_COINS,
+    "publish_dashboard": PUBLISHED_DATASETS,
+    "land_new_responses": LANDING_COUNTS,
     "market_overview": MARKET_OVERVIEW,
     "coin_cards": COIN_CARDS,
     "mover_alerts": MOVER_ALERTS,

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.plans import dashboard, jobs, warehouse
+from marketlake.plans import dashboard, jobs, publish, repair, warehouse
 from marketlake.streaming import jobs as streams
 from marketlake.streaming.refresh import refresh_stream
 
@@ -37,5 +37,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     **{name: getattr(streams, name) for name in _STREAMS},
     "refresh_warehouse": warehouse.refresh_warehouse,
     "catch_up_warehouse": warehouse.catch_up_warehouse,
+    "land_new_responses": warehouse.land_new_responses,
+    "publish_dashboard": publish.publish_dashboard,
+    "repair_unmapped_coins": repair.repair_unmapped_coins,
     "refresh_stream": refresh_stream,
 }

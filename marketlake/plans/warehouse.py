@@ -34,16 +34,15 @@ from pyspark.sql import functions as F
 
 from marketlake import config
 from marketlake.operators import audit, indicators, keyed, reports, staging
+from marketlake.plans.landing import land_responses, next_batch
 from marketlake.schemas import (
-    ID_RANGES, LANDED_RESPONSES, TABLES, column_names, with_coin_bucket, with_landing_batch)
+    ID_RANGES, TABLES, column_names, with_coin_bucket, with_landing_batch)
 from marketlake.session import finished_folders, new_work_dir, path_exists, remove_folder
-from marketlake.sources import payloads
 from marketlake.sources.lake import read_parquet, read_table, table_path, write_table
 
 BATCH_COLUMN = "landing_batch"
 ID_LEDGER = "_id_ranges"
 BASE_BATCH = "base"
-LANDED = "_landed_responses"
 REPORTS = "reports"
 BUCKET_COLUMN = "coin_bucket"
 COIN_BUCKETS = 256
@@ -105,6 +104,12 @@ class Warehouse:
         write_table(df, self.new_version(name), partition_by)
         return self.read(name)
 
+    def write_parts(self, df: DataFrame, name: str, part: str) -> DataFrame:
+        """Replace table ``name`` by ``df`` in its own columns, one folder for each value of ``part``."""
+        path = self.new_version(name)
+        write_table(df, path, [part])
+        return read_parquet(self.spark, path, df.schema)
+
     def write_by_coin(self, df: DataFrame, name: str) -> DataFrame:
         """Replace table ``name``, stored in coin buckets."""
         return self.write(df.withColumn(BUCKET_COLUMN, _coin_bucket()), name, [BUCKET_COLUMN])
@@ -122,6 +127,17 @@ class Warehouse:
         rows = kept.unionByName(df.withColumn(BUCKET_COLUMN, _coin_bucket()))
         self.overwrite_partitions(rows, name, [BUCKET_COLUMN])
 
+    def remove_coin_rows(self, name: str, coins: DataFrame) -> None:
+        """Drop the rows of ``coins`` from a table in coin buckets, rewriting only their buckets."""
+        stored = self.read_coins(name, coins)
+        kept = stored.join(coins, "coin_id", "left_anti")
+        # At most COIN_BUCKETS numbers each.
+        held, left = ({r[0] for r in rows.select(BUCKET_COLUMN).distinct().collect()} for rows in (stored, kept))
+        self.overwrite_partitions(kept, name, [BUCKET_COLUMN])
+        # Spark replaces only the partitions that get rows, so emptied ones are written by themselves.
+        for bucket in held - left:
+            write_table(self.spark.createDataFrame([], TABLES[name]), f"{self.path(name)}/{BUCKET_COLUMN}={bucket}")
+
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Replace only the partitions ``df`` has rows for."""
         write_table(df, self.path(name), partition_by, replace_partitions=True)
@@ -178,47 +194,6 @@ class Warehouse:
         return landed
 
 
-def _new_responses(wh: Warehouse, name: str, batch: str) -> DataFrame:
-    """Rows of landing table ``name`` that no earlier batch landed, with their digest ``response``."""
-    rows = wh.read_landing(name)
-    rows = rows.withColumn("response", F.sha2(F.to_json(F.struct(*rows.columns)), 256))
-    landed = read_parquet(wh.spark, f"{wh.root}/{LANDED}", LANDED_RESPONSES)
-    landed = landed.filter((F.col("source") == name) & (F.col("batch") != batch)).select("response")
-    return rows.join(landed, "response", "left_anti")
-
-
-def next_batch(wh: Warehouse) -> str:
-    """Name of the landing batch after the last complete one; a batch that broke off is written again."""
-    landed = read_parquet(wh.spark, f"{wh.root}/{LANDED}", LANDED_RESPONSES)
-    return f"refresh-{landed.agg(F.count_distinct('batch')).first()[0] + 1}"
-
-
-def land_payloads(wh: Warehouse, batch: str) -> DataFrame:
-    """Append the responses not landed before to the raw logs as landing batch ``batch``.
-
-    Returns ``(log, run_id, rows)``: rows appended per raw log and run.
-    """
-    new = {name: _new_responses(wh, name, batch) for name in ("price_payloads", "sentiment_payloads", "candle_payloads")}
-    landed = {
-        "raw_prices": payloads.land_prices(new["price_payloads"], wh.read_landing("metadata_payloads")),
-        "raw_sentiment": payloads.land_sentiment(new["sentiment_payloads"]),
-        "raw_ohlcv": payloads.land_candles(new["candle_payloads"], wh.read_landing("coin_pairs")),
-    }
-    counts = None
-    for name, rows in landed.items():
-        written = wh.land_rows(rows, name, batch)
-        per_run = written.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("log"), "run_id", "rows")
-        counts = per_run if counts is None else counts.unionByName(per_run)
-    # Written last: only now does the batch count as landed.
-    done = None
-    for name, rows in new.items():
-        rows = rows.select(F.lit(name).alias("source"), "response", F.lit(batch).alias("batch"))
-        done = rows if done is None else done.unionByName(rows)
-    write_table(done, f"{wh.root}/{LANDED}", ["batch"], replace_partitions=True)
-    return counts
-
-
 def publish_reports(wh: Warehouse, top_movers: DataFrame, summary: DataFrame) -> None:
     """Write both reports into one new folder, so that they appear together."""
     one_row = F.struct(*[F.col(c) for c in summary.columns]).alias("summary")
@@ -230,6 +205,8 @@ def publish_reports(wh: Warehouse, top_movers: DataFrame, summary: DataFrame) ->
 def read_report(wh: Warehouse, name: str) -> DataFrame:
     """Current version of report ``name`` (``rpt_top_movers`` or ``rpt_market_summary``)."""
     part = {"rpt_top_movers": "mover", "rpt_market_summary": "summary"}[name]
+    if not wh.exists(REPORTS):
+        return wh.spark.createDataFrame([], TABLES[name])
     both = wh.spark.read.parquet(wh.path(REPORTS))
     return both.filter(F.col(part).isNotNull()).select(f"{part}.*").select(*column_names(TABLES[name]))
 
@@ -253,7 +230,7 @@ def refresh(spark: SparkSession, wh: Warehouse, as_of: datetime = config.AS_OF,
     batch = batch or next_batch(wh)
     try:
         if land:
-            land_payloads(wh, batch)
+            land_responses(wh, batch)
         raw_prices = wh.read_raw("raw_prices")
         raw_sentiment = wh.read_raw("raw_sentiment")
         raw_ohlcv = wh.read_raw("raw_ohlcv")
@@ -270,6 +247,7 @@ def refresh(spark: SparkSession, wh: Warehouse, as_of: datetime = config.AS_OF,
         movers = reports.top_movers(agg, dim, as_of)
         summary = reports.market_summary(reports.market_figures(latest, raw_sentiment, lead_coin), as_of)
         publish_reports(wh, movers, summary)
+        wh.write(reports.latest_sentiment(raw_sentiment), "latest_sentiment")
 
         records = audit.records_per_run(raw_prices, raw_sentiment, raw_ohlcv)
         runs = audit.run_audit(wh.read_landing("dag_runs"), records)
@@ -315,6 +293,11 @@ def catch_up_warehouse(spark: SparkSession, lake_dir: str, as_of: datetime = con
     return refresh(spark, wh, as_of, lead_coin)
 
 
+def land_new_responses(spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Land the responses of ``lake_dir`` that the warehouse has not landed yet; returns counts per run."""
+    return land_responses(Warehouse(spark, warehouse_dir or new_work_dir(spark, "warehouse"), base_lake=lake_dir))
+
+
 # --- incremental indicators ------------------------------------------------
 
 def build_candle_layers(wh: Warehouse, raw_ohlcv: DataFrame) -> DataFrame:

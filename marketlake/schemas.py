@@ -93,7 +93,14 @@ PIPELINE_AUDIT = _struct(
 
 # Internal bookkeeping of warehouses and streaming sinks.
 ID_RANGES = _struct(("log", _S), ("batch", _S), ("first_id", _L), ("last_id", _L))
-LANDED_RESPONSES = _struct(("source", _S), ("response", _S), ("batch", _S))
+LANDED_RESPONSES = _struct(
+    ("source", _S), ("run_id", _S), ("response", _S), ("reason", _S), ("rows", _L), ("dropped", _L), ("batch", _S))
+REJECTED_RESPONSES = _struct(
+    ("source", _S), ("run_id", _S), ("subject", _S), ("fetched_at", _TS), ("http_status", _I), ("reason", _S),
+    ("body", _S), ("batch", _S))
+LANDING_COUNTS = _struct(
+    ("run_id", _S), ("responses", _L), ("rejected", _L), ("price_rows", _L), ("sentiment_rows", _L),
+    ("candle_rows", _L), ("dropped_candles", _L))
 RUN_COUNTS = _struct(("run_id", _S), ("records", _L), ("batch", _I))
 COUNTED_IDS = _struct(("run_id", _S), ("log", _I), ("id", _L), ("fetched_date", _DATE), ("batch", _I))
 AUDIT_DATED = T.StructType(PIPELINE_AUDIT.fields + [T.StructField("run_date", _DATE, True)])
@@ -105,6 +112,8 @@ STG_PRICES_STATE = T.StructType(STG_PRICES.fields + [
 STG_OHLCV_POLLS_DATED = T.StructType(STG_OHLCV.fields + [
     T.StructField("poll_id", _L, True), T.StructField("candle_date", _DATE, True)])
 
+UNMAPPED_COINS = _struct(("stored_id", _S), ("coin_id", _S), ("candidates", _L), ("candle_rows", _L))
+
 
 def with_coin_bucket(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("coin_bucket", _I, True)])
@@ -135,6 +144,8 @@ TABLES = {
     "rpt_market_summary": RPT_MARKET_SUMMARY,
     "pipeline_audit": PIPELINE_AUDIT,
     "latest_sentiment": RAW_SENTIMENT,
+    "landing_counts": LANDING_COUNTS,
+    "unmapped_coins": UNMAPPED_COINS,
 }
 
 

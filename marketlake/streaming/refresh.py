@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from marketlake import config
 from marketlake.operators import audit, indicators, keyed, reports, staging
+from marketlake.plans.landing import LANDING_TABLES, responses_of, stack_responses
 from marketlake.plans.warehouse import Warehouse, publish_reports, write_audit
 from marketlake.schemas import RUN_COUNTS as RUN_COUNTS_SCHEMA
 from marketlake.schemas import STG_OHLCV, STG_OHLCV_STATE, STG_PRICES, STG_PRICES_STATE, TABLES, column_names
@@ -43,22 +44,10 @@ CANDLE_FROZEN = ["open_price", "high_price", "low_price", "fetched_at"]
 PRICE_FROZEN = ["symbol", "name", "price_change_24h_pct", "circulating_supply", "fetched_at"]
 RUN_ORDER = ["run_first_ts", "run_id"]
 
-LANDING = ("price_payloads", "metadata_payloads", "sentiment_payloads", "candle_payloads")
-_LANDING_COLUMNS = ["run_id", "fetched_at", "http_status", "body", "coin_id", "symbol", "interval"]
-
 
 def _landing_stream(spark: SparkSession, lake_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    union = None
-    for name in LANDING:
-        s = stream_table(spark, lake_dir, name, max_files_per_trigger)
-        cols = [F.col(c) if c in s.columns else F.lit(None).cast("string").alias(c) for c in _LANDING_COLUMNS]
-        s = s.select(F.lit(name).alias("source"), *cols)
-        union = s if union is None else union.unionByName(s)
-    return union
-
-
-def _of(batch: DataFrame, name: str) -> DataFrame:
-    return batch.filter(F.col("source") == name).select(*column_names(TABLES[name]))
+    return stack_responses({name: stream_table(spark, lake_dir, name, max_files_per_trigger)
+                            for name in LANDING_TABLES})
 
 
 # --- state tables ----------------------------------------------------------
@@ -158,10 +147,10 @@ def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: D
     run_first = batch.groupBy("run_id").agg(F.min("fetched_at").alias("run_first_ts"))
 
     tag = f"stream-{batch_id}"
-    candles = wh.land_rows(payloads.land_candles(_of(batch, "candle_payloads"), pairs), "raw_ohlcv", tag)
-    prices = wh.land_rows(payloads.land_prices(_of(batch, "price_payloads"), _of(batch, "metadata_payloads")),
+    candles = wh.land_rows(payloads.land_candles(responses_of(batch, "candle_payloads"), pairs), "raw_ohlcv", tag)
+    prices = wh.land_rows(payloads.land_prices(responses_of(batch, "price_payloads"), responses_of(batch, "metadata_payloads")),
                           "raw_prices", tag)
-    sentiment = wh.land_rows(payloads.land_sentiment(_of(batch, "sentiment_payloads")), "raw_sentiment", tag)
+    sentiment = wh.land_rows(payloads.land_sentiment(responses_of(batch, "sentiment_payloads")), "raw_sentiment", tag)
 
     counts = None
     for tag, df in ((0, prices), (1, sentiment), (2, candles)):
