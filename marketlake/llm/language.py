@@ -24,22 +24,37 @@ from marketlake.llm.common import corpus_table, id_bucket, slabs
 UNKNOWN = "und"
 BLOCK = 256      # symbols parsed as one unit; a phrase ends where its block ends
 GAP, PAD = 0, 1  # symbol of a run of non-letters, and of the unused rest of a block
+SLAB = 500_000   # characters parsed at a time, which bounds a task's memory
 STRETCH = 4000   # characters learned from one text before the next text has its turn
 
 
+@dataclass
+class Parser:
+    """An automaton that starts a new phrase wherever its text has no longer match.
+
+    A step is 2 * (next state) + (1 if a phrase ended here).  Most states
+    continue with a single symbol; only the others need a row of steps.
+    """
+
+    only: np.ndarray     # the single symbol that continues a state's match, else PAD
+    follow: np.ndarray   # step of that symbol
+    row: np.ndarray      # where a state's steps for all symbols start; 0 for states with a single one
+    steps: np.ndarray    # the first row restarts at every symbol
+    lacks: np.ndarray    # symbols that the text does not hold
+
+
 @dataclass
 class LanguageModel:
-    """Automata as transition tables, one for each language, in the order of ``languages`` (most text first)."""
+    """One parser for each language, in the order of ``languages`` (most text first)."""
 
     languages: list[str]
     symbols: np.ndarray        # symbol of each code point
-    tables: list[np.ndarray]   # 2 * (row of the next state) + (1 if a phrase ended here)
-    width: int
+    parsers: list[Parser]
     phrase_bits: np.ndarray
 
 
-def suffix_automaton(text: bytes, width: int) -> np.ndarray:
-    """Transitions ``[state, symbol]`` of the suffix automaton of ``text``; -1 where none."""
+def suffix_automaton(text: bytes) -> list[dict[int, int]]:
+    """Next state by symbol, for each state of the suffix automaton of ``text``."""
     following: list[dict[int, int]] = [{}]
     length, link, last = [0], [-1], 0
     for symbol in text:
@@ -65,19 +80,28 @@ def suffix_automaton(text: bytes, width: int) -> np.ndarray:
                     following[state][symbol] = copy
                     state = link[state]
         last = new
-    table = np.full((len(following), width), -1, np.int32)
-    for state, moves in enumerate(following):
-        table[state, list(moves)] = list(moves.values())
-    return table
-
-
-def parsing_table(text: bytes, width: int) -> np.ndarray:
-    """The automaton as a table that starts a new phrase wherever the text has no longer match."""
-    moves = suffix_automaton(text, width)
-    restart = np.where(moves[0] < 0, 0, moves[0])
-    table = np.where(moves < 0, 2 * width * restart + 1, 2 * width * moves)
-    table[:, PAD] = 0
-    return table.astype(np.int32).ravel()
+    return following
+
+
+def text_parser(text: bytes, width: int) -> Parser:
+    """The parser of the phrases of ``text``, whose symbols are below ``width``."""
+    moves = suffix_automaton(text)
+    only, follow, row = np.full(len(moves), PAD, np.uint8), np.zeros(len(moves), np.int32), np.zeros(len(moves), np.int32)
+    restart = np.ones(width, np.int32)
+    restart[list(moves[0])] = [2 * state + 1 for state in moves[0].values()]
+    restart[PAD] = 0
+    rows = [restart]
+    for state, following in enumerate(moves):
+        if state and len(following) == 1:
+            (only[state], target), = following.items()
+            follow[state] = 2 * target
+        elif following:
+            row[state] = len(rows) * width
+            rows.append(restart.copy() if state else np.minimum(restart, 1))
+            rows[-1][list(following)] = [2 * target for target in following.values()]
+    lacks = np.ones(width, bool)
+    lacks[[PAD, *moves[0]]] = False
+    return Parser(only, follow, row, np.concatenate(rows), lacks)
 
 
 def learn_languages(labelled: DataFrame, texts_per_language: int = 300,
@@ -120,8 +144,8 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 300,
 
     learned = {lang: to_symbols(own, symbols)[0][:symbols_per_language] for lang, own in texts.items()}
     languages = sorted(learned, key=lambda lang: (-len(learned[lang]), lang))
-    return LanguageModel(languages, symbols, [parsing_table(learned[lang].tobytes(), width) for lang in languages],
-                         width, np.array([np.log2(len(learned[lang]) + 1) for lang in languages]))
+    return LanguageModel(languages, symbols, [text_parser(learned[lang].tobytes(), width) for lang in languages],
+                         np.array([np.log2(len(learned[lang]) + 1) for lang in languages]))
 
 
 def to_symbols(texts: list[str], symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,13 +161,12 @@ def to_symbols(texts: list[str], symbols: np.ndarray) -> tuple[np.ndarray, np.nd
     return codes[keep], np.diff(kept[np.concatenate([[0], ends])])
 
 
-def count_phrases(blocks: np.ndarray, table: np.ndarray) -> np.ndarray:
+def count_phrases(blocks: np.ndarray, parser: Parser) -> np.ndarray:
     """Phrases that each column of ``blocks`` needs, all columns parsed side by side."""
     state = np.zeros(blocks.shape[1], np.int32)
     phrases = np.zeros(blocks.shape[1], np.int32)
     for row in blocks:
-        state += row
-        step = np.take(table, state)
+        step = np.where(parser.only[state] == row, parser.follow[state], parser.steps[parser.row[state] + row])
         phrases += step & 1
         state = step >> 1
     return phrases + 1
@@ -162,12 +185,12 @@ def score_texts(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.
     columns = np.ascontiguousarray(blocks.T)
     text_of = np.repeat(np.arange(len(texts)), counts)
     highest = model.phrase_bits.max()
-    bits = np.empty((len(model.tables), len(texts)))
-    for k, (table, cost) in enumerate(zip(model.tables, model.phrase_bits)):
-        phrases = np.bincount(owner, count_phrases(columns, table), len(texts))
+    bits = np.empty((len(model.parsers), len(texts)))
+    for k, (parser, cost) in enumerate(zip(model.parsers, model.phrase_bits)):
+        phrases = np.bincount(owner, count_phrases(columns, parser), len(texts))
         dear = np.minimum(phrases, 1)
         if cost < highest:      # a phrase that ends in the first state is a symbol the language lacks
-            dear += np.bincount(text_of, (table[:model.width] & 1)[codes], len(texts))
+            dear += np.bincount(text_of, parser.lacks[codes], len(texts))
         bits[k] = (phrases - dear) * cost + dear * highest
     letters = np.bincount(text_of, codes != GAP, len(texts))
     best = bits.argmin(0)
@@ -191,7 +214,7 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
         for batch in batches:
             texts = [t or "" for t in batch]
             parts = []
-            for start, end in slabs(texts):
+            for start, end in slabs(texts, SLAB):
                 if model.languages:
                     best, score, bits = score_texts(texts[start:end], model)
                 else:
