@@ -63,6 +63,11 @@ FACT_PRICES = _struct(
     ("market_cap", _D), ("price_change_pct", _D),
 )
 
+LATEST_PRICES = _struct(
+    ("coin_id", _S), ("symbol", _S), ("name", _S), ("price_usd", _D), ("market_cap_usd", _D),
+    ("volume_24h_usd", _D), ("price_change_24h_pct", _D), ("circulating_supply", _D),
+)
+
 DIM_COINS = _struct(
     ("coin_id", _S), ("symbol", _S), ("name", _S), ("category", _S), ("rank", _I),
     ("last_updated", _TS),
@@ -101,7 +106,7 @@ REJECTED_RESPONSES = _struct(
 LANDING_COUNTS = _struct(
     ("run_id", _S), ("responses", _L), ("rejected", _L), ("price_rows", _L), ("sentiment_rows", _L),
     ("candle_rows", _L), ("dropped_candles", _L))
-RUN_COUNTS = _struct(("run_id", _S), ("records", _L), ("batch", _I))
+RUN_COUNTS = _struct(("run_id", _S), ("records", _L), ("batch", _L))
 COUNTED_IDS = _struct(("run_id", _S), ("log", _I), ("id", _L), ("fetched_date", _DATE), ("batch", _I))
 AUDIT_DATED = T.StructType(PIPELINE_AUDIT.fields + [T.StructField("run_date", _DATE, True)])
 STG_OHLCV_STATE = T.StructType(STG_OHLCV.fields + [
@@ -144,6 +149,7 @@ TABLES = {
     "rpt_market_summary": RPT_MARKET_SUMMARY,
     "pipeline_audit": PIPELINE_AUDIT,
     "latest_sentiment": RAW_SENTIMENT,
+    "latest_prices": LATEST_PRICES,
     "landing_counts": LANDING_COUNTS,
     "unmapped_coins": UNMAPPED_COINS,
 }

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.schemas import TABLES
-from marketlake.session import path_exists
 from marketlake.sources.lake import read_parquet
 
 
@@ -39,10 +37,3 @@ def read_sink(spark: SparkSession, path: str, name: str | None = None, schema: s
         return read_parquet(spark, path, schema)
     struct = TABLES[name]
     return read_parquet(spark, path, struct).select(*[F.col(f.name).cast(f.dataType) for f in struct.fields])
-
-
-def replace_small_table(spark: SparkSession, path: str, rows: DataFrame, scratch_root: str) -> None:
-    """Replace a small, unpartitioned table whose new content may read the old one."""
-    scratch = f"{scratch_root}/_scratch-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").parquet(scratch)
-    read_parquet(spark, scratch, rows.schema).write.mode("overwrite").parquet(path)

@@ -17,7 +17,7 @@ from marketlake.schemas import (
 from marketlake.session import new_work_dir, path_exists
 from marketlake.sources import payloads
 from marketlake.sources.lake import read_parquet, read_table, stream_table, write_table
-from marketlake.streaming.common import read_sink, replace_small_table, run_stream
+from marketlake.streaming.common import read_sink, run_stream
 
 CANDLE_DATE = "candle_date"
 LANDED_CANDLE_COLUMNS = [c for c in column_names(TABLES["raw_ohlcv"]) if c != "id"]
@@ -124,7 +124,7 @@ def stream_daily_bars(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def latest_prices_stream(spark: SparkSession, lake_dir: str, sink: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, once: bool = True):
-    """Each coin's newest price row, kept in the state store and merged into ``sink``.
+    """Each coin's newest price row, kept in the state store and merged into table ``latest_prices`` of ``sink``.
 
     The streaming aggregation keeps one row per coin in state; each batch
     emits only the coins it changed, which replace their rows in the sink.
@@ -135,10 +135,11 @@ def latest_prices_stream(spark: SparkSession, lake_dir: str, sink: str, checkpoi
               .agg(F.max_by(F.struct(*[c for c in cols if c != "coin_id"]), F.struct("fetched_at", "id")).alias("r"))
               .select("coin_id", "r.*"))
 
+    wh = Warehouse(spark, sink)
+
     def apply(changed: DataFrame, batch_id: int) -> None:
-        current = read_sink(spark, sink, schema=", ".join(f"{f.name} {f.dataType.simpleString()}"
-                                                           for f in changed.schema.fields))
-        replace_small_table(spark, sink, keyed.replace_keys(current, changed, ["coin_id"]), f"{sink}_work")
+        # A new folder takes the old one's place once it is complete, so a stop loses no coin.
+        wh.write(keyed.replace_keys(wh.read("latest_prices"), changed, ["coin_id"]), "latest_prices")
 
     return run_stream(newest, apply, checkpoint, output_mode="update", once=once)
 
@@ -146,11 +147,8 @@ def latest_prices_stream(spark: SparkSession, lake_dir: str, sink: str, checkpoi
 def stream_latest_prices(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each coin's newest spot price maintained from the raw price log stream."""
     work = new_work_dir(spark, "stream-latest-prices")
-    latest_prices_stream(spark, lake_dir, f"{work}/latest_prices", f"{work}/checkpoint")
-    if not path_exists(spark, f"{work}/latest_prices"):
-        return reports.latest_prices(spark.createDataFrame([], TABLES["raw_prices"]))
-    return read_parquet(spark, f"{work}/latest_prices",
-                        reports.latest_prices(spark.createDataFrame([], TABLES["raw_prices"])).schema)
+    latest_prices_stream(spark, lake_dir, f"{work}/sink", f"{work}/checkpoint")
+    return Warehouse(spark, f"{work}/sink").read("latest_prices")
 
 
 def latest_sentiment_stream(spark: SparkSession, lake_dir: str, sink: str, checkpoint: str,

@@ -22,6 +22,7 @@ because their own ``fetched_at`` is frozen at the first load.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,9 @@ def _landing_stream(spark: SparkSession, lake_dir: str, max_files_per_trigger: i
 
 RUN_COUNTS = "_run_counts"
 FIRST_LOAD = "_first_load_done"
+APPLIED = "_applied_steps"
 BOOTSTRAP_BATCH = -1
+MOST_STEPS = 1_000_000      # steps that one micro-batch can have
 
 
 def _candle_state(stg_with_ids: DataFrame) -> DataFrame:
@@ -148,8 +151,8 @@ def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: D
 
     tag = f"stream-{batch_id}"
     candles = wh.land_rows(payloads.land_candles(responses_of(batch, "candle_payloads"), pairs), "raw_ohlcv", tag)
-    prices = wh.land_rows(payloads.land_prices(responses_of(batch, "price_payloads"), responses_of(batch, "metadata_payloads")),
-                          "raw_prices", tag)
+    prices = wh.land_rows(payloads.land_prices(responses_of(batch, "price_payloads"),
+                                               responses_of(batch, "metadata_payloads")), "raw_prices", tag)
     sentiment = wh.land_rows(payloads.land_sentiment(responses_of(batch, "sentiment_payloads")), "raw_sentiment", tag)
 
     counts = None
@@ -200,10 +203,30 @@ def apply_landing_batch(wh: Warehouse, batch: DataFrame, batch_id: int, pairs: D
     batch.unpersist()
 
 
+def steps_in_run_order(batch: DataFrame, runs_per_step: int | None) -> Iterator[tuple[int, DataFrame]]:
+    """Cut a micro-batch into steps of ``runs_per_step`` runs, in the order of each run's first fetch."""
+    if runs_per_step is None:
+        yield 0, batch
+        return
+    order = batch.groupBy("run_id").agg(F.min("fetched_at").alias("first")).orderBy("first", "run_id")
+    # The runs that arrived since the last micro-batch: one short text each.
+    runs = [r[0] for r in order.select("run_id").collect()]
+    for start in range(0, len(runs), runs_per_step):
+        chosen = batch.sparkSession.createDataFrame([(run,) for run in runs[start:start + runs_per_step]], "run string")
+        yield start // runs_per_step, batch.join(F.broadcast(chosen), F.col("run_id").eqNullSafe(F.col("run")),
+                                                 "left_semi")
+
+
 def refresh_stream_job(spark: SparkSession, lake_dir: str, warehouse_dir: str, checkpoint: str,
                        as_of: datetime = config.AS_OF, lead_coin: str = config.LEAD_COIN,
-                       max_files_per_trigger: int | None = None, once: bool = True):
-    """Bootstrap the warehouse from the raw logs (first start only), then follow the landing stream."""
+                       max_files_per_trigger: int | None = None, once: bool = True, runs_per_step: int | None = None):
+    """Bootstrap the warehouse from the raw logs (first start only), then follow the landing stream.
+
+    ``runs_per_step=1`` applies one run at a time, each stored completely before
+    the next; a restart goes on after the last complete step.  By default all
+    runs that have arrived are applied together, which leaves the same tables
+    and takes far fewer Spark jobs after an outage.
+    """
     wh = Warehouse(spark, warehouse_dir, base_lake=lake_dir)
     if not finished_folders(spark, f"{wh.root}/{FIRST_LOAD}"):
         bootstrap(wh, as_of, lead_coin)
@@ -211,7 +234,12 @@ def refresh_stream_job(spark: SparkSession, lake_dir: str, warehouse_dir: str, c
     dag_runs = read_table(spark, lake_dir, "dag_runs")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_landing_batch(wh, batch, batch_id, pairs, dag_runs, as_of, lead_coin)
+        for number, rows in steps_in_run_order(batch, runs_per_step):
+            step = batch_id * MOST_STEPS + number
+            marker = f"{wh.root}/{APPLIED}/{step}"
+            if not finished_folders(spark, marker):
+                apply_landing_batch(wh, rows, step, pairs, dag_runs, as_of, lead_coin)
+                write_table(spark.range(1), marker)
 
     return run_stream(_landing_stream(spark, lake_dir, max_files_per_trigger), apply, checkpoint, once=once)
 

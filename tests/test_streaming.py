@@ -97,7 +97,7 @@ def test_latest_rows_and_audit_over_batches(spark, small_lake):
         _split_table(small_lake, work, name, 5, seed=7)
     _copy_table(small_lake, work, "dag_runs")
     streams.latest_prices_stream(spark, work, f"{work}/lp", f"{work}/c1", max_files_per_trigger=1)
-    _same(spark.read.parquet(f"{work}/lp"), dashboard.latest_prices(spark, small_lake))
+    _same(Warehouse(spark, f"{work}/lp").read("latest_prices"), dashboard.latest_prices(spark, small_lake))
     streams.latest_sentiment_stream(spark, work, f"{work}/ls", f"{work}/c2", max_files_per_trigger=1)
     _same(spark.read.parquet(f"{work}/ls"), dashboard.latest_sentiment(spark, small_lake))
     streams.run_audit_stream(spark, work, f"{work}/ids", f"{work}/audit", f"{work}/c3", max_files_per_trigger=1)
@@ -261,3 +261,52 @@ def test_first_load_that_broke_off_is_done_again(spark, small_lake, monkeypatch)
     from tests.compare import assert_same_rows, duckdb_result
     assert_same_rows(Warehouse(spark, f"{work}/wh").read("agg_daily").toPandas(),
                      duckdb_result(small_lake, STREAM_WAREHOUSE_INDICATORS))
+
+
+def test_refresh_goes_on_after_the_last_complete_step(spark, small_lake, monkeypatch):
+    from marketlake.plans.reference_sql import STREAM_WAREHOUSE_INDICATORS
+    from marketlake.streaming import refresh as streaming_refresh
+    from tests.compare import assert_same_rows, duckdb_result
+
+    work, applied = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    apply_batch, audit_runs = streaming_refresh.apply_landing_batch, streaming_refresh._audit
+
+    def noted(wh, rows, step, *args):
+        applied.append([r[0] for r in rows.groupBy("run_id").agg(F.min("fetched_at")).orderBy("min(fetched_at)").collect()])
+        apply_batch(wh, rows, step, *args)
+
+    monkeypatch.setattr(streaming_refresh, "apply_landing_batch", noted)
+    with monkeypatch.context() as broken:
+        # The second step stops after all but its audit is written.
+        broken.setattr(streaming_refresh, "_audit", lambda *args: 1 / 0 if len(applied) == 2 else audit_runs(*args))
+        with pytest.raises(Exception, match="division by zero"):
+            refresh_stream_job(spark, small_lake, f"{work}/wh", f"{work}/ckpt", runs_per_step=16)
+    refresh_stream_job(spark, small_lake, f"{work}/wh", f"{work}/ckpt", runs_per_step=16)
+    assert [len(runs) for runs in applied] == [16, 16, 16, 14] and applied[1] == applied[2]
+    landed = spark.read.parquet(f"{small_lake}/candle_payloads.parquet").groupBy("run_id").agg(F.min("fetched_at").alias("t"))
+    assert len({run for runs in applied for run in runs}) == landed.count()
+    assert_same_rows(Warehouse(spark, f"{work}/wh").read("agg_daily").toPandas(),
+                     duckdb_result(small_lake, STREAM_WAREHOUSE_INDICATORS))
+
+
+def test_latest_prices_survive_a_stop_while_writing(spark, small_lake, monkeypatch):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{small_lake}/raw_prices.parquet").write.parquet(f"{work}/raw_prices.parquet")
+    streams.latest_prices_stream(spark, work, f"{work}/lp", f"{work}/c1")
+    whole = Warehouse(spark, f"{work}/lp").read("latest_prices").toPandas()
+    row = spark.read.parquet(f"{small_lake}/raw_prices.parquet").limit(1).withColumns({
+        "price_usd": F.lit(7.5), "fetched_at": F.lit("2027-01-01").cast("timestamp_ntz")})
+    row.write.mode("append").parquet(f"{work}/raw_prices.parquet")
+
+    def stopped(wh, df, name):
+        df.limit(1).write.mode("overwrite").parquet(f"{wh.new_version(name)}/half")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(Warehouse, "write", stopped)
+        with pytest.raises(Exception, match="stopped"):
+            streams.latest_prices_stream(spark, work, f"{work}/lp", f"{work}/c1")
+    assert len(Warehouse(spark, f"{work}/lp").read("latest_prices").toPandas()) == len(whole)
+    streams.latest_prices_stream(spark, work, f"{work}/lp", f"{work}/c1")
+    got = Warehouse(spark, f"{work}/lp").read("latest_prices").toPandas()
+    assert len(got) == len(whole) and (got.price_usd == 7.5).sum() == 1
