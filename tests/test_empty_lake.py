@@ -9,7 +9,8 @@ from tests.jobs_by_name import JOBS
 
 LAKE_TABLES = ("raw_ohlcv", "raw_prices", "raw_sentiment", "price_payloads", "metadata_payloads",
                "sentiment_payloads", "candle_payloads", "coin_pairs", "dag_runs")
-ONE_ROW = {"refresh_market_summary", "last_refresh", "market_overview"}
+# Jobs that return rows even so: one-row reports, and one row for each dashboard dataset.
+ROWS = {"refresh_market_summary": 1, "last_refresh": 1, "market_overview": 1, "publish_dashboard": 8}
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,7 @@ def empty_lake(spark):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_on_empty_lake(spark, empty_lake, name):
     rows = JOBS[name](spark, empty_lake).collect()
-    assert len(rows) == (1 if name in ONE_ROW else 0)
+    assert len(rows) == ROWS.get(name, 0)
 
 
 def test_one_row_reports_on_empty_lake(spark, empty_lake):
