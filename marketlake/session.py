@@ -65,6 +65,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+# Scratch folders made for local sessions without a checkpoint folder, by application.
+_local_roots: dict[str, str] = {}
+
+
 def _is_local(spark: SparkSession) -> bool:
     try:
         return spark.sparkContext.master.startswith("local")
@@ -76,7 +80,7 @@ def shared_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir``.  When it is unset on a local
-    session, a new temporary folder is created and registered; on a cluster
+    session, one new temporary folder serves the whole application; on a cluster
     an unset value is an error, because a machine-local folder would not be
     visible to the executors.
     """
@@ -93,10 +97,11 @@ def shared_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir must name a shared folder for checkpoints and "
             "intermediate tables"
         )
-    root = tempfile.mkdtemp(prefix="marketlake-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    application = spark.sparkContext.applicationId
+    if application not in _local_roots:
+        _local_roots[application] = tempfile.mkdtemp(prefix="marketlake-")
+        spark.sparkContext.setCheckpointDir(_local_roots[application])
+    return _local_roots[application]
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
