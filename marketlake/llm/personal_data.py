@@ -12,8 +12,10 @@ their label is fixed, which leaves only a few tokens of a text to infer.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -189,10 +191,15 @@ def field_spans(texts: list[str], known: list[list[Span]], model: FieldModel, su
     label = np.where(chances.max(1) >= sure, chances.argmax(1), 0) if len(chances) else np.array([], int)
     linked = set(field.chain[:, 1])
     added: list[list[Span]] = [[] for _ in texts]
+    # Known spans by start, with the farthest end up to each: one look tells whether any overlaps.
+    in_order = list(map(sorted, known))
+    starts = [[start for start, _, _ in spans] for spans in in_order]
+    reach = [list(accumulate((end for _, _, end in spans), max)) for spans in in_order]
     for i in np.flatnonzero(label):
         k, start, kind, end = field.owner[i], int(field.start[i]), int(label[i]) - 1, int(field.end[i])
         end = start + len(texts[k][start:end].rstrip(".,;:"))
-        if any(s < end and e > start for s, _, e in known[k]):
+        before = bisect_left(starts[k], end)
+        if before and reach[k][before - 1] > start:
             continue
         if added[k] and i in linked and label[i - 1] == label[i] and added[k][-1][2] == field.end[i - 1]:
             start = added[k].pop()[0]

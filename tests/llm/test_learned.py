@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -133,3 +134,18 @@ def test_field_finds_what_patterns_miss(spark):
     found = {r.doc_id: r for r in personal_data.find_personal_data(documents, model).collect()}
     assert (found[1].n_phone, found[1].base) == (0, "") and found[1].spans.endswith("card:23:39")
     assert found[2].spans == found[3].spans == ""
+
+
+def test_field_adds_nothing_that_overlaps_a_known_span():
+    # Made-up addresses, so many that comparing each token with every known span would take minutes.
+    text = " ".join(f"10.{i % 256}.{i // 256 % 256}.7" for i in range(40_000))
+    model = personal_data.learn_field([text[:2000], "nothing here 12"])
+    known = personal_data.pattern_spans(text)
+    started = time.perf_counter()
+    every_second = known[::2]
+    added = personal_data.field_spans([text], [every_second], model, 0.0)[0]
+    assert len(known) == 40_000 and time.perf_counter() - started < 60
+    taken = np.zeros(len(text), bool)
+    for start, _, end in every_second:
+        taken[start:end] = True
+    assert not any(taken[start:end].any() for start, _, end in added)
