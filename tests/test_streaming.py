@@ -180,9 +180,9 @@ def _split_landing_by_runs(src_lake, dst_dir, parts):
     Runs are ordered by their first fetch time over all four tables, so file k
     of every table holds the k-th group of whole runs.
     """
-    from marketlake.streaming.refresh import LANDING
+    from marketlake.plans.landing import LANDING_TABLES
 
-    tables = {name: pq.read_table(f"{src_lake}/{name}.parquet").to_pandas() for name in LANDING}
+    tables = {name: pq.read_table(f"{src_lake}/{name}.parquet").to_pandas() for name in LANDING_TABLES}
     firsts = pd.concat([t[["run_id", "fetched_at"]] for t in tables.values()]).groupby("run_id")["fetched_at"].min()
     order = firsts.sort_values(kind="stable").index.tolist()
     group = {run: i * parts // len(order) for i, run in enumerate(order)}
