@@ -4,23 +4,17 @@ Input is a daily bar table (``fact_prices`` layout); output is one
 ``agg_daily`` row per bar.  Windows count rows, not days, and are shorter at
 the start of a series.
 
-Plan shape: bars are shuffled once by ``coin_id`` and sorted by date; every
-native rolling window (SMA, Bollinger Bands, VWAP, volatility, volume mean,
-returns) runs on that partitioning and sort.  The two recursive indicators
-(EMA and the RSI's smoothed gains and losses) have no fixed window frame, so
-they are appended afterwards in one ``applyInPandas`` pass per coin over the
-same partitions, without another exchange.  A group is one coin's daily
-bars, at most one row per calendar day, so its size is bounded by the time
-span and not by the number of polls or desks.
+Plan shape: bars are shuffled once by ``coin_id``; every rolling window (SMA,
+Bollinger Bands, VWAP, volatility, volume mean, returns) and the running sums
+behind EMA and RSI work on that partitioning, inside the JVM.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marketlake.operators.recursive import ADDED_COLUMNS, MACD_COLUMNS, ema_rsi_per_coin, macd_per_coin
+from marketlake.operators.recursive import with_ema_rsi, with_macd
 from marketlake.operators.signals import with_signals
 from marketlake.schemas import AGG_DAILY, column_names
 
@@ -62,7 +56,7 @@ def prepare_bars(fact_prices: DataFrame) -> DataFrame:
 
 
 def rolling_indicators(fact_prices: DataFrame) -> DataFrame:
-    """The indicators with a fixed window: all of ``agg_daily`` but EMA and RSI, without leaving the JVM."""
+    """The indicators with a fixed window: all of ``agg_daily`` but EMA and RSI."""
     bars = prepare_bars(fact_prices)
     w = Window.partitionBy("coin_id").orderBy("date")
     close, volume = F.col("close_price"), F.col("volume")
@@ -103,17 +97,9 @@ def rolling_indicators(fact_prices: DataFrame) -> DataFrame:
     ).drop("_vwap_raw")
 
 
-def _per_coin(rows: DataFrame, added: tuple[str, ...], compute) -> DataFrame:
-    """``rows`` with double columns ``added`` that ``compute`` derives from one coin's rows in date order."""
-    schema = T.StructType(list(rows.schema.fields) + [T.StructField(name, T.DoubleType(), True) for name in added])
-    return rows.groupBy("coin_id").applyInPandas(compute, schema)
-
-
 def daily_indicators(fact_prices: DataFrame) -> DataFrame:
     """``agg_daily`` rows for every usable bar of ``fact_prices``."""
-    # The windows leave rows hash-partitioned and sorted by coin and date, which
-    # is exactly what the grouped pandas pass needs, so it adds no exchange.
-    return _per_coin(rolling_indicators(fact_prices), ADDED_COLUMNS, ema_rsi_per_coin).select(
+    return with_ema_rsi(rolling_indicators(fact_prices)).select(
         "*",
         F.lit(None).cast("double").alias("market_cap_dominance_pct"),
         F.lit(None).cast("int").alias("fear_greed_score"),
@@ -123,7 +109,7 @@ def daily_indicators(fact_prices: DataFrame) -> DataFrame:
 def macd(fact_prices: DataFrame) -> DataFrame:
     """Moving-average convergence of every usable bar: the fast minus the slow average, its signal and their gap."""
     bars = prepare_bars(fact_prices).select("coin_id", "date", "close_price")
-    return _per_coin(bars, MACD_COLUMNS, macd_per_coin).drop("close_price")
+    return with_macd(bars).drop("close_price")
 
 
 def signal_backtest(fact_prices: DataFrame, horizons: tuple[int, ...] = (1, 7)) -> DataFrame:
@@ -136,7 +122,7 @@ def signal_backtest(fact_prices: DataFrame, horizons: tuple[int, ...] = (1, 7))
     close = F.col("close_price")
     ahead = [F.when(close > 0, F.try_divide(F.lead(close, n).over(w), close) * 100.0 - 100.0).alias(f"ahead_{n}")
              for n in horizons]
-    rows = _per_coin(rolling_indicators(fact_prices).select("*", *ahead), ADDED_COLUMNS, ema_rsi_per_coin)
+    rows = with_ema_rsi(rolling_indicators(fact_prices).select("*", *ahead))
     seen = F.array(*[F.struct(F.lit(signal).alias("signal"), F.col(signal).alias("label"), F.lit(n).alias("horizon"),
                               F.col(f"ahead_{n}").alias("change"))
                      for signal in ("rsi_signal", "volatility_level", "volume_status", "band_label") for n in horizons])

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketlake.operators import indicators
+from marketlake.operators import indicators, recursive
 from marketlake.schemas import FACT_PRICES
 
 # One coin on consecutive days with high = close + 2 and low = close - 1, and
@@ -132,3 +132,24 @@ def test_macd_follows_its_recurrence(spark):
         want = (fast - slow, signal, fast - slow - signal)
         assert all(abs(x - y) < 1e-9 for x, y in zip((row.macd, row.macd_signal, row.macd_diff), want))
     assert len(got) == 8 and tuple(got[7])[2:] == (0.0, 0.0, 0.0)
+
+
+def test_averages_of_long_series_follow_their_recurrence(spark):
+    """Series over several blocks of the running sum, one of them flat for longer than a block."""
+    rng = np.random.default_rng(3)
+    walk = np.abs(100 + rng.normal(0, 2, 1300).cumsum())
+    flat = np.concatenate([rng.uniform(1, 2, 20), np.full(1200, 1.5)])
+    frames = [pd.DataFrame({"coin_id": coin, "date": [date(2020, 1, 1) + timedelta(days=i) for i in range(len(closes))],
+                            "close_price": closes}) for coin, closes in (("walk", walk), ("flat", flat))]
+    rows = spark.createDataFrame(pd.concat(frames), "coin_id string, date date, close_price double")
+    got = recursive.with_ema_rsi(rows).orderBy("date").toPandas()
+    for coin, closes in (("walk", walk), ("flat", flat)):
+        ema, up, down, previous, want = closes[0], 0.0, 0.0, closes[0], []
+        for close in closes:
+            ema += (close - ema) * 2 / 8
+            up += (max(close - previous, 0) - up) / 14
+            down += (max(previous - close, 0) - down) / 14
+            previous = close
+            want.append((ema, 100 - 100 / (1 + up / down) if down else 100.0))
+        part = got[got["coin_id"] == coin]
+        np.testing.assert_allclose(part[["ema_7", "rsi_14"]].to_numpy(), want, rtol=1e-9)

@@ -1,4 +1,4 @@
-"""Plan shapes that matter at scale: partial dedup, pushed filters, one Python stage."""
+"""Plan shapes that matter at scale: partial dedup, pushed filters, no Python in indicators."""
 
 import contextlib
 import io
@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from marketlake.plans import common, dashboard
+from marketlake.plans import common, dashboard, jobs
 
 
 def _plan(df):
@@ -31,29 +31,25 @@ def test_recent_candle_filter_reaches_the_scan(spark, lake):
     assert "GreaterThanOrEqual(candle_ts" in plan
 
 
-def test_indicators_use_one_python_stage_and_no_row_udf(spark, lake):
-    plan = _plan(common.indicator_rows(spark, lake))
-    assert len(re.findall(r"^\(\d+\) FlatMapGroupsInPandas", plan, re.M)) == 1
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+def test_indicators_stay_in_the_jvm(spark, lake):
+    for plan in (_plan(common.indicator_rows(spark, lake)), _plan(jobs.compute_macd(spark, lake)),
+                 _plan(jobs.backtest_signals(spark, lake))):
+        assert "Pandas" not in plan and "EvalPython" not in plan
 
 
 def test_indicator_windows_share_the_coin_shuffle(spark, lake):
     plan = _plan(common.indicator_rows(spark, lake))
     # Bars are aggregated by (coin, day); a single shuffle by coin alone then
-    # serves the pandas pass and every rolling window.
+    # serves every rolling window and running sum.
     assert len(re.findall(r"hashpartitioning\(coin_id#\d+, \d+\)", plan)) == 1
 
 
 def test_top_k_reports_avoid_a_global_sort(spark, lake):
-    from marketlake.plans import jobs
-
     assert "TakeOrderedAndProject" in _plan(jobs.refresh_top_movers(spark, lake))
     assert "TakeOrderedAndProject" in _plan(dashboard.latest_sentiment(spark, lake))
 
 
 def test_small_pair_lookup_needs_no_shuffle_of_candles(spark, lake):
-    from marketlake.plans import jobs
-
     plan = _plan(jobs.land_candle_payloads(spark, lake))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
@@ -61,8 +57,8 @@ def test_small_pair_lookup_needs_no_shuffle_of_candles(spark, lake):
 
 @pytest.mark.parametrize("job", [
     dashboard.volatility_level, dashboard.volume_status, dashboard.band_position, dashboard.change_heatmap,
-    dashboard.mover_alerts, dashboard.daily_market_breadth])
-def test_jobs_without_recursive_indicators_stay_in_the_jvm(spark, lake, job):
+    dashboard.mover_alerts, dashboard.daily_market_breadth, dashboard.rsi_signal, dashboard.recent_indicators])
+def test_indicator_jobs_stay_in_the_jvm(spark, lake, job):
     assert "Pandas" not in _plan(job(spark, lake))
 
 
