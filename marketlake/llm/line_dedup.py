@@ -6,7 +6,9 @@ kept.  A repeated passage of ``sure_words`` words therefore keeps a gram that
 its earlier copy keeps too, while nothing shorter than ``least_words`` words is
 ever taken for a repetition.  Kept grams are joined with the place where they
 occur first, each match is extended line by line in both directions, and the
-later run is deleted.  Only DataFrame functions are used.
+later run is deleted.  Where a gram repeats without a gap, as in a long row of
+equal lines, only both ends of the row are joined with the first place, and its
+inside is compared with itself.  Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -33,6 +35,20 @@ def numbered_lines(documents: DataFrame) -> DataFrame:
                               "start": F.sum("words").over(before) - F.col("words")})
 
 
+def gapless_rows(kept: DataFrame) -> DataFrame:
+    """Gather places of a gram that touch or overlap: ``doc_id, mark, first, last, steps``.
+
+    ``kept`` has a gram's ``mark``, line ``n`` and ``size`` in lines.  ``steps`` are the
+    distinct distances between neighbours, none above the gram's size.
+    """
+    places = Window.partitionBy("doc_id", "mark").orderBy("n")
+    step = F.col("n") - F.lag("n").over(places)
+    steps = kept.withColumn("step", F.when(step <= F.col("size"), step))
+    return (steps.withColumn("row", F.count_if(F.col("step").isNull()).over(places))
+            .groupBy("doc_id", "mark", "row")
+            .agg(F.min("n").alias("first"), F.max("n").alias("last"), F.collect_set("step").alias("steps")).drop("row"))
+
+
 def repeated_lines(documents: DataFrame, sure_words: int = 50, least_words: int = 25) -> DataFrame:
     """Lines to delete, ``doc_id, line``: those of runs that an earlier place holds as well.
 
@@ -48,16 +64,20 @@ def repeated_lines(documents: DataFrame, sure_words: int = 50, least_words: int
     grams = lines.select(
         "doc_id", "n", "start", F.max(end).over(Window.partitionBy("doc_id")).alias("total"),
         F.when(F.max(end).over(gram) - F.col("start") >= least_words,
-               F.struct(F.xxhash64(F.collect_list("hash").over(gram)).alias("mark"), "n")).alias("gram"))
+               F.struct(F.xxhash64(F.collect_list("hash").over(gram)).alias("mark"), "n",
+                        F.count("*").over(gram).alias("size"))).alias("gram"))
     kept = materialise(
         grams.select("doc_id", F.min("gram").over(window).alias("gram"), (F.col("total") - F.col("start")).alias("left"))
         .where(F.col("left") >= sure_words).select("doc_id", "gram.*").distinct(), "marks")
 
-    first = kept.groupBy("mark").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("places"))
-    shifts = (kept.join(first.where("places > 1"), "mark")
-              .where("doc_id <> first.doc_id or n <> first.n")
-              .select("doc_id", F.col("first.doc_id").alias("source"), (F.col("n") - F.col("first.n")).alias("shift"))
-              .distinct())
+    rows = materialise(gapless_rows(kept), "rows")
+    first = rows.groupBy("mark").agg(F.min(F.struct("doc_id", "first", "last")).alias("origin"), F.count("*").alias("rows"))
+    later = (rows.join(first.where("rows > 1"), "mark")
+             .where("doc_id <> origin.doc_id or first <> origin.first")
+             .select("doc_id", F.col("origin.doc_id").alias("source"), F.explode(F.array(
+                 F.col("first") - F.col("origin.first"), F.col("last") - F.col("origin.last"))).alias("shift")))
+    inside = rows.select("doc_id", F.col("doc_id").alias("source"), F.explode("steps").alias("shift"))
+    shifts = later.unionByName(inside).distinct()
     origin = lines.select(F.col("doc_id").alias("source"), F.col("n").alias("m"), "hash")
     equal = (lines.join(shifts, "doc_id").withColumn("m", F.col("n") - F.col("shift"))
              .join(origin, ["source", "m", "hash"]))

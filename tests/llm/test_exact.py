@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 import xxhash
 from tokenizers import Tokenizer
 
@@ -63,13 +64,14 @@ def test_crowded_trie_subtrees_are_split_without_losing_links(spark, monkeypatch
     assert set(smallest_reachable(range(len(codes)), linked).values()) == {0}
 
 
-def test_benchmark_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("short_items", [[], ["ka", "of lo", "x1 and mi", "mi ka lo of the"]])
+def test_benchmark_passages_equal_brute_force(spark, short_items):
     rng = random.Random(2)
     pool = "the of and ka lo mi ÉTÉ x1".split()
     items = [" ".join(rng.choices(pool, k=n)) for n in (3, 9, 10, 11, 25, 40)] + [None, "...", ""]
     texts = [None, "", "!?", "the"] + [" ".join(rng.choices(pool, k=80)) for _ in range(12)]
     texts += [f"zz, {items[4]} zz; {items[0].upper()}", items[3], items[5].replace(" ", ". ")]
-    items.append(items[4])
+    items += [items[4], *short_items]
     split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     expected = {}
@@ -93,11 +95,21 @@ def test_later_copies_of_line_passages_go(spark):
     rng = random.Random(3)
     passage = "\n".join(words(rng, 12))
     own = ["\n".join(words(rng, 5)) for _ in range(4)]
-    texts = [None, "", f"{own[0]}\n{passage}", f"{own[1]}\n\n{passage}\n{own[2]}", passage, f"{own[3]}\n{own[3]}",
+    twice = "\n".join(words(rng, 12))
+    texts = [None, "", f"{own[0]}\n{passage}", f"{own[1]}\n\n{passage}\n{own[2]}", passage, f"{twice}\n{twice}",
              "short line\nshort line", f"{passage}\nnew end"]
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows(texts), SCHEMA)).collect()}
-    assert got == {0: None, 1: "", 2: texts[2], 3: f"{own[1]}\n\n{own[2]}", 4: "",
-                   5: own[3] if len(own[3].split()) >= 50 else got[5], 6: texts[6], 7: "new end"}
+    assert got == {0: None, 1: "", 2: texts[2], 3: f"{own[1]}\n\n{own[2]}", 4: "", 5: twice, 6: texts[6], 7: "new end"}
+
+
+def test_gapless_repetition_leaves_one_copy(spark):
+    """Long rows of equal or alternating lines, and the same rows with a shared passage behind them."""
+    rng = random.Random(8)
+    line, pair, tail = "one and the same line", "first of the two\nsecond of the two", "\n".join(words(rng, 15))
+    texts = ["\n".join([line] * 30_000), "\n".join(["head", *[line] * 50, tail]), "\n".join([line] * 90 + [tail, "end"]),
+             "\n".join([pair] * 20_000)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows(texts), SCHEMA)).collect()}
+    assert got == {0: line, 1: f"head\n{tail}", 2: "end", 3: pair}
 
 
 def test_repeated_spans_equal_brute_force(spark, monkeypatch):
