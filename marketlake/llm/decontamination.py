@@ -4,13 +4,15 @@ Both sides hash every run of a few words and keep the smallest hash in each
 sliding window.  A shared passage of a full window keeps the same hash on both
 sides, so joining the kept hashes misses no passage; each hit is then extended
 word by word to the exact extent of the match (Schleimer, Wilkerson and Aiken,
-2003).
+2003).  Items with fewer words than a gram are hashed whole and looked up apart,
+so that they cost no more than their own occurrences.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,30 +59,37 @@ def find_passages(documents: DataFrame, items: DataFrame, window: int = 10, word
     """
     item_words = materialise(items.select("item_id", F.posexplode(split_words(items["text"])).alias("place", "word")),
                              "item-words")
-    lengths = item_words.groupBy("item_id").agg(F.least(F.count("*"), F.lit(window)).alias("needed"))
-    # The guarantee holds for windows no longer than the shortest passage that is looked for.
-    shortest = lengths.agg(F.min("needed")).first()[0] or window
-    words_per_gram = min(words_per_gram, shortest)
-
-    def winnow(df: DataFrame) -> DataFrame:
-        return slide(df, "marks", shortest - words_per_gram + 1, lambda a, b: F.least(a, b))
-
-    item_grams = grams(items, "item_id", words_per_gram)
-    kept = materialise(winnow(item_grams).select(F.explode_outer(F.array_distinct("marks")).alias("mark"))
-                       .where("mark is not null").distinct(), "marks")
-    # The outer form of explode keeps Spark from testing the arrays in a filter of
-    # its own, which would compute every mark again.
-    touched = materialise(
-        winnow(grams(documents, "doc_id", words_per_gram))
-        .select("doc_id", F.explode_outer(F.array_distinct("marks")).alias("mark"))
-        .join(kept, "mark", "left_semi").select("doc_id").distinct(), "touched")
-    suspects = materialise(documents.select("doc_id", "text").join(touched, "doc_id", "left_semi"), "suspects")
+    lengths = materialise(item_words.groupBy("item_id").agg(
+        F.least(F.max("place") + 1, F.lit(window)).alias("needed")), "item-lengths")
+    gram = F.least("needed", F.lit(words_per_gram))
+    # One row per gram length, at most ``words_per_gram``.  Winnowing is sure to find windows
+    # no longer than the shortest passage that is looked for.
+    kinds = lengths.groupBy(gram.alias("gram")).agg(F.min("needed").alias("shortest")).collect() or [
+        (words_per_gram, window)]
 
     where = F.posexplode_outer("marks").alias("at", "mark")
-    item_places = (item_grams.select("item_id", where).join(kept, "mark", "left_semi")
-                   .select("item_id", "mark", F.col("at").alias("place")))
-    shifts = (grams(suspects, "doc_id", words_per_gram).select("doc_id", where).join(item_places, "mark")
-              .select("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift")).distinct())
+    touched, item_places = [], []
+    for length, shortest in kinds:
+        def winnow(df: DataFrame, reach: int = shortest - length + 1) -> DataFrame:
+            return slide(df, "marks", reach, lambda a, b: F.least(a, b))
+
+        item_grams = grams(items.join(lengths.where(gram == length), "item_id", "left_semi"), "item_id", length)
+        kept = materialise(winnow(item_grams).select(F.explode_outer(F.array_distinct("marks")).alias("mark"))
+                           .where("mark is not null").distinct(), "marks")
+        # The outer form of explode keeps Spark from testing the arrays in a filter of
+        # its own, which would compute every mark again.
+        touched.append(winnow(grams(documents, "doc_id", length))
+                       .select("doc_id", F.explode_outer(F.array_distinct("marks")).alias("mark"))
+                       .join(kept, "mark", "left_semi").select("doc_id"))
+        item_places.append(item_grams.select("item_id", where).join(kept, "mark", "left_semi")
+                           .select("item_id", "mark", F.col("at").alias("place")))
+    found = materialise(reduce(DataFrame.unionByName, touched).distinct(), "touched")
+    suspects = materialise(documents.select("doc_id", "text").join(found, "doc_id", "left_semi"), "suspects")
+
+    shifts = reduce(DataFrame.unionByName, [
+        grams(suspects, "doc_id", length).select("doc_id", where).join(places, "mark")
+        .select("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift"))
+        for (length, _), places in zip(kinds, item_places)]).distinct()
     doc_words = suspects.select("doc_id", F.posexplode(split_words(F.col("text"))).alias("at", "word"))
     equal = (shifts.join(item_words, "item_id").withColumn("at", F.col("place") + F.col("shift"))
              .join(doc_words, ["doc_id", "at", "word"]))
