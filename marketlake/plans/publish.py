@@ -12,11 +12,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake import config
 from marketlake.operators import audit, keyed, reports
 from marketlake.plans.warehouse import Warehouse, read_report, refresh
 from marketlake.session import new_work_dir
+from marketlake.sources.lake import read_parquet
 
 PUBLISHED = "dashboard"
 
@@ -71,7 +73,9 @@ def publish(wh: Warehouse, datasets: dict[str, DataFrame]) -> DataFrame:
 
 def published_dataset(wh: Warehouse, name: str) -> DataFrame:
     """One dataset as last published; only its own partition and columns are read."""
-    table = wh.spark.read.parquet(wh.path(PUBLISHED))
+    # An empty dashboard has no files that tell the columns.
+    schema = T.StructType().add("dataset", "string").add(name, dashboard_datasets(wh)[name].schema)
+    table = read_parquet(wh.spark, wh.path(PUBLISHED), schema)
     return table.filter(F.col("dataset") == name).select(f"{name}.*")
 
 
