@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import compress, repeat
 
 import numpy as np
@@ -36,27 +35,42 @@ PIECE = 1024            # words of a text learned from in one lane; longer texts
 SLAB_WORDS = 1_000_000  # words that a task learns from at once, which bounds its memory
 ROUNDS = 4              # parts of the training texts, with weights averaged after each
 AVERAGES = 16           # groups in which the weights of all tasks are added up
+BLOCK = 2048            # words whose chances are worked out at once, few enough for the processor's cache
 SMOOTHING = 0.1
+LOG_2 = float(np.log(2))
 END = b"\n"             # follows every text; no word holds it
 
 
-@dataclass
 class Vocabulary:
-    """``ids`` of frequent words: the first ``n_learned`` are learned, all are counted by id."""
+    """``ids`` of frequent words: the first ``n_learned`` are learned, all are counted by id.
 
-    ids: dict[bytes, int]
-    n_learned: int
+    ``counts`` are those of the frequent words in training texts, in the order
+    of their ids, and ``n_words`` is the number of distinct words there.
+    """
+
+    def __init__(self, counts: dict[bytes, int], learned: int, n_words: int):
+        self.n_words = n_words
+        self.ids = {word: i for i, word in enumerate(counts)}
+        self.counts = np.fromiter(counts.values(), np.int64, len(counts))
+        self.n_learned = min(learned, len(counts))
+        tokens = [i if i < self.n_learned else self.ending(word) for word, i in self.ids.items()]
+        # As narrow as they fit, for they are stored; the last is found for id -1.
+        self.tokens = np.array([*tokens, 0], np.min_scalar_type(self.n_learned + ENDINGS))
+
+    def ending(self, word: bytes) -> int:
+        """Model token of a word that is not learned."""
+        return word[-1] % ENDINGS + self.n_learned
 
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Model tokens, ids in the vocabulary (-1: not in it) and the words of a text and its end."""
+        """Model tokens and ids (-1: not in the vocabulary) of a text's words and its end, and the words without an id."""
         words = text.lower().split()
         words.append(END)
         known = np.fromiter(map(self.ids.get, words, repeat(-1)), np.int32, len(words))
-        tokens = known.copy()
-        rare = known.view(np.uint32) >= self.n_learned
-        endings = np.array([word[-1] for word in compress(words, rare.tolist())], np.int32)
-        tokens[rare] = endings % ENDINGS + self.n_learned
-        return tokens, known, words
+        tokens = self.tokens[known]
+        unknown = known < 0
+        others = list(compress(words, unknown.tolist()))
+        tokens[unknown] = np.array([word[-1] for word in others], np.int32) % ENDINGS + self.n_learned
+        return tokens, known, others
 
 
 def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,7 +88,8 @@ def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def build_vocabulary(texts: DataFrame, learned: int, counted: int) -> Vocabulary:
     """The most frequent words of all ``texts``, fewer than ``counted`` and each found at least twice."""
     parts = texts.select("text").mapInPandas(count_words, "word binary, n long")
-    counts = materialise(parts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "counts")
+    all_counts = materialise(parts.groupBy("word").agg(F.sum("n").alias("n")), "counts")
+    counts, ends = all_counts.where("n > 1"), texts.count()
     least, total = None, 1
     for n, words in sorted(counts.groupBy("n").count().collect(), reverse=True):
         total += words
@@ -82,9 +97,8 @@ def build_vocabulary(texts: DataFrame, learned: int, counted: int) -> Vocabulary
             break
         least = n
     rows = counts.where(F.col("n") >= least).collect() if least else []
-    frequent = [word for _, word in sorted((-n, bytes(word)) for word, n in rows)]
-    ids = {word: i for i, word in enumerate([END, *frequent])}
-    return Vocabulary(ids, min(learned, len(ids)))
+    frequent = sorted((-n, bytes(word)) for word, n in rows)
+    return Vocabulary({END: ends} | {word: -n for n, word in frequent}, learned, all_counts.count() + (ends > 0))
 
 
 def pack(lengths: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,6 +114,18 @@ def pack(lengths: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
     return lane, begin
 
 
+def by_value(values: np.ndarray, limit: int) -> np.ndarray:
+    """Stable order of whole numbers below ``limit``; narrow ones are sorted in linear time."""
+    return np.argsort(values.astype(np.min_scalar_type(limit)), kind="stable")
+
+
+def gate_tables(weights: np.ndarray) -> np.ndarray:
+    """Weights of the update gate, the reset gate and the new state as three tables, the gates' halved for ``tanh``."""
+    tables = np.ascontiguousarray(weights.reshape(len(weights), 3, -1).swapaxes(0, 1))
+    tables[:2] *= 0.5
+    return tables
+
+
 class RecurrentModel:
     """Gated recurrent unit over word tokens with a class-factored output."""
 
@@ -127,24 +153,25 @@ class RecurrentModel:
     def read(self, tokens: np.ndarray, starts: np.ndarray, state: np.ndarray, keep: list | None = None
              ) -> tuple[np.ndarray, np.ndarray]:
         """States before each token of a window [step, lane], and the state after it."""
-        w, n = self.weights, self.hidden
-        before = np.empty((*tokens.shape, n), np.float32)
+        inputs, own = gate_tables(self.weights["input"]), gate_tables(self.weights["state"])
+        before = np.empty((*tokens.shape, self.hidden), np.float32)
+        fresh = starts.any(1)
         for step, row in enumerate(tokens):
-            if starts[step].any():
+            if fresh[step]:
                 state = np.where(starts[step][:, None], np.float32(0), state)
             before[step] = state
-            seen, own = w["input"].take(row, 0), state @ w["state"]
-            gates = own[:, :2 * n] + seen[:, :2 * n]
-            np.negative(gates, out=gates)
-            np.exp(gates, out=gates)
+            seen, sums = inputs.take(row, 1), state @ own
+            gates = sums[:2]
+            gates += seen[:2]
+            np.tanh(gates, out=gates)       # the logistic function of x is (1 + tanh(x / 2)) / 2
             gates += 1
-            np.reciprocal(gates, out=gates)
-            update, reset = gates[:, :n], gates[:, n:]
-            new = reset * own[:, 2 * n:]
-            new += seen[:, 2 * n:]
+            gates *= 0.5
+            update, reset = gates
+            new = reset * sums[2]
+            new += seen[2]
             np.tanh(new, out=new)
             if keep is not None:
-                keep.append((update, reset, new, own[:, 2 * n:]))
+                keep.append((update, reset, new, sums[2]))
             state = state - new
             state *= update
             state += new
@@ -153,69 +180,89 @@ class RecurrentModel:
     def predict(self, states: np.ndarray, tokens: np.ndarray, gradients: dict | None = None
                 ) -> tuple[np.ndarray, np.ndarray | None]:
         """Log chance of each token (of its class only, for rare words), and the gradient of the states."""
-        w = self.weights
-
-        def choose(energy: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """Log chance of the targets by softmax, and the chances of all before scaling."""
-            every = np.arange(len(target))
-            energy -= energy.max(1, keepdims=True)
+        w, group = self.weights, self.classes(tokens)
+        order = by_value(group, self.word_classes + ENDINGS)    # so that the words of a class lie together
+        group, tokens = group[order], tokens[order]
+        sorted_states = np.ones((len(order), self.hidden + 1), states.dtype)    # the last column takes the bias
+        sorted_states[:, :-1] = states.take(order, 0)
+        found = np.zeros(len(order))
+        slope = None if gradients is None else np.zeros((len(order), self.hidden), states.dtype)
+
+        def choose(name: str, part: int | slice, own: slice, target: np.ndarray) -> None:
+            """Add the log chance of the targets by softmax; with ``gradients``, add to them and to ``slope``."""
+            seen, every = sorted_states[own], np.arange(len(target))
+            both = np.concatenate([w[name][part], w[name + "_bias"][part][None]])
+            energy = seen @ (both * both.dtype.type(1 / LOG_2))     # for powers of two, which are faster
+            # States lie within -1 and 1.  Where that keeps all powers in range, none has to be scaled.
+            reach = np.abs(both[:-1]).sum(0)
+            if (both[-1] + reach).max() > 80 or (both[-1] - reach).max() < -80:
+                energy -= energy.max(1, keepdims=True)
             wanted = energy[every, target]
-            np.exp(energy, out=energy)
-            return wanted - np.log(energy @ np.ones(energy.shape[1], energy.dtype)), energy
-
-        def learn(chances: np.ndarray, target: np.ndarray) -> np.ndarray:
-            error = chances / (chances.sum(1, keepdims=True) * len(states))
-            error[np.arange(len(target)), target] -= 1 / len(states)
-            return error
-
-        group = self.classes(tokens)
-        logs, chances = choose(states @ w["class"] + w["class_bias"], group)
-        found = logs.astype(np.float64)
-        slope = None
-        if gradients is not None:
-            error = learn(chances, group)
-            gradients["class"] += states.T @ error
-            gradients["class_bias"] += error.sum(0)
-            slope = error @ w["class"].T
-        order = np.argsort(group, kind="stable")
-        borders = np.searchsorted(group[order], np.arange(self.word_classes + 1))
-        for k in range(self.word_classes):
-            own = order[borders[k]:borders[k + 1]]
-            if len(own):
-                place = tokens[own] - k * CLASS_WORDS
-                logs, chances = choose(states[own] @ w["word"][k] + w["word_bias"][k], place)
-                found[own] += logs
-                if gradients is not None:
-                    error = learn(chances, place)
-                    gradients["word"][k] += states[own].T @ error
-                    gradients["word_bias"][k] += error.sum(0)
-                    slope[own] += error @ w["word"][k].T
-        return found, slope
+            np.exp2(energy, out=energy)
+            total = energy @ np.ones(energy.shape[1], energy.dtype)
+            if gradients is not None:
+                energy *= (1 / (total * len(states)))[:, None]
+                energy[every, target] -= 1 / len(states)
+                change = seen.T @ energy
+                gradients[name][part] += change[:-1]
+                gradients[name + "_bias"][part] += change[-1]
+                slope[own] += energy @ both[:-1].T
+            found[own] += (wanted - np.log2(total)) * LOG_2
+
+        for begin in range(0, len(order), BLOCK):
+            own = slice(begin, begin + BLOCK)
+            choose("class", slice(None), own, group[own])
+        borders = np.searchsorted(group, np.arange(self.word_classes + 1)).tolist()
+        for k, own in enumerate(map(slice, borders, borders[1:])):
+            if own.start < own.stop:
+                choose("word", k, own, tokens[own] - k * CLASS_WORDS)
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return found[back], None if slope is None else slope.take(back, 0)
 
     def learn_window(self, tokens: np.ndarray, starts: np.ndarray, used: np.ndarray, state: np.ndarray
                      ) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Gradient of the log loss of one window, cut off at its first step, and the state after it."""
         w, n, kept = self.weights, self.hidden, []
         before, after = self.read(tokens, starts, state, kept)
+        fresh = starts.any(1)
         gradients = {k: np.zeros_like(v) for k, v in w.items()}
         slopes = np.zeros_like(before)
         slopes[used] = self.predict(before[used], tokens[used], gradients)[1]
         carried = np.zeros_like(after)
         seen = np.empty((*tokens.shape, 3 * n), w["input"].dtype)
+        inner = np.empty((*tokens.shape, n), seen.dtype)
+        gates_back, new_back = w["state"][:, :2 * n].T, w["state"][:, 2 * n:].T
         for step in range(len(tokens) - 1, -1, -1):
             update, reset, new, own_new = kept[step]
-            state = before[step]
-            d_new = carried * (1 - update) * (1 - new ** 2)
-            d_update = carried * (state - new) * update * (1 - update)
-            d_reset = d_new * own_new * reset * (1 - reset)
-            seen[step] = np.concatenate([d_update, d_reset, d_new], 1)
-            d_own = np.concatenate([d_update, d_reset, d_new * reset], 1)
-            gradients["state"] += state.T @ d_own
-            carried = carried * update + d_own @ w["state"].T + slopes[step]
-            carried[starts[step]] = 0
-        order = np.argsort(tokens, axis=None, kind="stable")
+            passed = 1 - update
+            passed *= carried
+            d_update = before[step] - new
+            d_update *= update
+            np.multiply(d_update, passed, out=seen[step, :, :n])
+            d_new = new * new
+            np.subtract(1, d_new, out=d_new)
+            d_new *= passed
+            seen[step, :, 2 * n:] = d_new
+            d_new *= reset
+            inner[step] = d_new
+            d_reset = 1 - reset
+            d_reset *= own_new
+            np.multiply(d_reset, d_new, out=seen[step, :, n:2 * n])
+            carried = carried * update
+            carried += seen[step, :, :2 * n] @ gates_back
+            carried += d_new @ new_back
+            carried += slopes[step]
+            if fresh[step]:
+                carried[starts[step]] = 0
+        states, seen = before.reshape(-1, n), seen.reshape(-1, 3 * n)
+        gradients["state"][:, :2 * n] = states.T @ seen[:, :2 * n]
+        gradients["state"][:, 2 * n:] = states.T @ inner.reshape(-1, n)
+        order = by_value(tokens.ravel(), len(w["input"]))
         words, first = np.unique(tokens.ravel()[order], return_index=True)
-        gradients["input"][words] = np.add.reduceat(seen.reshape(-1, 3 * n)[order], first, 0)
+        seen, ones = seen.take(order, 0), np.ones(len(order), seen.dtype)
+        for word, begin, end in zip(words.tolist(), first.tolist(), [*first[1:].tolist(), len(order)]):
+            gradients["input"][word] = ones[begin:end] @ seen[begin:end]
         return gradients, after
 
 
@@ -273,26 +320,44 @@ def begin_training(texts: list[np.ndarray], n_learned: int, epochs: int = 3, lan
 
 
 def add_up(parts: pd.DataFrame) -> pd.DataFrame:
-    """Sum of the weights that several tasks learned, each times its number of words."""
+    """Sum of the weights that several tasks learned, each times its number of words, and of their token counts."""
     parts = parts.sort_values("task")
     total = sum(np.frombuffer(w, np.float64) for w in parts["weights"])
     return pd.DataFrame({"task": parts["task"].iloc[:1], "words": parts["words"].sum(), "steps": parts["steps"].max(),
                          "weights": total.tobytes()})
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, training: Training, lanes: int = 256) -> RecurrentModel:
-    """Learn from all of ``texts`` (doc_id, text), a part in each round, in tasks whose weights are then averaged."""
+def keep_freed_memory() -> None:
+    """Let the C library reuse memory that large arrays free, by freeing one that is larger.
+
+    It returns memory to the system beyond twice the largest array freed so
+    far; fetching it anew for every window takes a tenth of the time.
+    """
+    np.empty(30_000_000, np.uint8)
+
+
+def train(texts: DataFrame, vocabulary: Vocabulary, training: Training, lanes: int = 256
+          ) -> tuple[RecurrentModel, np.ndarray]:
+    """Learn from all of ``texts`` (doc_id, tokens), a part in each round, in tasks whose weights are then averaged.
+
+    Returns the model and how often each model token occurs in the texts.
+    """
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)).alias("turn")
     # Dealt by hash, so that every task sees texts of all kinds, and sorted, so that a rerun learns the same.
-    dealt = materialise(texts.select("doc_id", "text", turn).repartition("doc_id").sortWithinPartitions("turn", "doc_id"),
+    dealt = materialise(texts.select("doc_id", "tokens", turn).repartition("doc_id").sortWithinPartitions("turn", "doc_id"),
                         "training")
     result = "task long, words long, steps long, weights binary"
+    n_tokens = vocabulary.n_learned + ENDINGS
+    occurrences = np.zeros(n_tokens, np.int64)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before, words, held, size = training.step, 0, [], 0
+        found = np.zeros(n_tokens)
+        keep_freed_memory()
         for batch in batches:
-            for text in batch["text"]:
-                held.append(vocabulary.encode(text)[0])
+            for text in batch["tokens"]:
+                held.append(np.frombuffer(text, vocabulary.tokens.dtype))
+                found += np.bincount(held[-1], minlength=n_tokens)
                 size += len(held[-1])
                 if size >= SLAB_WORDS:
                     training.learn(held, lanes)
@@ -303,21 +368,23 @@ def train(texts: DataFrame, vocabulary: Vocabulary, training: Training, lanes: i
         if words:
             weights = np.concatenate([w.ravel() for w in training.model.weights.values()]).astype(np.float64) * words
             yield pd.DataFrame({"task": [TaskContext.get().partitionId()], "words": words,
-                                "steps": training.step - before, "weights": weights.tobytes()})
+                                "steps": training.step - before, "weights": np.concatenate([weights, found]).tobytes()})
 
     for k in range(ROUNDS):
-        learned = dealt.where(F.col("turn") == k).select("text").mapInPandas(learn, result)
+        learned = dealt.where(F.col("turn") == k).select("tokens").mapInPandas(learn, result)
         sums = learned.groupBy(F.col("task") % AVERAGES).applyInPandas(add_up, result).collect()
         if not sums:
             continue
         sums.sort(key=lambda row: row["task"])
         words = sum(row["words"] for row in sums)
-        mean, begin = sum(np.frombuffer(row["weights"], np.float64) for row in sums) / words, 0
+        total = sum(np.frombuffer(row["weights"], np.float64) for row in sums)
+        occurrences += total[-n_tokens:].astype(np.int64)
+        mean, begin = total[:-n_tokens] / words, 0
         for name, old in training.model.weights.items():
             training.model.weights[name] = mean[begin:begin + old.size].reshape(old.shape).astype(np.float32)
             begin += old.size
         training.step += max(row["steps"] for row in sums)
-    return training.model
+    return training.model, occurrences
 
 
 def score_tokens(model: RecurrentModel, texts: list[np.ndarray]) -> np.ndarray:
@@ -358,66 +425,46 @@ def log_likelihoods(documents: DataFrame, in_training: str = "true", learned_wor
     vocabulary = build_vocabulary(learned_from, learned_words, counted_words)
     chosen = lowest_hashes(learned_from.where(F.octet_length("text") <= longest), "doc_id", sample).collect()
     start = begin_training([vocabulary.encode(bytes(r["text"]))[0] for r in chosen], vocabulary.n_learned)
-    model = train(learned_from, vocabulary, start)
-    n_counted = len(vocabulary.ids)
+    counts, log_counts = vocabulary.counts, np.log10(vocabulary.counts + SMOOTHING)
 
-    def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each word outside the vocabulary; and tallies, without a doc_id, of ids and endings in training texts."""
-        tallies = np.zeros(n_counted + ENDINGS, np.int64)
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Model tokens, sums over the words of the vocabulary, and hashes of all other words."""
         for batch in batches:
             for begin in range(0, len(batch), 500):
-                part = batch.iloc[begin:begin + 500]
-                ids, hashes = [], []
-                for doc_id, text, training in part.itertuples(index=False):
-                    tokens, known, words = vocabulary.encode(text)
-                    new = known < 0
-                    hashes.append(np.fromiter(map(xxhash.xxh64_intdigest, compress(words, new.tolist())), np.uint64))
-                    ids.append(np.full(len(hashes[-1]), doc_id))
-                    if training:
-                        tallies[:n_counted] += np.bincount(known[known >= 0], minlength=n_counted)
-                        endings = tokens[tokens >= vocabulary.n_learned] - vocabulary.n_learned
-                        tallies[n_counted:] += np.bincount(endings, minlength=ENDINGS)
-                yield pd.DataFrame({"word": np.concatenate(hashes).view(np.int64), "doc_id": np.concatenate(ids), "n": 1})
-        yield pd.DataFrame({"word": np.arange(len(tallies)), "doc_id": None, "n": tallies}).astype({"doc_id": "Int64"})
-
-    words = materialise(texts.mapInPandas(occurrences, "word long, doc_id long, n long"), "words")
-    tallies = np.zeros(n_counted + ENDINGS, np.int64)
-    for word, n in words.where("doc_id is null").groupBy("word").agg(F.sum("n")).collect():
-        tallies[word] = n
-    counts, endings = tallies[:n_counted], tallies[n_counted:]
-
-    # A word counted c times adds 1/c at each place, so the sum over all places is the number of words.
-    training = F.expr(in_training).cast("long")
-    counted = (words.where("doc_id is not null").select("word", "doc_id", training.alias("training"))
-               .withColumn("c", F.sum("training").over(Window.partitionBy("word"))))
-    rare = materialise(counted.groupBy("doc_id").agg(
-        F.sum(F.log10(F.col("c") + SMOOTHING)).alias("rare_score"), F.sum((F.col("c") > 0).cast("long")).alias("rare_known"),
-        F.sum("training").alias("places"), F.sum(F.when(F.col("training") > 0, 1 / F.col("c"))).alias("words")), "rare")
-    places, distinct = rare.agg(F.sum("places"), F.sum("words")).first()
-    train_tokens = int(counts.sum()) + (places or 0)
-    n_words = int((counts > 0).sum()) + round(distinct or 0)
-    unseen = SMOOTHING * (n_words + 1)
-    log_counts = np.log10(counts + SMOOTHING)
-    log_endings = np.log10(endings + unseen)
+                part, rows = batch.iloc[begin:begin + 500], []
+                for text in part["text"]:
+                    tokens, known, others = vocabulary.encode(text)
+                    ids = known[known >= 0]
+                    logs = log_counts[ids]
+                    hashes = np.fromiter(map(xxhash.xxh64_intdigest, others), np.uint64, len(others)).view(np.int64)
+                    rows.append((len(tokens), np.count_nonzero(counts[ids]), logs.sum(),
+                                 logs[ids >= vocabulary.n_learned].sum(), tokens.tobytes(), hashes))
+                sums = pd.DataFrame(rows, part.index, ["n_tokens", "n_known", "base", "unlearned", "tokens", "others"])
+                yield pd.concat([part[["doc_id", "training"]], sums], axis=1)
+
+    encoded = materialise(texts.mapInPandas(
+        encode, "doc_id long, training boolean, n_tokens long, n_known long, base double, unlearned double, "
+                "tokens binary, others array<long>"), "encoded")
+    model, occurrences = train(encoded.where("training"), vocabulary, start)
+    train_tokens, unseen = int(occurrences.sum()), SMOOTHING * (vocabulary.n_words + 1)
+    # The model gives a word that is not learned the chance of its ending, to be divided among the words that share it.
+    shared = np.log10(occurrences + unseen)
+    shared[:vocabulary.n_learned] = 0
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keep_freed_memory()
         for batch in batches:
-            rows, tokens = [], []
-            for text in batch["text"]:
-                own, known, _ = vocabulary.encode(text)
-                tokens.append(own)
-                ids = known[known >= 0]
-                rest = own[own >= vocabulary.n_learned] - vocabulary.n_learned
-                rows.append((len(own), (counts[ids] > 0).sum(), log_counts[ids].sum(),
-                             log_counts[ids[ids >= vocabulary.n_learned]].sum() - log_endings[rest].sum()))
-            n_tokens, n_known, base, rare_words = map(np.array, zip(*rows))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "n_known": n_known, "base": base,
-                                "model": score_tokens(model, tokens) / np.log(10) + rare_words})
-
-    scored = texts.select("doc_id", "text").mapInPandas(
+            tokens = [np.frombuffer(text, vocabulary.tokens.dtype) for text in batch["tokens"]]
+            chances = score_tokens(model, tokens) / np.log(10) - np.array([shared[text].sum() for text in tokens])
+            yield batch.drop(columns=["tokens", "unlearned"]).assign(model=chances + batch["unlearned"])
+
+    scored = encoded.select("doc_id", "n_tokens", "n_known", "base", "unlearned", "tokens").mapInPandas(
         score, "doc_id long, n_tokens long, n_known long, base double, model double")
+    words = encoded.select("doc_id", F.col("training").cast("long").alias("training"), F.explode("others").alias("word"))
+    rare = words.withColumn("c", F.sum("training").over(Window.partitionBy("word"))).groupBy("doc_id").agg(
+        F.sum(F.log10(F.col("c") + SMOOTHING)).alias("rare_score"), F.sum((F.col("c") > 0).cast("long")).alias("rare_known"))
     rare_score = F.coalesce("rare_score", F.lit(0.0))
-    return scored.join(rare.select("doc_id", "rare_score", "rare_known"), "doc_id", "left").select(
+    return scored.join(rare, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("base") + rare_score - F.col("n_tokens") * float(np.log10(train_tokens + unseen))).alias("base_score"),

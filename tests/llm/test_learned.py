@@ -87,6 +87,32 @@ def test_language_model_gradients():
         weights[place] = value
 
 
+def test_words_become_narrow_tokens():
+    counts = {language_model.END: 2, b"the": 9, b"cat": 3, b"sat": 2}
+    vocabulary = language_model.Vocabulary(counts, 2, 5)
+    tokens, ids, others = vocabulary.encode(b"The CAT\tsat on\nthe \xc3\x89")
+    endings = [2 + word[-1] % language_model.ENDINGS for word in (b"cat", b"sat", b"on", b"\xc3\x89")]
+    assert tokens.tolist() == [1, *endings[:3], 1, endings[3], 0] and tokens.dtype == np.uint8
+    assert ids.tolist() == [1, 2, 3, -1, 1, -1, 0] and others == [b"on", b"\xc3\x89"]
+
+
+def test_language_model_chances_equal_plain_softmax():
+    rng = np.random.default_rng(1)
+    for scale in (1, 300):      # the larger weights are beyond the range of single-precision powers
+        model = language_model.RecurrentModel(70, hidden=5)
+        w = model.weights = {k: v * (1 if "bias" in k else np.float32(scale)) for k, v in model.weights.items()}
+        states, tokens = rng.uniform(-1, 1, (5000, 5)).astype(np.float32), rng.integers(0, 70 + language_model.ENDINGS, 5000)
+        found, _ = model.predict(states, tokens)
+        for state, token, chance in zip(states.astype(float), tokens, found):
+            group = model.classes(token)
+            energy = state @ w["class"] + w["class_bias"]
+            wanted = energy[group] - np.logaddexp.reduce(energy)
+            if token < 70:
+                energy = state @ w["word"][group] + w["word_bias"][group]
+                wanted += energy[token % language_model.CLASS_WORDS] - np.logaddexp.reduce(energy)
+            assert math.isclose(chance, wanted, rel_tol=1e-4, abs_tol=1e-4)
+
+
 def test_likelihoods_match_counts_and_beat_them(spark, lake):
     documents = corpus_table(spark, lake, "documents").select("doc_id", "text").union(
         spark.createDataFrame([(10**6 + i, t) for i, t in ODD], "doc_id long, text string"))
